@@ -286,3 +286,78 @@ def shopify_order_lines(spark, folder):
 def product_summary(spark, folder):
     t = _t(spark, folder)
     return orders.product_summary(t.liverpool_report, t.listing_map)
+
+
+# ---- uploaded sheets ---------------------------------------------------------
+
+
+def _sheets(spark, folder, kind):
+    from mostrador.sources.sheets import load_sheets
+
+    return load_sheets(_t(spark, folder).sheet_uploads, kind)
+
+
+def sheet_load_units(spark, folder):
+    return _sheets(spark, folder, "units")[0]
+
+
+def sheet_load_revenue(spark, folder):
+    return _sheets(spark, folder, "sales")[0]
+
+
+def sheet_load_expenses(spark, folder):
+    return _sheets(spark, folder, "expenses")[0]
+
+
+def sheet_load_banks(spark, folder):
+    return _sheets(spark, folder, "banks")[0]
+
+
+def sheet_rejections(spark, folder, kind: str):
+    """Quarantine of rejected uploads of one kind, with the first reason."""
+    return _sheets(spark, folder, kind)[1]
+
+
+def lenient_sheet_scan(spark, folder):
+    from mostrador.sources.sheets import lenient_sheet_scan as scan
+
+    return scan(_t(spark, folder).sheet_uploads)
+
+
+# ---- merges into stored tables ----------------------------------------------
+
+
+def upsert_daily_facts(spark, folder):
+    from mostrador.plans.refresh import upsert_daily_facts as run
+
+    return run(spark, folder)
+
+
+def load_summary(spark, folder):
+    from mostrador.plans.refresh import load_summary as run
+
+    return run(spark, folder)
+
+
+def trailing_refresh(spark, folder, weeks: int = 4, as_of=REPORT_AS_OF):
+    from mostrador.plans.refresh import trailing_refresh as run
+
+    return run(spark, folder, weeks, as_of)
+
+
+def refresh_report(spark, folder, weeks: int = 4, as_of=REPORT_AS_OF):
+    from mostrador.plans.refresh import refresh_report as run
+
+    return run(spark, folder, weeks, as_of)
+
+
+def upsert_expenses(spark, folder):
+    from mostrador.plans.refresh import upsert_sheet_table
+
+    return upsert_sheet_table(spark, folder, "expenses")
+
+
+def upsert_banks(spark, folder):
+    from mostrador.plans.refresh import upsert_sheet_table
+
+    return upsert_sheet_table(spark, folder, "banks")
