@@ -221,3 +221,39 @@ def latest_row(daily_revenue: DataFrame) -> DataFrame:
     cols = [c for c in daily_revenue.columns if c != "store_id"]
     pick = F.min_by(F.struct(*cols), F.struct(-F.unix_date("date"), F.col("mkp_name")))
     return daily_revenue.groupBy("store_id").agg(pick.alias("__r")).select("store_id", *[F.col(f"__r.{c}").alias(c) for c in cols])
+
+
+def overview_kpis(
+    week_over_week: DataFrame,
+    top_market_product: DataFrame,
+    revenue_week: DataFrame,
+    balance_change: DataFrame,
+    roas_change: DataFrame,
+) -> DataFrame:
+    """The six overview KPIs per store with their change on the previous
+    period: sales, units, top market, top product, balance and ROAS."""
+    null_name = F.lit(None).cast("string")
+    parts = [
+        week_over_week.select(
+            "store_id", F.col("measure").alias("kpi"), null_name.alias("name"), F.col("week_end").alias("period_end"),
+            F.col("current_total").alias("current"), F.col("previous_total").alias("previous"),
+        ),
+        top_market_product.join(revenue_week.select("store_id", "week_end"), "store_id", "left").select(
+            "store_id", F.concat(F.lit("top_"), F.col("kind")).alias("kpi"), "name", F.col("week_end").alias("period_end"),
+            "current", "previous",
+        ),
+        balance_change.select(
+            "store_id", F.lit("balance").alias("kpi"), null_name.alias("name"), F.col("latest_ds").alias("period_end"),
+            F.col("latest_balance").alias("current"), F.col("previous_balance").alias("previous"),
+        ),
+        roas_change.select(
+            "store_id", F.lit("roas").alias("kpi"), null_name.alias("name"), F.col("date").alias("period_end"),
+            F.col("roas").alias("current"), F.col("previous_roas").alias("previous"),
+        ),
+    ]
+    out = None
+    for p in parts:
+        p = p.select("store_id", "kpi", "name", "period_end", F.col("current").cast("double").alias("current"), F.col("previous").cast("double").alias("previous"))
+        out = p if out is None else out.unionByName(p)
+    pct, kind = period_delta("current", "previous")
+    return out.select("*", pct.alias("delta_pct"), kind.alias("delta_kind"))

@@ -96,6 +96,14 @@ def current_shopify_orders(shopify_pages: DataFrame) -> DataFrame:
     return current_orders(shopify_pages, "orders")
 
 
+def order_date(order: Column, source: str) -> Column:
+    """Business date of an order struct of a page source."""
+    if source == "ml":
+        return first_ten_chars_date(order["date_created"])
+    created = order["created_at"]
+    return local_date_at_offset(F.when(created != "", created), SHOPIFY_UTC_OFFSET_HOURS)
+
+
 # --------------------------------------------------------------------------
 # Annotated lines per source
 # --------------------------------------------------------------------------
@@ -168,7 +176,11 @@ def ml_lines(ml_pages: DataFrame, title_rules: DataFrame) -> DataFrame:
     lower-cased with accents kept.  The line amount is ``unit_price * qty``,
     else ``full_unit_price * qty``, else the order's whole paid amount.
     """
-    orders = current_ml_orders(ml_pages)
+    return ml_lines_from_orders(current_ml_orders(ml_pages), title_rules)
+
+
+def ml_lines_from_orders(orders: DataFrame, title_rules: DataFrame) -> DataFrame:
+    """``ml_lines`` over current orders (the output of ``current_ml_orders``)."""
     paid = F.coalesce(F.col("order.paid_amount") > 0, F.lit(False))
     items = orders.select(
         "store_id",
@@ -202,7 +214,7 @@ def ml_lines(ml_pages: DataFrame, title_rules: DataFrame) -> DataFrame:
     return _explode_rule_products(lines)
 
 
-def _discount_sum(discounts: Column) -> Column:
+def discount_sum(discounts: Column) -> Column:
     return F.aggregate(
         F.coalesce(discounts, F.array().cast("array<struct<amount:decimal(18,2)>>")),
         F.lit(0).cast("decimal(38,2)"),
@@ -220,7 +232,11 @@ def shopify_lines(shopify_pages: DataFrame, title_rules: DataFrame) -> DataFrame
     floored at 0.  A kit rule gives each accessory its fixed unit price times
     the quantity and the device the rest (floored at 0).
     """
-    orders = current_shopify_orders(shopify_pages)
+    return shopify_lines_from_orders(current_shopify_orders(shopify_pages), title_rules)
+
+
+def shopify_lines_from_orders(orders: DataFrame, title_rules: DataFrame) -> DataFrame:
+    """``shopify_lines`` over current orders (``current_shopify_orders``)."""
     status_ok = F.coalesce(F.col("order.financial_status").isin(*SHOPIFY_KEPT_STATUSES), F.lit(False))
     created = F.col("order.created_at")
     items = orders.select(
@@ -233,7 +249,7 @@ def shopify_lines(shopify_pages: DataFrame, title_rules: DataFrame) -> DataFrame
     )
     qty = F.coalesce(F.col("it.quantity"), F.lit(0))
     gross = F.coalesce(F.col("it.price"), F.lit(0)) * qty
-    line_amount = F.greatest(gross - _discount_sum(F.col("it.discount_allocations")), F.lit(0)).cast(MONEY)
+    line_amount = F.greatest(gross - discount_sum(F.col("it.discount_allocations")), F.lit(0)).cast(MONEY)
     raw_title = F.coalesce(F.nullif(F.col("it.name"), F.lit("")), F.col("it.title"))
     match = title_match(raw_title, title_rules, "shopify")
     lines = items.select(

@@ -361,3 +361,82 @@ def upsert_banks(spark, folder):
     from mostrador.plans.refresh import upsert_sheet_table
 
     return upsert_sheet_table(spark, folder, "banks")
+
+
+# ---- overview and monitoring -------------------------------------------------
+
+
+def overview_kpis(spark, folder):
+    t = _t(spark, folder)
+    return kpis.overview_kpis(
+        kpis.week_over_week(t.daily_revenue, t.daily_units),
+        kpis.top_market_product(t.daily_revenue),
+        kpis.latest_complete_week(t.daily_revenue),
+        cashflow.balance_change(cashflow_history(spark, folder)),
+        roas.roas_change(t.daily_revenue, t.ad_spend),
+    )
+
+
+def approx_daily_orders(spark, folder):
+    from mostrador.operators import monitoring
+
+    t = _t(spark, folder)
+    return monitoring.approx_daily_orders(t.amazon_report, t.liverpool_report, t.ml_order_pages, t.shopify_order_pages)
+
+
+def order_value_quantiles(spark, folder):
+    from mostrador.operators import monitoring
+
+    t = _t(spark, folder)
+    return monitoring.order_value_quantiles(t.ml_order_pages, t.shopify_order_pages)
+
+
+def overlapping_report_files(spark, folder):
+    from mostrador.operators import monitoring
+
+    return monitoring.overlapping_report_files(_t(spark, folder).amazon_report)
+
+
+def order_drop_report(spark, folder):
+    from mostrador.operators import monitoring
+
+    t = _t(spark, folder)
+    return monitoring.order_drop_report(
+        t.amazon_report, t.liverpool_report, t.ml_order_pages, t.shopify_order_pages, t.listing_map, t.title_rules
+    )
+
+
+def unmatched_titles(spark, folder):
+    from mostrador.operators import monitoring
+
+    t = _t(spark, folder)
+    return monitoring.unmatched_titles(t.ml_order_pages, t.shopify_order_pages, t.title_rules)
+
+
+# ---- streaming over landed pages ----------------------------------------------
+
+
+def _stream_pages(spark, folder):
+    from mostrador.plans.refresh import run_store
+    from mostrador.sources.tables import table_path
+    from mostrador.streaming.order_pages import run_page_stream
+
+    store = run_store(spark)
+    rules = _t(spark, folder).title_rules
+    for source, table in (("ml", "ml_order_pages"), ("shopify", "shopify_order_pages")):
+        run_page_stream(spark, source, table_path(folder, table), rules, store)
+    return store
+
+
+def order_version_merge(spark, folder):
+    from mostrador.streaming.order_pages import current_order_table
+
+    store = _stream_pages(spark, folder)
+    return current_order_table(store, "ml").unionByName(current_order_table(store, "shopify"))
+
+
+def streaming_order_facts(spark, folder):
+    from mostrador.streaming.order_pages import daily_facts_table
+
+    store = _stream_pages(spark, folder)
+    return daily_facts_table(store, "ml").unionByName(daily_facts_table(store, "shopify"))

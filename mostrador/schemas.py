@@ -107,20 +107,52 @@ DAILY_FACTS = T.StructType(
     )
 )
 
+
+def _struct(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields.items()])
+
+
+_PAGE_HEAD = dict(page_id=T.LongType(), store_id=T.LongType(), fetched_at=T.TimestampType())
+
 # Nested schema of a landed Mercado Libre order page.
-ML_ORDER_PAGE = T.StructType.fromDDL(
-    "page_id bigint, store_id bigint, fetched_at timestamp, "
-    "paging struct<total: bigint, offset: bigint, limit: bigint>, "
-    "results array<struct<id: bigint, status: string, date_created: string, "
-    "paid_amount: decimal(18,2), order_items: array<struct<item: struct<id: string, "
-    "title: string>, quantity: int, unit_price: decimal(18,2), "
-    "full_unit_price: decimal(18,2)>>>>"
+ML_ORDER_PAGE = _struct(
+    **_PAGE_HEAD,
+    paging=_struct(total=T.LongType(), offset=T.LongType(), limit=T.LongType()),
+    results=T.ArrayType(
+        _struct(
+            id=T.LongType(),
+            status=T.StringType(),
+            date_created=T.StringType(),
+            paid_amount=MONEY,
+            order_items=T.ArrayType(
+                _struct(
+                    item=_struct(id=T.StringType(), title=T.StringType()),
+                    quantity=T.IntegerType(),
+                    unit_price=MONEY,
+                    full_unit_price=MONEY,
+                )
+            ),
+        )
+    ),
 )
 
 # Nested schema of a landed Shopify order page.
-SHOPIFY_ORDER_PAGE = T.StructType.fromDDL(
-    "page_id bigint, store_id bigint, fetched_at timestamp, "
-    "orders array<struct<id: bigint, created_at: string, financial_status: string, "
-    "line_items: array<struct<name: string, title: string, quantity: int, "
-    "price: decimal(18,2), discount_allocations: array<struct<amount: decimal(18,2)>>>>>>"
+SHOPIFY_ORDER_PAGE = _struct(
+    **_PAGE_HEAD,
+    orders=T.ArrayType(
+        _struct(
+            id=T.LongType(),
+            created_at=T.StringType(),
+            financial_status=T.StringType(),
+            line_items=T.ArrayType(
+                _struct(
+                    name=T.StringType(),
+                    title=T.StringType(),
+                    quantity=T.IntegerType(),
+                    price=MONEY,
+                    discount_allocations=T.ArrayType(_struct(amount=MONEY)),
+                )
+            ),
+        )
+    ),
 )

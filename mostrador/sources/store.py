@@ -59,6 +59,9 @@ class TableStore:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         return self.spark.read.parquet(self.version_path(name, vs[-1]))
 
+    def read_version(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.version_path(name, version))
+
     def commit(self, name: str, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new version and return its number.
 
