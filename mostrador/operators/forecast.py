@@ -14,14 +14,22 @@ week of the year.  It is exactly reproducible.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mostrador.functions.dates import sunday_on_or_before
 
+# The per-series fit runs in Python workers.  Pickling this module's
+# functions by value ships them with each task, so executors need NumPy and
+# pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Share of history where trend changepoints may sit, and their number.
 CHANGEPOINT_RANGE = 0.8
 N_CHANGEPOINTS = 25

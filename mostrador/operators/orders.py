@@ -61,17 +61,18 @@ def current_orders(pages: DataFrame, orders_field: str) -> DataFrame:
     Returns ``order_id, store_id, page_id, fetched_at, order`` plus
     ``first_fetched_at`` and ``versions`` (pages holding the order).  One
     aggregation keyed by order id: partial aggregation keeps the shuffle to
-    one row per order and map task.
+    one row per order and map task.  An order listed twice on one page
+    takes its later entry on that page.
     """
     exploded = pages.select(
-        "page_id", "store_id", "fetched_at", F.explode(orders_field).alias("o")
+        "page_id", "store_id", "fetched_at", F.posexplode(orders_field).alias("pos", "o")
     )
     return (
         exploded.groupBy(F.col("o.id").alias("order_id"))
         .agg(
             F.max_by(
                 F.struct("store_id", "page_id", "fetched_at", "o"),
-                F.struct("fetched_at", "page_id"),
+                F.struct("fetched_at", "page_id", "pos"),
             ).alias("cur"),
             F.min("fetched_at").alias("first_fetched_at"),
             F.size(F.collect_set("page_id")).cast("long").alias("versions"),
