@@ -107,6 +107,11 @@ def fit_predict(ds: pd.Series, y: pd.Series, periods: int, freq: str) -> pd.Data
     )
 
 
+def _empty(names: list[str]) -> pd.DataFrame:
+    """No rows, with untyped columns that Arrow casts to any schema."""
+    return pd.DataFrame({n: pd.Series([], dtype=object) for n in names})
+
+
 def _finish(pred: pd.DataFrame) -> pd.DataFrame:
     for c in ("yhat", "yhat_lower", "yhat_upper"):
         pred[c] = np.round(np.maximum(pred[c].to_numpy(), 0.0), 2)
@@ -149,7 +154,7 @@ def forecast_series(
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.dropna(subset=["ds", "y"]).sort_values("ds")
         if len(pdf) < 2:
-            return pd.DataFrame({n: [] for n in names})
+            return _empty(names)
         pred = _finish(fit_predict(pdf["ds"], pdf["y"], periods, freq))
         hist_vals = pdf["y"].astype("float64").to_numpy()
         pred["real"] = np.concatenate([hist_vals, np.full(periods, np.nan)])
@@ -185,7 +190,7 @@ def forecast_backtest(series: DataFrame, keys: list[str], holdout: int = 8, min_
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.dropna(subset=["ds", "y"]).sort_values("ds")
         if len(pdf) < max(min_periods, holdout + 2):
-            return pd.DataFrame({n: [] for n in names})
+            return _empty(names)
         train, test = pdf.iloc[:-holdout], pdf.iloc[-holdout:]
         pred = _finish(fit_predict(train["ds"], train["y"], holdout, freq))
         fut = pred[~pred["is_history"]].reset_index(drop=True)

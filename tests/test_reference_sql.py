@@ -10,7 +10,7 @@ from tests.conftest import data_folder
 NAMES = reference_sql_names()
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.001"])
+@pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, name, folder_name):
     folder = data_folder(folder_name)
