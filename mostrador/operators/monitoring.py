@@ -89,9 +89,7 @@ def overlapping_report_files(amazon_report: DataFrame) -> DataFrame:
     are counted together, so pairs are formed once per distinct file set
     rather than once per shared line.
     """
-    ident_key = F.concat_ws(
-        "\u0001", *[F.coalesce(F.col(c), F.lit("\u0000NULL")) for c in ["amazon_order_id", "sku", "purchase_date", "quantity", "item_price"]]
-    )
+    ident_key = F.struct(*[F.col(c) for c in ["amazon_order_id", "sku", "purchase_date", "quantity", "item_price"]])
     lines = amazon_report.select("store_id", "report_file", "line_no", ident_key.alias("ident"))
     per_file = lines.groupBy("store_id", "ident", "report_file").agg(F.countDistinct("line_no").alias("n_lines"))
     self_rows = (

@@ -37,9 +37,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.9g}") if abs(v) >= 1e-6 else 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.9g}") if abs(v) >= decimal.Decimal("1e-6") else 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
