@@ -199,3 +199,14 @@ def upsert_sheet_table(spark: SparkSession, folder: str, kind: str, store: Table
         raise ValueError(f"no stored table merges {kind!r} sheets")
     store.commit(name, merged)
     return store.read(name)
+
+
+def upsert_ad_spend_entries(
+    spark: SparkSession, folder: str, entries: DataFrame, store: TableStore | None = None
+) -> DataFrame:
+    """Merge weekly ad spend entries into stored ad spend by store and date;
+    channels an entry omits become 0.  Returns the committed table."""
+    store = store or run_store(spark)
+    merged = merge.upsert_ad_spend(current_table(store, spark, folder, "ad_spend"), entries)
+    store.commit("ad_spend", merged)
+    return store.read("ad_spend")
