@@ -8,13 +8,15 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing whitespace of any kind (SQL trim only removes spaces).
-_EDGE_WS = r"^\s+|\s+$"
+# Whitespace characters stripped from both ends of a text (SQL trim only
+# removes spaces): space, tab, line feed, carriage return, form feed,
+# vertical tab and no-break space.
+_WHITESPACE = " \t\n\r\f\u000b\u00a0"
 
 
 def trim_ws(c: Column | str) -> Column:
     """Strip leading and trailing whitespace, tabs included."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _EDGE_WS, "")
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(_WHITESPACE))
 
 
 def normalize_lower(c: Column | str) -> Column:

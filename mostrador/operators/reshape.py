@@ -100,3 +100,34 @@ def report_labels(daily_revenue: DataFrame) -> DataFrame:
         F.format_number(F.col("value"), 2).alias("amount_label"),
         share.alias("share_label"),
     )
+
+
+def facts_reconciliation(stored_long: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Where stored daily figures and figures recomputed from the exports
+    disagree, per store, date, market and product.
+
+    Both inputs are long ``(store_id, date, mkp_name, product, units,
+    revenue)``; markets are compared trimmed and lower-cased.  A key missing
+    on one side counts as 0 there.  Only keys whose units or revenue differ
+    are returned.
+    """
+    key = ["store_id", "date", "mkp_name", "product"]
+
+    def side(df, tag):
+        return df.select(
+            "store_id", "date", F.lower(trim_ws("mkp_name")).alias("mkp_name"), "product",
+            F.col("units").cast("long").alias(f"units_{tag}"), F.col("revenue").cast(MONEY).alias(f"revenue_{tag}"),
+            *[F.lit(None).cast("long" if m == "units" else MONEY).alias(f"{m}_{other}") for m in ("units", "revenue") for other in ("stored", "recomputed") if other != tag],
+        )
+
+    both = side(stored_long, "stored").unionByName(side(recomputed, "recomputed"))
+    agg = both.groupBy(*key).agg(
+        *[F.coalesce(F.sum(f"{m}_{t}"), F.lit(0)).alias(f"{m}_{t}") for m in ("units", "revenue") for t in ("stored", "recomputed")]
+    )
+    return agg.select(
+        *key,
+        F.col("units_stored").cast("long").alias("units_stored"),
+        F.col("units_recomputed").cast("long").alias("units_recomputed"),
+        F.col("revenue_stored").cast(MONEY).alias("revenue_stored"),
+        F.col("revenue_recomputed").cast(MONEY).alias("revenue_recomputed"),
+    ).filter((F.col("units_stored") != F.col("units_recomputed")) | (F.col("revenue_stored") != F.col("revenue_recomputed")))

@@ -440,3 +440,31 @@ def streaming_order_facts(spark, folder):
 
     store = _stream_pages(spark, folder)
     return daily_facts_table(store, "ml").unionByName(daily_facts_table(store, "shopify"))
+
+
+# ---- data-quality reports ------------------------------------------------------
+
+
+def sheet_rejections_all(spark, folder):
+    """Rejected uploads of every sheet kind, with the first reason."""
+    from mostrador.sources.sheets import REQUIRED, load_sheets
+
+    uploads = _t(spark, folder).sheet_uploads
+    out = None
+    for kind in REQUIRED:
+        part = load_sheets(uploads, kind)[1]
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def facts_reconciliation(spark, folder):
+    """Stored daily figures against figures recomputed from all exports."""
+    from mostrador.plans.refresh import SOURCES, source_lines
+
+    t = _t(spark, folder)
+    recomputed = None
+    for s in SOURCES:
+        part = orders.daily_facts(source_lines(t, s))
+        recomputed = part if recomputed is None else recomputed.unionByName(part)
+    stored = reshape.conform_facts(t.daily_units, t.daily_revenue)
+    return reshape.facts_reconciliation(stored, recomputed)
