@@ -102,3 +102,44 @@ def sheet_date(c: Column | str) -> Column:
     """Date cell of an uploaded sheet: trimmed ``yyyy-mm-dd``, else day-first
     ``d/m/yyyy`` with any time ignored."""
     return day_first_date(c, two_digit_years=False)
+
+
+def period_start(d: Column | str, grain: str, n_days: int | None = None, anchor: Column | str | None = None) -> Column:
+    """Label a date by the start of its bucket: itself (``day``), its Monday
+    (``week``), the first of its month (``month``) or its ``n_days`` bucket
+    counted from ``anchor`` (``custom``; dates before the anchor fall in the
+    first bucket)."""
+    d = _c(d)
+    if grain == "day":
+        return d
+    if grain == "week":
+        return F.date_sub(d, F.weekday(d))
+    if grain == "month":
+        return F.trunc(d, "month").cast("date")
+    if grain == "custom":
+        if not n_days or n_days < 1 or anchor is None:
+            raise ValueError("custom buckets need n_days >= 1 and an anchor")
+        a = _c(anchor)
+        k = F.greatest(F.floor(F.datediff(d, a) / F.lit(n_days)), F.lit(0)).cast("int")
+        return F.date_add(a, k * F.lit(n_days))
+    raise ValueError(f"unknown grain {grain!r}; use day, week, month or custom")
+
+
+def span_days(grain: str, n_days: int | None = None) -> int:
+    """Length in days of one bucket: 1, 7, 31 or ``n_days`` (at least 1)."""
+    spans = {"day": 1, "week": 7, "month": 31}
+    if grain == "custom":
+        return max(int(n_days or 1), 1)
+    if grain not in spans:
+        raise ValueError(f"unknown grain {grain!r}")
+    return spans[grain]
+
+
+def lookback_start(last: Column | str, grain: str, n_days: int | None = None, past_spans: int = 4) -> Column:
+    """First date of a report showing ``past_spans`` buckets up to ``last``."""
+    return F.date_sub(_c(last), span_days(grain, n_days) * past_spans - 1)
+
+
+def horizon_days(grain: str, periods: int, n_days: int | None = None) -> int:
+    """Days of forecast needed to fill ``periods`` buckets."""
+    return span_days(grain, n_days) * periods

@@ -146,27 +146,8 @@ def rebucket_cashflow(
     ``future_buckets`` future ones are kept."""
     if n_days < 1:
         raise ValueError("bucket size must be at least 1 day")
-    anchor = F.min("date").over(Window.partitionBy("store_id"))
-    d = daily.withColumn("__anchor", anchor)
-    offset = F.floor(F.datediff("date", "__anchor") / F.lit(n_days)).cast("int") * F.lit(n_days)
-    d = d.select(
-        "store_id",
-        "date",
-        "sales_total",
-        "expenses_total",
-        "banks_total",
-        (F.col("date") >= F.lit(as_of)).alias("is_future"),
-        F.date_add("__anchor", offset).alias("bucket_start"),
-    )
-    b = d.groupBy("store_id", "is_future", "bucket_start").agg(
-        F.sum("sales_total").cast(MONEY).alias("sales_total"),
-        F.sum("expenses_total").cast(MONEY).alias("expenses_total"),
-        F.max_by("banks_total", F.when(F.col("banks_total").isNotNull(), F.col("date"))).cast(MONEY).alias("banks_total"),
-    )
-    w = Window.partitionBy("store_id", "is_future").orderBy("bucket_start")
-    return b.withColumn("__rn", F.row_number().over(w)).filter(
-        ~F.col("is_future") | (F.col("__rn") <= future_buckets)
-    ).drop("__rn")
+    out = rebucket(daily, "custom", as_of, future_buckets, n_days)
+    return out.select("store_id", "is_future", "bucket_start", "sales_total", "expenses_total", "banks_total")
 
 
 def cashflow_projection(forecast: DataFrame, cash_history: DataFrame, balances: DataFrame) -> DataFrame:
@@ -274,3 +255,64 @@ __all__ = [
     "rebucket_cashflow",
     "period_delta",
 ]
+
+
+def clean_cashflow(history: DataFrame) -> DataFrame:
+    """Cash-flow rows ready for projection: rows without a date are dropped,
+    missing flows are 0, a missing balance stays NULL, and net income is
+    revenue minus expenses."""
+    date_col = "ds" if "ds" in history.columns else "date"
+    sales = F.coalesce(F.col("sales_total"), F.lit(0)).cast(MONEY)
+    exp = F.coalesce(F.col("expenses_total"), F.lit(0)).cast(MONEY)
+    return history.filter(F.col(date_col).isNotNull()).select(
+        *[c for c in history.columns if c not in ("sales_total", "expenses_total", "banks_total", "net_income")],
+        sales.alias("sales_total"),
+        exp.alias("expenses_total"),
+        F.col("banks_total").cast(MONEY).alias("banks_total"),
+        (sales - exp).cast(MONEY).alias("net_income"),
+    )
+
+
+def rebucket(daily: DataFrame, grain: str, as_of: dt.date, future_buckets: int, n_days: int | None = None,
+             flows: tuple[str, ...] = ("sales_total", "expenses_total"), balances: tuple[str, ...] = ("banks_total",)) -> DataFrame:
+    """Regroup dated rows by day, Monday week, month or N days from each
+    key's first date; past (before ``as_of``) and future rows are bucketed
+    apart.  Flows are summed, balances keep their latest non-NULL value; all
+    past buckets and the first ``future_buckets`` future ones are kept."""
+    from mostrador.functions.dates import period_start
+
+    anchor = F.min("date").over(Window.partitionBy("store_id"))
+    d = daily.withColumn("__anchor", anchor)
+    d = d.withColumn("is_future", F.col("date") >= F.lit(as_of)).withColumn(
+        "bucket_start", period_start("date", grain, n_days, "__anchor")
+    )
+    aggs = [F.sum(c).cast(MONEY).alias(c) for c in flows] + [
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("date"))).cast(MONEY).alias(c) for c in balances
+    ]
+    b = d.groupBy("store_id", "is_future", "bucket_start").agg(*aggs)
+    w = Window.partitionBy("store_id", "is_future").orderBy("bucket_start")
+    return b.withColumn("__rn", F.row_number().over(w)).filter(~F.col("is_future") | (F.col("__rn") <= future_buckets)).drop("__rn")
+
+
+def scenario_view(rows: DataFrame, detail: bool = False) -> DataFrame:
+    """Present a forecast as ``date, forecast, min, max, real``, or a
+    projection as its cash-flow detail (sales, expenses, net income and bank
+    balance per scenario, and the real balance)."""
+    if not detail:
+        return rows.select(
+            "store_id",
+            F.col("ds").alias("date"),
+            F.col("yhat").alias("forecast"),
+            F.col("yhat_lower").alias("min"),
+            F.col("yhat_upper").alias("max"),
+            "real",
+        )
+    return rows.select(
+        "store_id",
+        F.col("ds").alias("date"),
+        "projected_sales", "projected_sales_min", "projected_sales_max",
+        "projected_expenses",
+        "projected_net_income", "projected_net_income_min", "projected_net_income_max",
+        "projected_bank_balance", "projected_bank_balance_min", "projected_bank_balance_max",
+        "real_balance",
+    )

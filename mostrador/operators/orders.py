@@ -391,3 +391,13 @@ def product_summary(liverpool_report: DataFrame, listing_map: DataFrame) -> Data
         .agg(F.sum("units").cast("long").alias("units"), F.sum("amount").cast(MONEY).alias("revenue"))
         .filter((F.col("units") != 0) | (F.col("revenue") != 0))
     )
+
+
+def orders_created_between(current: DataFrame, source: str, start, end) -> DataFrame:
+    """Current orders whose creation instant falls on an inclusive range of
+    UTC days (Mercado Libre) or of days at the store's UTC-06:00 offset
+    (Shopify), as a marketplace API would return them."""
+    created = F.col("order.date_created") if source == "ml" else F.col("order.created_at")
+    offset = 0.0 if source == "ml" else SHOPIFY_UTC_OFFSET_HOURS
+    day = local_date_at_offset(F.when(created != "", created), offset)
+    return current.filter(day.between(F.lit(start), F.lit(end)))
