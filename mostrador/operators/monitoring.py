@@ -10,7 +10,7 @@ from mostrador.operators import orders
 from mostrador.schemas import MKP_AMAZON, MKP_LIVERPOOL, MKP_MERCADO_LIBRE, MKP_SHOPIFY, MONEY
 
 # Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 # Accuracy parameter of the quantile sketch (rank error about 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 

@@ -12,7 +12,7 @@ the version on the latest-fetched page counts (ties: larger ``page_id``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import first_ten_chars_date, local_date_at_offset
@@ -59,34 +59,27 @@ def current_orders(pages: DataFrame, orders_field: str) -> DataFrame:
     """Latest version of every order across landed pages.
 
     Returns ``order_id, store_id, page_id, fetched_at, order`` plus
-    ``first_fetched_at`` and ``versions`` (pages holding the order).  One
-    aggregation keyed by order id: partial aggregation keeps the shuffle to
-    one row per order and map task.  An order listed twice on one page
-    takes its later entry on that page.
+    ``first_fetched_at`` and ``versions`` (pages holding the order).  The
+    exploded orders are shuffled once by order id and sorted within each
+    order; refetches are rare inside one map partition, so a partial
+    aggregation would not shrink the shuffle and would only add a sort.  An
+    order listed twice on one page takes its later entry on that page.
     """
     exploded = pages.select(
         "page_id", "store_id", "fetched_at", F.posexplode(orders_field).alias("pos", "o")
-    )
-    return (
-        exploded.groupBy(F.col("o.id").alias("order_id"))
-        .agg(
-            F.max_by(
-                F.struct("store_id", "page_id", "fetched_at", "o"),
-                F.struct("fetched_at", "page_id", "pos"),
-            ).alias("cur"),
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.size(F.collect_set("page_id")).cast("long").alias("versions"),
-        )
-        .select(
-            "order_id",
-            F.col("cur.store_id").alias("store_id"),
-            F.col("cur.page_id").alias("page_id"),
-            F.col("cur.fetched_at").alias("fetched_at"),
-            F.col("cur.o").alias("order"),
-            "first_fetched_at",
-            "versions",
-        )
-    )
+    ).withColumn("order_id", F.col("o.id"))
+    newest_first = Window.partitionBy("order_id").orderBy(F.desc("fetched_at"), F.desc("page_id"), F.desc("pos"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return exploded.select(
+        "order_id",
+        "store_id",
+        "page_id",
+        "fetched_at",
+        F.col("o").alias("order"),
+        F.row_number().over(newest_first).alias("__rn"),
+        F.min("fetched_at").over(whole).alias("first_fetched_at"),
+        F.size(F.collect_set("page_id").over(whole)).cast("long").alias("versions"),
+    ).filter(F.col("__rn") == 1).drop("__rn")
 
 
 def current_ml_orders(ml_pages: DataFrame) -> DataFrame:
