@@ -34,19 +34,23 @@ def _blank(t: Column) -> Column:
     return t.isNull() | (t == "") | (F.lower(t) == "nan")
 
 
-def sheet_decimal_is_valid(c: Column | str) -> Column:
-    """True when a sheet cell is empty, 'NaN' or a decimal number (exponent allowed)."""
-    t = trim_ws(_c(c))
-    return F.coalesce(_blank(t) | (t.rlike(_SHEET_NUMBER) & t.try_cast(T.DecimalType(38, 10)).isNotNull()), F.lit(True))
-
+def sheet_decimal(c: Column | str, scale: int = 2, precision: int = 18) -> Column:
+    """Sheet cell as a decimal rounded half to even to ``scale`` places.
 
-def sheet_decimal(c: Column | str, scale: int = 2) -> Column:
-    """Sheet cell as a decimal rounded half to even; empty and 'NaN' are 0,
-    anything that is not a number is NULL."""
+    Empty cells and 'NaN' are 0.  Text that is not a number (exponent
+    allowed), or a number too large for ``decimal(precision, scale)``, is
+    NULL.
+    """
     t = trim_ws(_c(c))
     parsed = F.when(t.rlike(_SHEET_NUMBER), t.try_cast(T.DecimalType(38, 10)))
     value = F.when(_blank(t), F.lit(0).cast(T.DecimalType(38, 10))).otherwise(parsed)
-    return F.bround(value, scale).cast(T.DecimalType(18, scale))
+    return F.bround(value, scale).try_cast(T.DecimalType(precision, scale))
+
+
+def sheet_decimal_is_valid(c: Column | str, scale: int = 2, precision: int = 18) -> Column:
+    """True when a sheet cell is empty, 'NaN' or a number that fits
+    ``decimal(precision, scale)``."""
+    return sheet_decimal(c, scale, precision).isNotNull()
 
 
 def period_delta(current: Column | str, previous: Column | str) -> tuple[Column, Column]:

@@ -18,6 +18,7 @@ def test_revenue_sheets_accept_or_reject_whole(spark):
         (2, 5, "sales", 2, header, "ml,31/02/2025,1,1,1,1,1,1,1,y"),
         (3, 5, "sales", 2, header, "ml,2025-04-06,abc,1,1,1,1,1,1,y"),
         (4, 5, "sales", 2, "date,ipl_cl", "2025-04-06,1"),
+        (5, 5, "sales", 2, header, "ml,2025-04-06,1e20,1,1,1,1,1,1,y"),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     accepted, rejected = load_sheets(df, "sales")
@@ -28,7 +29,7 @@ def test_revenue_sheets_accept_or_reject_whole(spark):
     assert first.ipl_pro == Decimal("2.34")
     assert (first.rasuradora, first.perfiladora, first.repuestos, first.exfoliante) == (Decimal("0.00"), Decimal("0.00"), Decimal("10.00"), Decimal("-1.00"))
     reasons = {r.upload_id: r.reason for r in rejected.collect()}
-    assert set(reasons) == {2, 3, 4}
+    assert set(reasons) == {2, 3, 4, 5}
     assert reasons[2] == "bad date"
     assert reasons[3].startswith("not a number")
     assert reasons[4].startswith("missing column")
@@ -36,7 +37,7 @@ def test_revenue_sheets_accept_or_reject_whole(spark):
 
 def test_units_sheets_truncate_and_tolerate_bad_numbers(spark):
     header = "date,mkp_name,ipl_cl,ipl_pro,rasuradora,perfiladora,repuestos,exfoliante,agua_de_rosas"
-    df = spark.createDataFrame([(9, 1, "units", 2, header, "2025-01-01,shop,2.9,-1.5,n/a,,1e3,NaN,abc")], SCHEMA)
+    df = spark.createDataFrame([(9, 1, "units", 2, header, "2025-01-01,shop,2.9,-1.5,n/a,,1e3,NaN,9e12")], SCHEMA)
     accepted, rejected = load_sheets(df, "units")
     r = accepted.collect()[0]
     assert (r.ipl_cl, r.ipl_pro, r.rasuradora, r.perfiladora, r.repuestos, r.exfoliante, r.agua_de_rosas) == (2, -1, 0, 0, 1000, 0, 0)
