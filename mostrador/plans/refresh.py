@@ -23,6 +23,7 @@ from mostrador.sources.tables import Tables, read_stored
 SOURCES = ("amzn", "lvp", "ml", "shopify")
 DAILY_KEY = ["store_id", "date", "mkp_name"]
 DAILY_TABLES = ("daily_units", "daily_revenue")
+SUMMARY_SCHEMA = "source string, table_name string, rows bigint, inserted bigint, updated bigint"
 
 
 def run_store(spark: SparkSession, root: str | None = None) -> TableStore:
@@ -40,40 +41,32 @@ def current_table(store: TableStore, spark: SparkSession, folder: str, name: str
     return read_stored(spark, folder, name)
 
 
-def source_lines(tables: Tables, source: str) -> DataFrame:
+def source_lines(tables: Tables, source: str, fetched_since: dt.datetime | None = None) -> DataFrame:
+    """Annotated order lines of one marketplace.  ``fetched_since`` prunes
+    landed pages fetched earlier (pushed down to the Parquet scan)."""
+
+    def pages(df: DataFrame) -> DataFrame:
+        return df if fetched_since is None else df.filter(F.col("fetched_at") >= F.lit(fetched_since))
+
     if source == "amzn":
         return orders.amazon_lines(tables.amazon_report, tables.listing_map)
     if source == "lvp":
         return orders.liverpool_lines(tables.liverpool_report, tables.listing_map)
     if source == "ml":
-        return orders.ml_lines(tables.ml_order_pages, tables.title_rules)
+        return orders.ml_lines(pages(tables.ml_order_pages), tables.title_rules)
     if source == "shopify":
-        return orders.shopify_lines(tables.shopify_order_pages, tables.title_rules)
+        return orders.shopify_lines(pages(tables.shopify_order_pages), tables.title_rules)
     raise ValueError(f"unknown source {source!r}")
 
 
-def _pages_since(tables: Tables, source: str, start: dt.date) -> Tables:
-    """Prune landed pages fetched well before the window: every version of an
-    order created in the window was fetched after it was created, so older
-    pages cannot hold a current version of such an order."""
-    cutoff = dt.datetime.combine(start - dt.timedelta(days=2), dt.time())
-
-    class _Pruned(Tables):
-        @property
-        def ml_order_pages(self):
-            return tables.ml_order_pages.filter(F.col("fetched_at") >= F.lit(cutoff))
-
-        @property
-        def shopify_order_pages(self):
-            return tables.shopify_order_pages.filter(F.col("fetched_at") >= F.lit(cutoff))
-
-    return _Pruned(tables.spark, tables.folder)
-
-
 def _wide_for(tables: Tables, source: str, window: tuple[dt.date, dt.date] | None) -> DataFrame:
-    if window is not None and source in ("ml", "shopify"):
-        tables = _pages_since(tables, source, window[0])
-    wide = orders.daily_wide(source_lines(tables, source))
+    """Daily figures of one source in wide form, optionally for a window of
+    business dates.  Every version of an order created in the window was
+    fetched after it was created, so pages fetched two days or more before
+    the window cannot hold a current version of such an order and are
+    skipped."""
+    since = None if window is None else dt.datetime.combine(window[0] - dt.timedelta(days=2), dt.time())
+    wide = orders.daily_wide(source_lines(tables, source, since))
     if window is not None:
         wide = wide.filter(F.col("date").between(F.lit(window[0]), F.lit(window[1])))
     return wide.withColumn("source", F.lit(source))
@@ -99,8 +92,8 @@ def merge_daily(
     for s in sources:
         part = _wide_for(tables, s, window)
         wide = part if wide is None else wide.unionByName(part)
-    version = store.commit(batch_name, wide)
-    batch = store.read(batch_name).filter(F.lit(True)) if version else wide
+    store.commit(batch_name, wide)
+    batch = store.read(batch_name)
     summaries = []
     for name in DAILY_TABLES:
         target = current_table(store, spark, folder, name)
@@ -110,9 +103,8 @@ def merge_daily(
         summaries.append(counts.collect())
         layout = merge.units_batch(batch) if name == "daily_units" else merge.revenue_batch(batch)
         store.commit(name, merge.upsert(target, layout, DAILY_KEY))
-    rows = [r for part in summaries for r in part]
-    summary = spark.createDataFrame(rows, "source string, table_name string, rows bigint, inserted bigint, updated bigint") if rows else spark.createDataFrame([], "source string, table_name string, rows bigint, inserted bigint, updated bigint")
-    return batch, summary
+    rows = [tuple(r) for part in summaries for r in part]
+    return batch, spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
 def upsert_daily_facts(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
