@@ -26,10 +26,17 @@ DAILY_TABLES = ("daily_units", "daily_revenue")
 SUMMARY_SCHEMA = "source string, table_name string, rows bigint, inserted bigint, updated bigint"
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for this session's written tables: the cluster's
+    ``spark.checkpoint.dir`` when it names one, else the warehouse folder."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def run_store(spark: SparkSession, root: str | None = None) -> TableStore:
-    """A table store in a fresh folder under ``root`` (default: the session's
-    warehouse folder), so one run never touches another's tables."""
-    base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    """A table store in a fresh folder under ``root`` (default: the shared
+    folder of the session), so one run never touches another's tables."""
+    base = (root or shared_root(spark)).rstrip("/")
     return TableStore(spark, f"{base}/mostrador-runs/{uuid.uuid4().hex}")
 
 
