@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import week_end
-from mostrador.functions.numbers import period_delta
 from mostrador.operators.totals import bank_totals, period_calendar, row_total
 from mostrador.schemas import BANK_ACCOUNTS, MONEY, PRODUCTS
 
@@ -253,7 +252,6 @@ __all__ = [
     "next_forecast_value",
     "real_balances",
     "rebucket_cashflow",
-    "period_delta",
 ]
 
 
@@ -316,3 +314,43 @@ def scenario_view(rows: DataFrame, detail: bool = False) -> DataFrame:
         "projected_bank_balance", "projected_bank_balance_min", "projected_bank_balance_max",
         "real_balance",
     )
+
+
+def monthly_summary(
+    daily_revenue: DataFrame, expense_entries: DataFrame, bank_snapshots: DataFrame, ad_spend: DataFrame
+) -> DataFrame:
+    """Per store and month (labelled by its last day) with any recorded row:
+    revenue, expenses (planned ones included), ad spend, net income
+    (revenue minus expenses, as in the cash-flow history), ROAS (revenue over
+    ad spend, NULL without spend) and the month's latest bank balance
+    (NULL without a snapshot).  The four tables are stacked and summed in one
+    aggregation."""
+    from mostrador.schemas import AD_CHANNELS
+
+    null = F.lit(None).cast(MONEY)
+    parts = [
+        daily_revenue.select("store_id", "date", row_total(PRODUCTS).cast(MONEY).alias("s"), null.alias("e"), null.alias("a"), null.alias("b")),
+        expense_entries.select("store_id", "date", null.alias("s"), F.col("total").cast(MONEY).alias("e"), null.alias("a"), null.alias("b")),
+        ad_spend.select("store_id", "date", null.alias("s"), null.alias("e"), row_total(AD_CHANNELS).cast(MONEY).alias("a"), null.alias("b")),
+        bank_snapshots.select("store_id", "date", null.alias("s"), null.alias("e"), null.alias("a"), row_total(BANK_ACCOUNTS).cast(MONEY).alias("b")),
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    daily = rows.groupBy("store_id", "date").agg(F.sum("s").alias("s"), F.sum("e").alias("e"), F.sum("a").alias("a"), F.sum("b").alias("b"))
+    monthly = daily.groupBy("store_id", F.last_day("date").alias("month_end")).agg(
+        F.coalesce(F.sum("s"), F.lit(0)).cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum("e"), F.lit(0)).cast(MONEY).alias("expenses"),
+        F.coalesce(F.sum("a"), F.lit(0)).cast(MONEY).alias("ad_spend"),
+        F.max_by("b", F.when(F.col("b").isNotNull(), F.col("date"))).cast(MONEY).alias("month_end_balance"),
+    )
+    return monthly.select(
+        "store_id",
+        "month_end",
+        "revenue",
+        "expenses",
+        "ad_spend",
+        (F.col("revenue") - F.col("expenses")).cast(MONEY).alias("net_income"),
+        F.when(F.col("ad_spend") != 0, F.col("revenue").cast("double") / F.col("ad_spend").cast("double")).alias("roas"),
+        "month_end_balance",
+    )

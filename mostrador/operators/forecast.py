@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mostrador.functions.dates import sunday_on_or_before
 
 # The per-series fit runs in Python workers.  Pickling this module's
 # functions by value ships them with each task, so executors need NumPy and
@@ -260,5 +259,4 @@ __all__ = [
     "forecast_series",
     "overview_window",
     "seasonal_trend_forecast",
-    "sunday_on_or_before",
 ]

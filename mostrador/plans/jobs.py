@@ -468,3 +468,8 @@ def facts_reconciliation(spark, folder):
         recomputed = part if recomputed is None else recomputed.unionByName(part)
     stored = reshape.conform_facts(t.daily_units, t.daily_revenue)
     return reshape.facts_reconciliation(stored, recomputed)
+
+
+def monthly_summary(spark, folder):
+    t = _t(spark, folder)
+    return cashflow.monthly_summary(t.daily_revenue, t.expense_entries, t.bank_snapshots, t.ad_spend)
