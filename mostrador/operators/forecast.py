@@ -35,9 +35,11 @@ N_CHANGEPOINTS = 25
 # Fourier orders of the yearly and weekly seasonal terms.
 YEARLY_ORDER = 10
 WEEKLY_ORDER = 3
-# Ridge penalties (on scaled data) for changepoint slopes and seasonal terms.
-CHANGEPOINT_PENALTY = 2.0
-SEASONAL_PENALTY = 0.5
+# Ridge penalties (on scaled data) for changepoint slopes and seasonal terms,
+# chosen by backtesting weekly and daily revenue series (eight and 28 held-out
+# periods): lower held-out error and band coverage nearer the nominal 80%.
+CHANGEPOINT_PENALTY = 50.0
+SEASONAL_PENALTY = 20.0
 # Central share of the predictive band.
 INTERVAL_WIDTH = 0.8
 _Z80 = 1.2815515655446004
