@@ -173,12 +173,14 @@ def ml_lines(ml_pages: DataFrame, title_rules: DataFrame) -> DataFrame:
     return ml_lines_from_orders(current_ml_orders(ml_pages), title_rules)
 
 
-def ml_lines_from_orders(orders: DataFrame, title_rules: DataFrame) -> DataFrame:
-    """``ml_lines`` over current orders (the output of ``current_ml_orders``)."""
+def ml_lines_from_orders(orders: DataFrame, title_rules: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``ml_lines`` over current orders (the output of ``current_ml_orders``);
+    ``carry`` names extra order columns kept on every line."""
     paid = F.coalesce(F.col("order.paid_amount") > 0, F.lit(False))
     items = orders.select(
         "store_id",
         "order_id",
+        *carry,
         F.col("order.date_created").alias("date_created"),
         F.col("order.paid_amount").alias("paid_amount"),
         paid.alias("paid"),
@@ -196,6 +198,7 @@ def ml_lines_from_orders(orders: DataFrame, title_rules: DataFrame) -> DataFrame
         "store_id",
         F.lit(MKP_MERCADO_LIBRE).alias("mkp_name"),
         F.col("order_id").cast("string").alias("order_id"),
+        *carry,
         "item_no",
         first_ten_chars_date("date_created").alias("date"),
         title.alias("raw_title"),
@@ -229,13 +232,15 @@ def shopify_lines(shopify_pages: DataFrame, title_rules: DataFrame) -> DataFrame
     return shopify_lines_from_orders(current_shopify_orders(shopify_pages), title_rules)
 
 
-def shopify_lines_from_orders(orders: DataFrame, title_rules: DataFrame) -> DataFrame:
-    """``shopify_lines`` over current orders (``current_shopify_orders``)."""
+def shopify_lines_from_orders(orders: DataFrame, title_rules: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``shopify_lines`` over current orders (``current_shopify_orders``);
+    ``carry`` names extra order columns kept on every line."""
     status_ok = F.coalesce(F.col("order.financial_status").isin(*SHOPIFY_KEPT_STATUSES), F.lit(False))
     created = F.col("order.created_at")
     items = orders.select(
         "store_id",
         "order_id",
+        *carry,
         F.col("order.financial_status").alias("financial_status"),
         status_ok.alias("status_ok"),
         local_date_at_offset(F.when(created != "", created), SHOPIFY_UTC_OFFSET_HOURS).alias("date"),
@@ -250,6 +255,7 @@ def shopify_lines_from_orders(orders: DataFrame, title_rules: DataFrame) -> Data
         "store_id",
         F.lit(MKP_SHOPIFY).alias("mkp_name"),
         F.col("order_id").cast("string").alias("order_id"),
+        *carry,
         "item_no",
         "financial_status",
         "date",

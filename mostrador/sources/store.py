@@ -59,6 +59,49 @@ class TableStore:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         return self.spark.read.parquet(self.version_path(name, vs[-1]))
 
+    def table_names(self, prefix: str = "") -> list[str]:
+        """Names of the tables in this store that start with ``prefix``."""
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return []
+        names = [st.getPath().getName() for st in self._fs.listStatus(root) if st.isDirectory()]
+        return sorted(n for n in names if n.startswith(prefix) and not n.startswith("_"))
+
+    def latest_paths(self, prefix: str) -> list[str]:
+        """Latest committed version folder of every table starting with ``prefix``."""
+        out = []
+        for name in self.table_names(prefix):
+            vs = self.versions(name)
+            if vs:
+                out.append(self.version_path(name, vs[-1]))
+        return out
+
+    def all_version_paths(self, name: str) -> list[str]:
+        """Every committed version folder of a table kept as a log."""
+        return [self.version_path(name, v) for v in self.versions(name)]
+
+    def commit_partitions(self, prefix: str, df: DataFrame, column: str, version: int) -> list[str]:
+        """Write ``df`` once, partitioned by ``column``, and commit each
+        partition as ``version`` of the table ``prefix + value``.  Tables that
+        already have that version are left alone (a replayed batch).
+        Returns the names of the tables committed now."""
+        staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(staging)
+        committed = []
+        base = self._Path(staging)
+        for status in self._fs.listStatus(base):
+            part = status.getPath().getName()
+            if not status.isDirectory() or not part.startswith(f"{column}="):
+                continue
+            name = prefix + part.split("=", 1)[1]
+            if version in self.versions(name):
+                continue
+            self._fs.mkdirs(self._Path(self._table_dir(name)))
+            if not self._fs.rename(status.getPath(), self._Path(self.version_path(name, version))):
+                raise RuntimeError(f"could not commit version {version} of {name}")
+            committed.append(name)
+        return committed
+
     def read_version(self, name: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self.version_path(name, version))
 

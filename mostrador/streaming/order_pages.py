@@ -1,110 +1,272 @@
 """Keep current order versions and daily figures up to date as pages land.
 
-Landed pages of one marketplace are read as a file stream.  Each
-micro-batch (``foreachBatch``):
-
-1. reduces the batch to one version per order (latest ``fetched_at``, ties
-   to the larger ``page_id``) with its first fetch time and page count;
-2. merges those into the order table, keeping the later version, the
-   earlier first fetch and the summed page count;
-3. restates the daily figures of every store and day touched by a changed
-   order, either through its previous version or its new one, from the
-   current versions of all orders of those days.
-
-Every table write is a versioned commit numbered by the batch id, so a
-batch replayed after a failure finds its commits done and changes nothing,
-and the stream's checkpoint resumes after the last committed batch: pages
-are neither lost nor counted twice.
+Landed pages of one marketplace are read as a file stream and flattened,
+without any state, into two kinds of rows: one *version* row per order on a
+page, and one *line* row per kept order line and product (classified and
+priced by the same expressions as the batch loaders), each tagged with the
+version's key ``(fetched_at, page_id, position)``.
+
+A stateful step (``applyInPandasWithState``, keyed by order id) keeps each
+order's current version and the daily contribution of its kept lines in the
+stream's state store.  When a newer version arrives it emits *deltas*: the
+old contribution with its sign flipped and the new one.  It also emits the
+order's current summary whenever the order is seen.  State changes only for
+the orders in a micro-batch, so a batch costs what its pages cost, however
+long the history.
+
+Each micro-batch (``foreachBatch``) sums the deltas per store, date and
+market and adds them to the daily-figures tables, one table per month, so a
+batch rewrites only the months its deltas touch; order summaries are
+appended to an order log.  Every commit is numbered by the batch id: a batch
+replayed after a failure finds its commits done, and the checkpoint resumes
+after the last batch, so pages are neither lost nor counted twice.
 """
 
 from __future__ import annotations
 
+import json
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mostrador.operators import orders
-from mostrador.schemas import ML_ORDER_PAGE, SHOPIFY_ORDER_PAGE
+from mostrador.schemas import ML_ORDER_PAGE, MONEY, PRODUCTS, SHOPIFY_ORDER_PAGE
 from mostrador.sources.store import TableStore
 
+# The stateful step runs in Python workers; pickling this module's functions
+# by value ships them with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Per source: the page's array of orders, its schema, and the order fields
+# holding the status, the creation text and the lines.
 PAGE_SOURCES = {
-    "ml": ("results", ML_ORDER_PAGE),
-    "shopify": ("orders", SHOPIFY_ORDER_PAGE),
+    "ml": ("results", ML_ORDER_PAGE, "status", "date_created", "order_items"),
+    "shopify": ("orders", SHOPIFY_ORDER_PAGE, "financial_status", "created_at", "line_items"),
 }
 
+# Narrow interface of the stateful step: version keys as numbers and
+# everything else as JSON text built and parsed on the JVM side, so each
+# order crosses into Python as a few plain columns.
+STEP_INPUT = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("fetched_us", T.LongType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("pos", T.LongType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+
+STEP_OUTPUT = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("sign", T.LongType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("first_fetched_us", T.LongType()),
+        T.StructField("versions", T.LongType()),
+        T.StructField("fetched_us", T.LongType()),
+    ]
+)
+
+# JSON payload of a version row (the order's summary fields).
+VERSION_PAYLOAD = T.StructType(
+    [
+        T.StructField("store_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("created", T.StringType()),
+        T.StructField("line_count", T.IntegerType()),
+    ]
+)
+
+# JSON payload of a kept line (its daily contribution).
+LINE_PAYLOAD = T.StructType(
+    [
+        T.StructField("store_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("mkp_name", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("units", T.LongType()),
+        T.StructField("amount", MONEY),
+    ]
+)
 
-def _order_table_name(source: str) -> str:
-    return f"{source}_current_orders"
+STEP_STATE = T.StructType(
+    [
+        T.StructField("fetched_us", T.LongType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("pos", T.LongType()),
+        T.StructField("first_us", T.LongType()),
+        T.StructField("pages", T.StringType()),
+        T.StructField("summary", T.StringType()),
+        T.StructField("contribution", T.StringType()),
+    ]
+)
 
+_OUT_NAMES = [f.name for f in STEP_OUTPUT.fields]
 
-def _facts_table_name(source: str) -> str:
-    return f"{source}_daily_facts"
 
+_IN_NAMES = [f.name for f in STEP_INPUT.fields]
 
-def _batch_versions(pages: DataFrame, field: str) -> DataFrame:
-    return orders.current_orders(pages, field)
+
+def advance_order(key, batches, state):
+    """Stateful step for one order: keep the newest version and emit deltas
+    of its daily contribution (the old lines with sign -1, the new ones with
+    +1) and the order's current summary."""
+    frames = list(batches)
+    df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    rows = list(zip(*[df[c].tolist() for c in _IN_NAMES]))
+    if state.exists:
+        cur_f, cur_p, cur_pos, first, pages_json, summary, contrib_json = state.get
+        current = (int(cur_f), int(cur_p), int(cur_pos))
+        pages = set(json.loads(pages_json))
+        contribution = json.loads(contrib_json)
+    else:
+        current, first, pages, summary, contribution = None, None, set(), None, []
+    versions = [(int(f), int(p), int(q), payload) for kind, _, f, p, q, payload in rows if kind == "v"]
+    pages |= {v[1] for v in versions}
+    batch_first = min(v[0] for v in versions)
+    first = batch_first if first is None else min(int(first), batch_first)
+    newest = max(versions)
+    out = []
+    if current is None or newest[:3] > current:
+        key3 = newest[:3]
+        new_contribution = [payload for kind, _, f, p, q, payload in rows if kind == "l" and (int(f), int(p), int(q)) == key3]
+        out += [("delta", None, -1, c, None, None, None) for c in contribution]
+        out += [("delta", None, 1, c, None, None, None) for c in new_contribution]
+        current, summary, contribution = key3, newest[3], new_contribution
+    out.append(("order", int(key[0]), None, summary, int(first), len(pages), current[0]))
+    state.update((current[0], current[1], current[2], int(first), json.dumps(sorted(pages)), summary, json.dumps(contribution)))
+    block = np.empty((len(out), len(_OUT_NAMES)), dtype=object)
+    block[:] = out
+    yield pd.DataFrame(block, columns=_OUT_NAMES)
 
 
-def _merge_versions(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Order table after a batch: untouched orders as they were, touched ones
-    with the later version, earlier first fetch and summed page count."""
-    if old is None:
-        return new
-    touched = new.select("order_id")
-    keep = old.join(touched, "order_id", "left_anti")
-    both = old.join(touched, "order_id", "left_semi").unionByName(new)
-    merged = both.groupBy("order_id").agg(
-        F.max_by(F.struct("store_id", "page_id", "fetched_at", "order"), F.struct("fetched_at", "page_id")).alias("cur"),
-        F.min("first_fetched_at").alias("first_fetched_at"),
-        F.sum("versions").cast("long").alias("versions"),
-    ).select(
+def _step_input(source: str, pages: DataFrame, title_rules: DataFrame) -> DataFrame:
+    field, _, status_f, created_f, lines_f = PAGE_SOURCES[source]
+    versions = pages.select("page_id", "store_id", "fetched_at", F.posexplode(field).alias("pos", "order")).select(
+        F.col("order.id").alias("order_id"),
+        "store_id",
+        "page_id",
+        F.unix_micros("fetched_at").alias("fetched_us"),
+        F.col("pos").cast("long").alias("pos"),
+        "order",
+    )
+    carry = ("page_id", "fetched_us", "pos")
+    if source == "ml":
+        lines = orders.ml_lines_from_orders(versions, title_rules, carry)
+    else:
+        lines = orders.shopify_lines_from_orders(versions, title_rules, carry)
+    version_rows = versions.select(
+        F.lit("v").alias("kind"),
         "order_id",
-        "cur.store_id",
-        "cur.page_id",
-        "cur.fetched_at",
-        "cur.order",
-        "first_fetched_at",
-        "versions",
+        "fetched_us",
+        "page_id",
+        "pos",
+        F.to_json(
+            F.struct(
+                F.col("store_id").alias("store_id"),
+                F.col(f"order.{status_f}").alias("status"),
+                F.col(f"order.{created_f}").alias("created"),
+                F.size(F.coalesce(F.col(f"order.{lines_f}"), F.array())).cast("int").alias("line_count"),
+            )
+        ).alias("payload"),
+    )
+    line_rows = lines.filter(F.col("reason") == "kept").select(
+        F.lit("l").alias("kind"),
+        F.col("order_id").cast("long").alias("order_id"),
+        "fetched_us",
+        "page_id",
+        "pos",
+        F.to_json(
+            F.struct(
+                "store_id", "date", "mkp_name", "product", F.col("units").cast("long").alias("units"),
+                F.col("amount").cast(MONEY).alias("amount"),
+            )
+        ).alias("payload"),
     )
-    return keep.unionByName(merged)
+    return version_rows.unionByName(line_rows).filter(F.col("order_id").isNotNull())
 
 
-def _lines(source: str, current: DataFrame, title_rules: DataFrame) -> DataFrame:
-    if source == "ml":
-        return orders.ml_lines_from_orders(current, title_rules)
-    return orders.shopify_lines_from_orders(current, title_rules)
+def _facts_name(source: str, month: str) -> str:
+    return f"{source}_daily_facts__{month}"
 
 
-def apply_batch(
-    store: TableStore, source: str, title_rules: DataFrame, pages: DataFrame, batch_id: int
-) -> None:
-    """Apply one micro-batch of landed pages (idempotent per ``batch_id``)."""
-    field, _ = PAGE_SOURCES[source]
-    spark = pages.sparkSession
-    otab, ftab = _order_table_name(source), _facts_table_name(source)
+def _order_log_name(source: str) -> str:
+    return f"{source}_order_log"
+
+
+def _wide_deltas(deltas: DataFrame) -> DataFrame:
+    aggs = [F.sum(F.when(F.col("product") == p, F.col("units"))).alias(f"units_{p}") for p in PRODUCTS]
+    aggs += [F.sum(F.when(F.col("product") == p, F.col("revenue"))).alias(f"revenue_{p}") for p in PRODUCTS]
+    aggs.append(F.sum("lines").alias("lines"))
+    return deltas.groupBy("store_id", "date", "mkp_name").agg(*aggs)
+
+
+def _add(old: DataFrame | None, delta: DataFrame) -> DataFrame:
+    both = delta if old is None else old.unionByName(delta)
+    summed = both.groupBy("store_id", "date", "mkp_name").agg(
+        *[F.coalesce(F.sum(f"units_{p}"), F.lit(0)).cast("long").alias(f"units_{p}") for p in PRODUCTS],
+        *[F.coalesce(F.sum(f"revenue_{p}"), F.lit(0)).cast(MONEY).alias(f"revenue_{p}") for p in PRODUCTS],
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
+    )
+    return summed.filter(F.col("lines") > 0)
+
+
+def apply_output(store: TableStore, source: str, out: DataFrame, batch_id: int) -> None:
+    """Commit one micro-batch of step output (idempotent per ``batch_id``)."""
     version = batch_id + 1
-    prior = [v for v in store.versions(otab) if v < version]
-    old = store.read_version(otab, prior[-1]) if prior else None
-    if version not in store.versions(otab):
-        new_versions = _batch_versions(pages, field)
-        store.commit(otab, _merge_versions(old, new_versions), version)
-    current = store.read_version(otab, version)
-    if version in store.versions(ftab):
-        return
-    touched = pages.select(F.explode(field).alias("o")).select(F.col("o.id").alias("order_id")).distinct()
-    day = orders.order_date(F.col("order"), source)
-    affected = current.join(touched, "order_id", "left_semi").select("store_id", day.alias("date"))
-    if old is not None:
-        affected = affected.unionByName(old.join(touched, "order_id", "left_semi").select("store_id", day.alias("date")))
-    affected = affected.filter(F.col("date").isNotNull()).distinct()
-    day_orders = current.withColumn("date", day).join(affected, ["store_id", "date"], "left_semi").drop("date")
-    restated = orders.daily_facts(_lines(source, day_orders, title_rules))
-    fprior = [v for v in store.versions(ftab) if v < version]
-    if fprior:
-        kept = store.read_version(ftab, fprior[-1]).join(affected, ["store_id", "date"], "left_anti")
-        facts = kept.unionByName(restated)
-    else:
-        facts = restated
-    store.commit(ftab, facts, version)
+    out = out.persist()
+    try:
+        line = F.from_json("payload", LINE_PAYLOAD)
+        deltas = out.filter(F.col("kind") == "delta").select(
+            line["store_id"].alias("store_id"),
+            line["date"].alias("date"),
+            line["mkp_name"].alias("mkp_name"),
+            line["product"].alias("product"),
+            (line["units"] * F.col("sign")).alias("units"),
+            (line["amount"] * F.col("sign")).cast(MONEY).alias("revenue"),
+            F.col("sign").alias("lines"),
+        )
+        wide = _wide_deltas(deltas).withColumn("__month", F.date_format("date", "yyyy-MM"))
+        prefix = _facts_name(source, "")
+        months = [r["__month"] for r in wide.select("__month").distinct().collect()]
+        todo = [m for m in months if version not in store.versions(prefix + m)]
+        if todo:
+            priors = []
+            for m in todo:
+                earlier = [v for v in store.versions(prefix + m) if v < version]
+                if earlier:
+                    priors.append(store.version_path(prefix + m, earlier[-1]))
+            delta = wide.filter(F.col("__month").isin(*todo)).drop("__month")
+            old = store.spark.read.parquet(*priors) if priors else None
+            merged = _add(old, delta).withColumn("__month", F.date_format("date", "yyyy-MM"))
+            store.commit_partitions(prefix, merged, "__month", version)
+        log = _order_log_name(source)
+        if version not in store.versions(log):
+            summary = F.from_json("payload", VERSION_PAYLOAD)
+            rows = out.filter(F.col("kind") == "order").select(
+                F.lit(source).alias("source"),
+                "order_id",
+                summary["store_id"].alias("store_id"),
+                F.timestamp_micros("fetched_us").alias("fetched_at"),
+                summary["status"].alias("status"),
+                summary["created"].alias("created"),
+                summary["line_count"].alias("line_count"),
+                F.timestamp_micros("first_fetched_us").alias("first_fetched_at"),
+                "versions",
+                F.lit(version).cast("long").alias("batch"),
+            )
+            store.commit(log, rows, version)
+    finally:
+        out.unpersist()
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -128,43 +290,47 @@ def run_page_stream(
     max_files_per_trigger: int = 100,
 ) -> None:
     """Process every landed page file available now, then stop.  Run it
-    again (or with another trigger) to pick up new files; progress is kept
-    in the stream's checkpoint inside the store folder."""
-    field, schema = PAGE_SOURCES[source]
-    stream = (
+    again (or with another trigger) to pick up new files; progress and order
+    state are kept in the stream's checkpoint inside the store folder."""
+    _, schema, *_ = PAGE_SOURCES[source]
+    pages = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(_stream_path(spark, pages_path))
     )
-    rules = title_rules.cache()
+    step = _step_input(source, pages, title_rules).groupBy("order_id").applyInPandasWithState(
+        advance_order, STEP_OUTPUT, STEP_STATE, "append", GroupStateTimeout.NoTimeout
+    )
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_batch(store, source, rules, df, bid))
+        step.writeStream.foreachBatch(lambda df, bid: apply_output(store, source, df, bid))
         .option("checkpointLocation", f"{store.root}/_streams/{source}")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    rules.unpersist()
 
 
 def current_order_table(store: TableStore, source: str) -> DataFrame:
-    """The order table of one source in report form."""
-    field_status = "status" if source == "ml" else "financial_status"
-    field_created = "date_created" if source == "ml" else "created_at"
-    field_lines = "order_items" if source == "ml" else "line_items"
-    df = store.read(_order_table_name(source))
-    return df.select(
-        F.lit(source).alias("source"),
-        "order_id",
-        "store_id",
-        "fetched_at",
-        F.col(f"order.{field_status}").alias("status"),
-        F.col(f"order.{field_created}").alias("created"),
-        F.size(F.coalesce(F.col(f"order.{field_lines}"), F.array())).cast("int").alias("line_count"),
-        "first_fetched_at",
-        F.col("versions").cast("long").alias("versions"),
+    """Current version of every order seen by the stream of one source."""
+    paths = store.all_version_paths(_order_log_name(source))
+    if not paths:
+        return store.spark.createDataFrame(
+            [],
+            "source string, order_id bigint, store_id bigint, fetched_at timestamp, status string, created string, "
+            "line_count int, first_fetched_at timestamp, versions bigint",
+        )
+    log = store.spark.read.parquet(*paths)
+    cols = [c for c in log.columns if c not in ("order_id", "batch")]
+    latest = log.groupBy("order_id").agg(F.max_by(F.struct(*cols), "batch").alias("__r"))
+    return latest.select(
+        F.col("__r.source").alias("source"), "order_id", *[F.col(f"__r.{c}").alias(c) for c in cols if c != "source"]
     )
 
 
 def daily_facts_table(store: TableStore, source: str) -> DataFrame:
-    return store.read(_facts_table_name(source))
+    """Daily units and revenue of one source in long form, all seven
+    products per store, date and market with a kept line."""
+    paths = store.latest_paths(prefix=f"{source}_daily_facts__")
+    if not paths:
+        return store.spark.createDataFrame([], "store_id bigint, date date, mkp_name string, product string, units bigint, revenue decimal(18,2)")
+    return orders.wide_to_facts(store.spark.read.parquet(*paths).drop("lines"))

@@ -50,7 +50,7 @@ def test_stream_restates_days_and_resumes(spark, scratch_dir):
         assert _rows(daily_facts_table(store, source)) == _rows(want)
         got_orders = current_order_table(store, source).select("order_id", "store_id", "fetched_at", "first_fetched_at", "versions")
         assert _rows(got_orders) == _rows(cur.select("order_id", "store_id", "fetched_at", "first_fetched_at", "versions"))
-        assert len(store.versions(f"{source}_daily_facts")) == 2
+        assert store.table_names(f"{source}_daily_facts__")
 
 
 def test_stream_job_equals_union_of_batch_jobs(spark):
