@@ -58,7 +58,7 @@ def attach_listing(df: DataFrame, key: Column, listing_map: DataFrame, channel:
             .drop("__listing")
         )
     seen: dict[str, tuple[str, int]] = {}
-    for r in rows:
+    for r in sorted(rows, key=lambda r: (r["listing"], r["product"] or "", r["pack_size"] or 0)):
         seen.setdefault(r["listing"], (r["product"], r["pack_size"]))
     if not seen:
         return df.withColumn("product", F.lit(None).cast("string")).withColumn(
