@@ -1,4 +1,7 @@
-"""Calendar, ROAS, merge, projection and lookup rules on hand-built rows."""
+"""Calendar, ROAS, merge, projection and lookup rules on hand-built rows.
+
+All rows below are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

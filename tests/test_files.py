@@ -1,4 +1,7 @@
-"""Raw export files: columns bound by name per file, line numbers kept."""
+"""Raw export files: columns bound by name per file, line numbers kept.
+
+The report files and pages written below are made up for the tests.
+"""
 
 import datetime as dt
 import json

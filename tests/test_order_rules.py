@@ -1,4 +1,7 @@
-"""Order-line rules on small hand-built rows."""
+"""Order-line rules on small hand-built rows.
+
+All order rows, titles, SKUs and report lines below are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""Bucket labels, look-back spans, cash-flow cleaning and order date ranges."""
+"""Bucket labels, look-back spans, cash-flow cleaning and order date ranges.
+
+All rows below are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

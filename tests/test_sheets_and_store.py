@@ -1,4 +1,7 @@
-"""Uploaded sheets and the versioned table store."""
+"""Uploaded sheets and the versioned table store.
+
+The sheet lines below, including the malformed ones, are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
