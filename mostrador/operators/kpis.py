@@ -46,7 +46,7 @@ def latest_complete_week(wide: DataFrame) -> DataFrame:
 
 def _current_week_cells(weekly: DataFrame, offset_weeks: int = 0) -> DataFrame:
     bounds = latest_complete_week_of(weekly).select(
-        "store_id", F.date_sub("week_end", 7 * offset_weeks).alias("week_end"), F.col("week_end").alias("bound_end")
+        "store_id", F.date_sub("week_end", 7 * offset_weeks).alias("week_end")
     )
     return weekly.join(bounds, ["store_id", "week_end"], "inner")
 

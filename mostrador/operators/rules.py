@@ -40,7 +40,8 @@ MATCH_TYPE = T.StructType(
 )
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list | None:
+def _bounded_rows(df: DataFrame) -> list | None:
+    """The rows of a rule table, or None when it has more than the bound."""
     rows = df.limit(MAX_RULE_ROWS + 1).collect()
     return rows if len(rows) <= MAX_RULE_ROWS else None
 
@@ -49,7 +50,7 @@ def attach_listing(df: DataFrame, key: Column, listing_map: DataFrame, channel:
     """Add ``product`` and ``pack_size`` for the listing ``key`` of ``channel``;
     both are NULL for an unknown listing."""
     entries = listing_map.filter(F.col("channel") == channel).select("listing", "product", "pack_size")
-    rows = _bounded_rows(entries, "listing map")
+    rows = _bounded_rows(entries)
     if rows is None:
         dedup = entries.dropDuplicates(["listing"]).withColumnRenamed("listing", "__listing")
         return (
@@ -84,9 +85,7 @@ def title_match(title: Column, title_rules: DataFrame, source: str) -> Column:
     in the title and none of its ``none_of`` terms do; the lowest priority
     wins.
     """
-    rules = _bounded_rows(
-        title_rules.filter(F.col("source") == source).orderBy("priority"), "title rules"
-    )
+    rules = _bounded_rows(title_rules.filter(F.col("source") == source).orderBy("priority"))
     if rules is None:
         raise ValueError(f"title rules for {source!r} exceed {MAX_RULE_ROWS} rows")
     lowered = F.lower(title)
