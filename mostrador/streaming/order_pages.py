@@ -6,13 +6,14 @@ page, and one *line* row per kept order line and product (classified and
 priced by the same expressions as the batch loaders), each tagged with the
 version's key ``(fetched_at, page_id, position)``.
 
-A stateful step (``applyInPandasWithState``, keyed by order id) keeps each
-order's current version and the daily contribution of its kept lines in the
-stream's state store.  When a newer version arrives it emits *deltas*: the
-old contribution with its sign flipped and the new one.  It also emits the
-order's current summary whenever the order is seen.  State changes only for
-the orders in a micro-batch, so a batch costs what its pages cost, however
-long the history.
+A stateful step (``transformWithStateInPandas`` over buckets of order ids,
+with a map state keyed by order id in the RocksDB state store) keeps each
+order's current version and the daily contribution of its kept lines.  When
+a newer version arrives it emits *deltas*: the old contribution with its
+sign flipped and the new one.  It also emits the order's current summary
+whenever the order is seen.  State is read and written only for the orders
+in a micro-batch, so a batch costs what its pages cost, however long the
+history; one Python call serves a whole bucket of orders.
 
 Each micro-batch (``foreachBatch``) sums the deltas per store, date and
 market and adds them to the daily-figures tables, one table per month, so a
@@ -33,7 +34,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from mostrador.operators import orders
 from mostrador.schemas import ML_ORDER_PAGE, MONEY, PRODUCTS, SHOPIFY_ORDER_PAGE
@@ -98,6 +99,8 @@ LINE_PAYLOAD = T.StructType(
     ]
 )
 
+ORDER_KEY = T.StructType([T.StructField("order_id", T.LongType())])
+
 STEP_STATE = T.StructType(
     [
         T.StructField("fetched_us", T.LongType()),
@@ -116,15 +119,12 @@ _OUT_NAMES = [f.name for f in STEP_OUTPUT.fields]
 _IN_NAMES = [f.name for f in STEP_INPUT.fields]
 
 
-def advance_order(key, batches, state):
-    """Stateful step for one order: keep the newest version and emit deltas
-    of its daily contribution (the old lines with sign -1, the new ones with
-    +1) and the order's current summary."""
-    frames = list(batches)
-    df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    rows = list(zip(*[df[c].tolist() for c in _IN_NAMES]))
-    if state.exists:
-        cur_f, cur_p, cur_pos, first, pages_json, summary, contrib_json = state.get
+def advance(order_id: int, rows: list, prior: tuple | None) -> tuple[tuple, list]:
+    """One order's step: from its rows in this batch and its prior state,
+    return the new state and the rows to emit (contribution deltas, the old
+    lines with sign -1 and the new ones with +1, and the order's summary)."""
+    if prior is not None:
+        cur_f, cur_p, cur_pos, first, pages_json, summary, contrib_json = prior
         current = (int(cur_f), int(cur_p), int(cur_pos))
         pages = set(json.loads(pages_json))
         contribution = json.loads(contrib_json)
@@ -142,11 +142,44 @@ def advance_order(key, batches, state):
         out += [("delta", None, -1, c, None, None, None) for c in contribution]
         out += [("delta", None, 1, c, None, None, None) for c in new_contribution]
         current, summary, contribution = key3, newest[3], new_contribution
-    out.append(("order", int(key[0]), None, summary, int(first), len(pages), current[0]))
-    state.update((current[0], current[1], current[2], int(first), json.dumps(sorted(pages)), summary, json.dumps(contribution)))
+    out.append(("order", order_id, None, summary, int(first), len(pages), current[0]))
+    state = (current[0], current[1], current[2], int(first), json.dumps(sorted(pages)), summary, json.dumps(contribution))
+    return state, out
+
+
+def _rows_of(batches) -> list:
+    frames = list(batches)
+    df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    return list(zip(*[df[c].tolist() for c in _IN_NAMES]))
+
+
+def _frame(out: list) -> pd.DataFrame:
     block = np.empty((len(out), len(_OUT_NAMES)), dtype=object)
     block[:] = out
-    yield pd.DataFrame(block, columns=_OUT_NAMES)
+    return pd.DataFrame(block, columns=_OUT_NAMES)
+
+
+class OrderVersions(StatefulProcessor):
+    """Per bucket of order ids: the current version of each order in a map
+    state keyed by order id.  One Python call handles every order of a bucket
+    in a micro-batch, while state is read and written per order."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.orders = handle.getMapState("orders", ORDER_KEY, STEP_STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        by_order: dict[int, list] = {}
+        for r in _rows_of(rows):
+            by_order.setdefault(int(r[1]), []).append(r)
+        out = []
+        for order_id, order_rows in by_order.items():
+            state, emitted = advance(order_id, order_rows, self.orders.getValue((order_id,)))
+            self.orders.updateValue((order_id,), state)
+            out.extend(emitted)
+        yield _frame(out)
+
+    def close(self) -> None:
+        pass
 
 
 def _step_input(source: str, pages: DataFrame, title_rules: DataFrame) -> DataFrame:
@@ -281,6 +314,18 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_rocksdb_state(spark: SparkSession) -> None:
+    """Per-order map state needs the RocksDB state store; choose it when the
+    session still uses the default provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def run_page_stream(
     spark: SparkSession,
     source: str,
@@ -288,6 +333,7 @@ def run_page_stream(
     title_rules: DataFrame,
     store: TableStore,
     max_files_per_trigger: int = 100,
+    buckets: int = 1024,
 ) -> None:
     """Process every landed page file available now, then stop.  Run it
     again (or with another trigger) to pick up new files; progress and order
@@ -298,8 +344,12 @@ def run_page_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(_stream_path(spark, pages_path))
     )
-    step = _step_input(source, pages, title_rules).groupBy("order_id").applyInPandasWithState(
-        advance_order, STEP_OUTPUT, STEP_STATE, "append", GroupStateTimeout.NoTimeout
+    _use_rocksdb_state(spark)
+    bucketed = _step_input(source, pages, title_rules).withColumn(
+        "bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets))
+    )
+    step = bucketed.groupBy("bucket").transformWithStateInPandas(
+        statefulProcessor=OrderVersions(), outputStructType=STEP_OUTPUT, outputMode="Append", timeMode="None"
     )
     query = (
         step.writeStream.foreachBatch(lambda df, bid: apply_output(store, source, df, bid))
