@@ -53,3 +53,25 @@ def test_json_pages(spark, scratch_dir):
     pages = read_ml_pages(spark, f"{scratch_dir}/p.json")
     cur = orders.current_ml_orders(pages).collect()[0]
     assert (cur.order_id, cur.store_id, cur.order.paid_amount) == (5, 3, Decimal("10.50"))
+
+
+def test_shopify_json_pages(spark, scratch_dir):
+    page = {
+        "page_id": 9, "store_id": 4, "fetched_at": "2024-05-02T10:00:00.000-06:00",
+        "orders": [{"id": 77, "created_at": "2024-05-01T23:30:00-06:00", "financial_status": "paid",
+                    "line_items": [{"name": "", "title": "Cartucho IPL", "quantity": 2, "price": 100.0,
+                                    "discount_allocations": [{"amount": 20.0}]}]}],
+    }
+    with open(f"{scratch_dir}/s.json", "w", encoding="utf-8") as fh:
+        fh.write(json.dumps(page) + "\n")
+    from mostrador.sources.files import read_shopify_pages
+
+    pages = read_shopify_pages(spark, f"{scratch_dir}/s.json")
+    rules = spark.createDataFrame(
+        [("shopify", 1, ["cartucho"], [], ["repuestos"], True, None)],
+        "source string, priority int, all_of array<string>, none_of array<string>, products array<string>, "
+        "fold_accents boolean, fixed_prices array<struct<product:string, unit_price:decimal(18,2)>>",
+    )
+    line = orders.shopify_order_lines(pages, rules).collect()[0]
+    assert (line.order_id, line.date, line.product, line.quantity, line.amount) == (77, dt.date(2024, 5, 1), "repuestos", 2, Decimal("180.00"))
+    assert pages.first().fetched_at == dt.datetime(2024, 5, 2, 16, 0)
