@@ -101,16 +101,20 @@ def merge_daily(
         wide = part if wide is None else wide.unionByName(part)
     store.commit(batch_name, wide)
     batch = store.read(batch_name)
-    summaries = []
-    for name in DAILY_TABLES:
-        target = current_table(store, spark, folder, name)
-        counts = merge.key_counts(batch, target, DAILY_KEY, ["source"]).select(
-            "source", F.lit(name).alias("table_name"), "rows", "inserted", "updated"
-        )
-        summaries.append(counts.collect())
+    targets = {name: current_table(store, spark, folder, name) for name in DAILY_TABLES}
+    present = None
+    for name, target in targets.items():
+        part = target.select(*DAILY_KEY).withColumn("table_name", F.lit(name))
+        present = part if present is None else present.unionByName(part)
+    # Both tables are counted in one job, before either is replaced.
+    keys = batch.select("source", *DAILY_KEY).withColumn(
+        "table_name", F.explode(F.array(*[F.lit(n) for n in DAILY_TABLES]))
+    )
+    counts = merge.key_counts(keys, present, [*DAILY_KEY, "table_name"], ["source", "table_name"])
+    rows = [tuple(r) for r in counts.select("source", "table_name", "rows", "inserted", "updated").collect()]
+    for name, target in targets.items():
         layout = merge.units_batch(batch) if name == "daily_units" else merge.revenue_batch(batch)
         store.commit(name, merge.upsert(target, layout, DAILY_KEY))
-    rows = [tuple(r) for part in summaries for r in part]
     return batch, spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
