@@ -12,6 +12,16 @@ EXACT_ORDERS = """
 SELECT store_id, mkp_name, date, COUNT(DISTINCT oid) AS n FROM (
   SELECT store_id, 'amzn' AS mkp_name, TRY_CAST(substr(purchase_date, 1, 10) AS DATE) AS date, amazon_order_id AS oid FROM amazon_report
   UNION ALL
+  SELECT store_id, 'lvp',
+    CASE WHEN regexp_full_match(trim(fecha), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN TRY_CAST(trim(fecha) AS DATE)
+         WHEN regexp_full_match(trim(fecha), '([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})([ T].*)?') THEN TRY_CAST(printf('%04d-%02d-%02d',
+           CAST(CASE WHEN length(regexp_extract(trim(fecha), '^[0-9]+/[0-9]+/([0-9]+)', 1)) = 2 THEN '20' ELSE '' END
+                || regexp_extract(trim(fecha), '^[0-9]+/[0-9]+/([0-9]+)', 1) AS INTEGER),
+           CAST(regexp_extract(trim(fecha), '^[0-9]+/([0-9]+)/', 1) AS INTEGER),
+           CAST(regexp_extract(trim(fecha), '^([0-9]+)/', 1) AS INTEGER)) AS DATE) END,
+    numero_de_pedido
+  FROM liverpool_report
+  UNION ALL
   SELECT store_id, 'ml', TRY_CAST(substr(o.date_created, 1, 10) AS DATE), CAST(o.id AS VARCHAR)
   FROM (SELECT store_id, unnest(results) AS o FROM ml_order_pages)
   UNION ALL
@@ -34,11 +44,10 @@ def test_approx_daily_orders_within_error(spark):
     folder = data_folder("sf0.01")
     exact = {(s, m, d): n for s, m, d, n in _con(folder).execute(EXACT_ORDERS).fetchall()}
     got = {(r.store_id, r.mkp_name, r.date): r.orders for r in jobs.approx_daily_orders(spark, folder).collect()}
-    non_lvp = {k: v for k, v in got.items() if k[1] != "lvp"}
-    assert set(non_lvp) == set(exact)
-    bad = [k for k, n in exact.items() if abs(non_lvp[k] - n) > 0.05 * n]
+    assert set(got) == set(exact)
+    bad = [k for k, n in exact.items() if abs(got[k] - n) > 0.05 * n]
     assert len(bad) <= 0.05 * len(exact)
-    assert any(k[1] == "lvp" for k in got)
+    assert {k[1] for k in got} == {"amzn", "lvp", "ml", "shopify"}
 
 
 def test_order_value_quantiles_ranks(spark):
