@@ -59,13 +59,29 @@ def test_order_value_quantiles_ranks(spark):
         QUALIFY row_number() OVER (PARTITION BY u.o.id ORDER BY fetched_at DESC, page_id DESC, u.i DESC) = 1 AND u.o.paid_amount > 0
         """
     ).fetchall()
-    per_store: dict[int, list[float]] = {}
+    shop = _con(folder).execute(
+        """
+        WITH u AS (SELECT page_id, store_id, fetched_at, unnest(list_transform(orders, lambda x, i: {'o': x, 'i': i})) AS u FROM shopify_order_pages),
+        c AS (
+          SELECT store_id, u.o AS o FROM u
+          QUALIFY row_number() OVER (PARTITION BY u.o.id ORDER BY fetched_at DESC, page_id DESC, u.i DESC) = 1
+        )
+        SELECT store_id, COALESCE(list_sum(list_transform(o.line_items, lambda li: greatest(
+                 COALESCE(li.price, 0) * COALESCE(li.quantity, 0)
+                 - COALESCE(list_sum(list_transform(li.discount_allocations, lambda d: COALESCE(d.amount, 0))), 0), 0))), 0)
+        FROM c
+        WHERE o.financial_status IN ('paid', 'partially_refunded') AND o.created_at IS NOT NULL AND o.created_at <> ''
+        """
+    ).fetchall()
+    per_group: dict[tuple, list[float]] = {}
     for s, v in values:
-        per_store.setdefault(s, []).append(float(v))
-    rows = [r for r in jobs.order_value_quantiles(spark, folder).collect() if r.mkp_name == "ml"]
-    assert {r.store_id for r in rows} == set(per_store)
+        per_group.setdefault((s, "ml"), []).append(float(v))
+    for s, v in shop:
+        per_group.setdefault((s, "shopify"), []).append(float(v))
+    rows = jobs.order_value_quantiles(spark, folder).collect()
+    assert {(r.store_id, r.mkp_name) for r in rows} == set(per_group)
     for r in rows:
-        vals = sorted(per_store[r.store_id])
+        vals = sorted(per_group[(r.store_id, r.mkp_name)])
         n = len(vals)
         assert r.n == n
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
