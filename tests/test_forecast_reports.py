@@ -96,3 +96,12 @@ def test_overview_kpis_compose_their_parts(spark):
     for r in jobs.balance_change(spark, FOLDER).collect():
         k = kpis[(r.store_id, "balance")]
         assert (k.current, k.previous, k.period_end) == (float(r.latest_balance), float(r.previous_balance), r.latest_ds)
+
+
+def test_backtest_laws(spark):
+    out = jobs.forecast_backtest(spark, FOLDER).collect()
+    weeks = {r.store_id: r.n for r in jobs.resample_series(spark, FOLDER, "weekly").groupBy("store_id").agg(F.count("*").alias("n")).collect()}
+    assert {r.store_id for r in out} == {s for s, n in weeks.items() if n >= 20}
+    for r in out:
+        assert 0 <= r.coverage <= 1 and r.forecast_total >= 0
+        assert r.wape is None or r.wape >= 0

@@ -63,3 +63,21 @@ def test_facts_reconciliation_reports_only_differences(spark):
     got = sorted((r.date, r.product, r.units_stored, r.units_recomputed) for r in facts_reconciliation(stored, recomputed).collect())
     assert got == [(D(2024, 1, 1), "ipl_pro", 1, 0), (D(2024, 1, 2), "ipl_cl", 0, 1)]
     assert facts_reconciliation(stored, stored).filter(F.lit(True)).count() == 0
+
+
+def test_rebucket_by_week_and_month(spark):
+    from decimal import Decimal
+
+    daily = spark.createDataFrame(
+        [(1, D(2024, 1, 1) + dt.timedelta(days=i), Decimal("1"), Decimal("0"), None) for i in range(40)],
+        "store_id bigint, date date, sales_total decimal(18,2), expenses_total decimal(18,2), banks_total decimal(18,2)",
+    )
+    weeks = cashflow.rebucket(daily, "week", D(2024, 3, 1), 0).orderBy("bucket_start").collect()
+    assert [(r.bucket_start, r.sales_total) for r in weeks][:2] == [(D(2024, 1, 1), Decimal("7.00")), (D(2024, 1, 8), Decimal("7.00"))]
+    assert sum(r.sales_total for r in weeks) == Decimal("40.00")
+    months = cashflow.rebucket(daily, "month", D(2024, 1, 20), 5).orderBy("is_future", "bucket_start").collect()
+    assert [(r.is_future, r.bucket_start, r.sales_total) for r in months] == [
+        (False, D(2024, 1, 1), Decimal("19.00")),
+        (True, D(2024, 1, 1), Decimal("12.00")),
+        (True, D(2024, 2, 1), Decimal("9.00")),
+    ]
