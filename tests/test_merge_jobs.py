@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from mostrador.operators import orders
@@ -18,8 +19,9 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_merge_daily_counts_result_and_rerun(spark, scratch_dir):
-    folder = data_folder("sf0.001")
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_merge_daily_counts_result_and_rerun(spark, scratch_dir, folder_name):
+    folder = data_folder(folder_name)
     store = TableStore(spark, scratch_dir)
     batch, summary = refresh.merge_daily(spark, folder, store)
     stored = Tables(spark, folder).daily_units
@@ -58,7 +60,5 @@ def test_trailing_refresh_window_and_isolated_failure(spark, scratch_dir):
 
 
 def test_refresh_rejects_short_window():
-    import pytest
-
     with pytest.raises(ValueError):
         refresh.refresh_window(0, dt.date(2026, 7, 1))
