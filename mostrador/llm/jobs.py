@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.llm import host_rules, mixing, packing, secret_ledger, shingle_join, slot_sharding, token_files
+from mostrador.llm import embedding_codes, host_rules, language_model, mixing, packing, quality_model, secret_ledger, shingle_join, slot_sharding, token_files
 from mostrador.plans.refresh import run_store
 
 
@@ -68,3 +68,25 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     plain = F.filter("spans", lambda s: s["rank"] < 3)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(secret_ledger.describe(plain), 256).alias("base_sha256"), secret_ledger.describe(F.col("spans")).alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every text under a language model; a tenth of the
+    documents, chosen by the checksum of their id, is held out of training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    return language_model.score(read_documents(spark, folder), ~held_out)
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of 0.98 or more."""
+    return embedding_codes.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_quality_of(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Which of the given documents are like the good ones in ``labels``."""
+    return quality_model.classify(documents, spark.read.parquet(f"{folder}/labels.parquet"), F.expr("quality = 1 and toxic = 0"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are like those labelled good and not toxic."""
+    return document_quality_of(spark, read_documents(spark, folder), folder)
