@@ -15,6 +15,7 @@ _SHEET_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Wide intermediate decimal used while parsing, before sums are narrowed.
 PARSE_DECIMAL = T.DecimalType(30, 6)
+SHEET_DECIMAL = T.DecimalType(38, 19)
 
 
 def _c(c: Column | str) -> Column:
@@ -34,6 +35,21 @@ def _blank(t: Column) -> Column:
     return t.isNull() | (t == "") | (F.lower(t) == "nan")
 
 
+def sheet_number(c: Column | str) -> Column:
+    """Sheet cell as a number cut after 19 decimal places; empty cells and
+    'NaN' are 0, text that is not a number is NULL."""
+    t = trim_ws(_c(c))
+    cut = F.when(t.rlike("[eE]"), t).otherwise(F.regexp_extract(t, r"^[+-]?[0-9]*(\.[0-9]{0,19})?", 0))
+    parsed = F.when(t.rlike(_SHEET_NUMBER), cut.try_cast(SHEET_DECIMAL))
+    return F.when(_blank(t), F.lit(0).cast(SHEET_DECIMAL)).otherwise(parsed)
+
+
+def sheet_double(c: Column | str) -> Column:
+    """Sheet cell as a floating-point number; NULL unless it is a number."""
+    t = trim_ws(_c(c))
+    return F.when(t.rlike(_SHEET_NUMBER), t.try_cast("double"))
+
+
 def sheet_decimal(c: Column | str, scale: int = 2, precision: int = 18) -> Column:
     """Sheet cell as a decimal rounded half to even to ``scale`` places.
 
@@ -42,8 +58,11 @@ def sheet_decimal(c: Column | str, scale: int = 2, precision: int = 18) -> Colum
     NULL.
     """
     t = trim_ws(_c(c))
-    parsed = F.when(t.rlike(_SHEET_NUMBER), t.try_cast(T.DecimalType(38, 10)))
-    value = F.when(_blank(t), F.lit(0).cast(T.DecimalType(38, 10))).otherwise(parsed)
+    value = sheet_number(c)
+    # Digits after the cut decide a tie away from zero.
+    last = F.lit("0.0000000000000000001").cast(SHEET_DECIMAL)
+    beyond = t.rlike(r"^[^eE]*\.[0-9]{19}0*[1-9][0-9]*$")
+    value = F.when(beyond, (value + F.when(t.startswith("-"), -last).otherwise(last)).cast(SHEET_DECIMAL)).otherwise(value)
     return F.bround(value, scale).try_cast(T.DecimalType(precision, scale))
 
 

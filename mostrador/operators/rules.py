@@ -1,14 +1,13 @@
-"""Rule tables as column expressions.
+"""Rule tables applied to order lines.
 
-Listing maps and title rules are configuration: a handful of rows that do
-not grow with the orders.  They are read once on the driver (with a proven
-row bound) and compiled into JVM-side expressions, so classifying billions
-of order lines needs no join and no Python on the executors.  A listing map
-above the bound falls back to an ordinary join.
+Listings are joined, so their map may have any size.  Title rules are ordered
+configuration: they are read once and tried in turn on every title, inside the
+JVM.
 """
 
 from __future__ import annotations
 
+import json
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +16,6 @@ from pyspark.sql import types as T
 
 from mostrador.functions.text import fold_accents
 
-# Most rule rows compiled into one expression; larger tables are rejected
-# (title rules) or joined (listing maps).
-MAX_RULE_ROWS = 5_000
-
 MATCH_TYPE = T.StructType(
     [
         T.StructField("priority", T.IntegerType()),
@@ -40,36 +35,13 @@ MATCH_TYPE = T.StructType(
 )
 
 
-def _bounded_rows(df: DataFrame) -> list | None:
-    """The rows of a rule table, or None when it has more than the bound."""
-    rows = df.limit(MAX_RULE_ROWS + 1).collect()
-    return rows if len(rows) <= MAX_RULE_ROWS else None
-
-
 def attach_listing(df: DataFrame, key: Column, listing_map: DataFrame, channel: str) -> DataFrame:
     """Add ``product`` and ``pack_size`` for the listing ``key`` of ``channel``;
     both are NULL for an unknown listing."""
-    entries = listing_map.filter(F.col("channel") == channel).select("listing", "product", "pack_size")
-    rows = _bounded_rows(entries)
-    if rows is None:
-        dedup = entries.dropDuplicates(["listing"]).withColumnRenamed("listing", "__listing")
-        return (
-            df.withColumn("__listing", key)
-            .join(dedup, "__listing", "left")
-            .drop("__listing")
-        )
-    seen: dict[str, tuple[str, int]] = {}
-    for r in sorted(rows, key=lambda r: (r["listing"], r["product"] or "", r["pack_size"] or 0)):
-        seen.setdefault(r["listing"], (r["product"], r["pack_size"]))
-    if not seen:
-        return df.withColumn("product", F.lit(None).cast("string")).withColumn(
-            "pack_size", F.lit(None).cast("int")
-        )
-    args = []
-    for listing, (product, pack) in seen.items():
-        args += [F.lit(listing), F.struct(F.lit(product).alias("product"), F.lit(pack).cast("int").alias("pack_size"))]
-    hit = F.try_element_at(F.create_map(*args), key)
-    return df.withColumn("product", hit["product"]).withColumn("pack_size", hit["pack_size"])
+    entries = listing_map.filter(F.col("channel") == channel).groupBy(F.col("listing").alias("__listing"))
+    entries = entries.agg(F.min(F.struct("product", "pack_size")).alias("__entry"))
+    hit = df.withColumn("__listing", key).join(entries, "__listing", "left")
+    return hit.withColumns({"product": F.col("__entry.product"), "pack_size": F.col("__entry.pack_size")}).drop("__listing", "__entry")
 
 
 def _fold_text(s: str) -> str:
@@ -85,41 +57,23 @@ def title_match(title: Column, title_rules: DataFrame, source: str) -> Column:
     in the title and none of its ``none_of`` terms do; the lowest priority
     wins.
     """
-    rules = _bounded_rows(title_rules.filter(F.col("source") == source).orderBy("priority"))
-    if rules is None:
-        raise ValueError(f"title rules for {source!r} exceed {MAX_RULE_ROWS} rows")
-    lowered = F.lower(title)
-    folded = fold_accents(lowered)
-    expr = None
-    for r in sorted(rules, key=lambda r: r["priority"]):
+    listed = []
+    for r in title_rules.filter(F.col("source") == source).orderBy("priority").collect():
         fold = bool(r["fold_accents"])
-        text = folded if fold else lowered
-        cond = F.lit(True)
-        for term in r["all_of"] or []:
-            cond = cond & text.contains(_fold_text(term) if fold else term)
-        for term in r["none_of"] or []:
-            cond = cond & ~text.contains(_fold_text(term) if fold else term)
+        terms = {name: [_fold_text(t) if fold else t for t in r[name] or []] for name in ("all_of", "none_of")}
         fixed = r["fixed_prices"]
-        fixed_col = (
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(fp["product"]).alias("product"),
-                        F.lit(fp["unit_price"]).cast("decimal(18,2)").alias("unit_price"),
-                    )
-                    for fp in fixed
-                ]
-            )
-            if fixed is not None
-            else F.lit(None)
-        )
-        value = F.struct(
-            F.lit(r["priority"]).cast("int").alias("priority"),
-            F.array(*[F.lit(p) for p in r["products"]]).cast("array<string>").alias("products"),
-            fixed_col.cast(MATCH_TYPE["fixed_prices"].dataType).alias("fixed_prices"),
-        )
-        cond = F.coalesce(cond & title.isNotNull(), F.lit(False))
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    if expr is None:
-        return F.lit(None).cast(MATCH_TYPE)
-    return expr.otherwise(F.lit(None).cast(MATCH_TYPE))
+        prices = None if fixed is None else [{"product": p["product"], "unit_price": p["unit_price"]} for p in fixed]
+        listed.append({"fold": fold, **terms, "match": {"priority": r["priority"], "products": r["products"], "fixed_prices": prices}})
+    kind = f"array<struct<fold:boolean,all_of:array<string>,none_of:array<string>,match:{MATCH_TYPE.simpleString()}>>"
+    rules = F.from_json(F.lit(json.dumps(listed, default=str)), kind)
+
+    def first_match(texts: Column) -> Column:
+        def holds(rule: Column) -> Column:
+            text = F.when(rule["fold"], texts["folded"]).otherwise(texts["lowered"])
+            return F.forall(rule["all_of"], text.contains) & ~F.exists(rule["none_of"], text.contains)
+
+        return F.get(F.filter(rules, holds), F.lit(0))["match"]
+
+    lowered = F.lower(title)
+    texts = F.struct(lowered.alias("lowered"), fold_accents(lowered).alias("folded"))
+    return F.when(title.isNotNull(), F.transform(F.array(texts), first_match)[0])

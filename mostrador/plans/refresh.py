@@ -48,32 +48,23 @@ def current_table(store: TableStore, spark: SparkSession, folder: str, name: str
     return read_stored(spark, folder, name)
 
 
-def source_lines(tables: Tables, source: str, fetched_since: dt.datetime | None = None) -> DataFrame:
-    """Annotated order lines of one marketplace.  ``fetched_since`` prunes
-    landed pages fetched earlier (pushed down to the Parquet scan)."""
-
-    def pages(df: DataFrame) -> DataFrame:
-        return df if fetched_since is None else df.filter(F.col("fetched_at") >= F.lit(fetched_since))
-
+def source_lines(tables: Tables, source: str) -> DataFrame:
+    """Annotated order lines of one marketplace."""
     if source == "amzn":
         return orders.amazon_lines(tables.amazon_report, tables.listing_map)
     if source == "lvp":
         return orders.liverpool_lines(tables.liverpool_report, tables.listing_map)
     if source == "ml":
-        return orders.ml_lines(pages(tables.ml_order_pages), tables.title_rules)
+        return orders.ml_lines(tables.ml_order_pages, tables.title_rules)
     if source == "shopify":
-        return orders.shopify_lines(pages(tables.shopify_order_pages), tables.title_rules)
+        return orders.shopify_lines(tables.shopify_order_pages, tables.title_rules)
     raise ValueError(f"unknown source {source!r}")
 
 
 def _wide_for(tables: Tables, source: str, window: tuple[dt.date, dt.date] | None) -> DataFrame:
     """Daily figures of one source in wide form, optionally for a window of
-    business dates.  Every version of an order created in the window was
-    fetched after it was created, so pages fetched two days or more before
-    the window cannot hold a current version of such an order and are
-    skipped."""
-    since = None if window is None else dt.datetime.combine(window[0] - dt.timedelta(days=2), dt.time())
-    wide = orders.daily_wide(source_lines(tables, source, since))
+    business dates."""
+    wide = orders.daily_wide(source_lines(tables, source))
     if window is not None:
         wide = wide.filter(F.col("date").between(F.lit(window[0]), F.lit(window[1])))
     return wide.withColumn("source", F.lit(source))
@@ -180,7 +171,7 @@ def refresh_report(
                 rows.append((s, name, "ok", start, end, r["rows"] if r else 0, r["inserted"] if r else 0, r["updated"] if r else 0, None))
         except Exception as err:  # a source's failure is reported, not raised
             for name in DAILY_TABLES:
-                rows.append((s, name, "error", start, end, None, None, None, str(err)[:2000]))
+                rows.append((s, name, "error", start, end, None, None, None, str(err)))
     return spark.createDataFrame(
         rows,
         "source string, table_name string, status string, start_date date, end_date date, "

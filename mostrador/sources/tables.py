@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mostrador.schemas import MONEY, STORED_TABLES
+from mostrador.schemas import ML_ORDER_PAGE, MONEY, SHOPIFY_ORDER_PAGE, STORED_TABLES
+
+PAGE_SCHEMAS = {"ml_order_pages": ML_ORDER_PAGE, "shopify_order_pages": SHOPIFY_ORDER_PAGE}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,8 +43,9 @@ def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw or rule table as landed."""
-    return spark.read.parquet(table_path(folder, name))
+    """A raw or rule table as landed; order pages with their declared schema."""
+    reader = spark.read.schema(PAGE_SCHEMAS[name]) if name in PAGE_SCHEMAS else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def table_scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
