@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from mostrador.llm.token_ids import encoder, read_tokenizer
 from mostrador.llm.words import slices
 
-SENTENCE_PENALTY = 8
-INNER_PENALTY = 64
-INNER_STEP = 128  # tokens between possible cuts inside a long sentence
+#: In windows: what a cut costs after a sentence and inside one, and how far
+#: apart the possible cuts inside a long sentence are.
+SENTENCE_PENALTY, INNER_PENALTY, INNER_STEP = 1 / 256, 1 / 32, 1 / 16
 _PIECES = "id bigint, start bigint, length bigint, ids binary, document_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -49,15 +49,16 @@ def best_cuts(places: list[int], penalties: list[int], window: int) -> list[int]
     return cuts[::-1]
 
 
-def _possible_cuts(total: int, documents: np.ndarray, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    penalty = np.full(total + 1, -1, np.int16)
-    penalty[sentences] = SENTENCE_PENALTY
+def _possible_cuts(total: int, documents: np.ndarray, sentences: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    step = max(1, int(window * INNER_STEP))
+    penalty = np.full(total + 1, -1, np.int32)
+    penalty[sentences] = int(window * SENTENCE_PENALTY)
     penalty[documents] = 0
     penalty[[0, total]] = 0
     places = np.flatnonzero(penalty >= 0)
-    inner = (np.diff(places) - 1) // INNER_STEP
+    inner = (np.diff(places) - 1) // step
     steps = np.arange(inner.sum()) - np.repeat(np.cumsum(inner) - inner, inner) + 1
-    penalty[np.repeat(places[:-1], inner) + steps * INNER_STEP] = INNER_PENALTY
+    penalty[np.repeat(places[:-1], inner) + steps * step] = int(window * INNER_PENALTY)
     places = np.flatnonzero(penalty >= 0)
     return places, penalty[places]
 
@@ -86,7 +87,7 @@ def pack(documents: DataFrame, tokenizer: str, window: int = 2048, end_id: int =
         ids, names, done, sizes, ends = np.zeros(0, np.uint32), [], np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
         def solve(last: bool) -> tuple[pa.RecordBatch, int]:
-            places, penalties = _possible_cuts(len(ids), ends, np.flatnonzero(stop[ids]) + 1)
+            places, penalties = _possible_cuts(len(ids), ends, np.flatnonzero(stop[ids]) + 1, window)
             cuts = places[best_cuts(places.tolist(), penalties.tolist(), window)]
             if not last:
                 cuts = cuts[:-1]

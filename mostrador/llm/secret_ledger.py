@@ -37,7 +37,7 @@ RULES = (
 )
 RULE_VERSION = 1
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
-_LEDGER = T.StructType.fromDDL(f"blob string, rule_version int, spans {_SPANS}")
+_LEDGER = f"blob string, rule_version int, spans {_SPANS}"
 
 
 def find_spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -71,7 +71,7 @@ def scan(documents: DataFrame, ledger: str, id_col: str = "doc_id", text_col: st
     texts = documents.select(F.col(id_col).alias("path"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("blob", F.sha2("text", 256))
     paths = stage(texts.select("path", "blob"))
-    known = read_parquet_or_empty(spark, ledger, _LEDGER).filter(F.col("rule_version") == rule_version)
+    known = read_parquet_or_empty(spark, ledger, T.StructType.fromDDL(_LEDGER)).filter(F.col("rule_version") == rule_version)
     unseen = stage(paths.join(known.select("blob"), "blob", "left_anti").groupBy("blob").agg(F.min("path").alias("path")))
     once = texts.alias("t").join(unseen.alias("u"), F.expr("t.blob = u.blob and t.path <=> u.path")).select("t.blob", "t.text")
     spans = F.array_sort(F.concat(*[find_spans(F.col("text"), rule, rank) for rank, rule in enumerate(rules)]))

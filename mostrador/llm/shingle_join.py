@@ -31,13 +31,13 @@ from mostrador.llm.staging import discard, stage
 from mostrador.llm.words import distinct, find_words, mix, shingle_hashes, slices
 
 FREQUENT_SHINGLES = 1 << 18  # only the order within a set depends on it, never the result
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000
 BITMAP_LONGS = 16
 CHAIN_REACH = (1, 8)  # how far apart in a chain two classes are tried, by round
 
-_PROFILE = "id bigint, n_shingles bigint, print bigint, bitmap array<bigint>, shingle bigint, documents bigint"
+_PROFILE = "id bigint, n_shingles bigint, print bigint, shingle bigint, documents bigint"
 _PREFIX = "shingle bigint, n int, print bigint, position int"
-_SETS = "id bigint, shingles binary"
+_SETS = "id bigint, n int, bitmap array<bigint>, shingles binary"
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -65,17 +65,16 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def profile(documents: DataFrame, size: int) -> DataFrame:
-    """Per document its set's size, fingerprint and bitmap; besides, rows
+    """Per document its set's size and fingerprint; besides, rows
     with ``shingle`` and ``documents``: shingles that recur within a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch, size))
-            bitmaps = [_parity_bitmap(s) for s in sets]
             rows = len(sets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_print(s) for s in sets], pa.int64()), pa.array(bitmaps, pa.list_(pa.int64())), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64())],
-                names=["id", "n_shingles", "print", "bitmap", "shingle", "documents"],
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_print(s) for s in sets], pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64())],
+                names=["id", "n_shingles", "print", "shingle", "documents"],
             )
             every = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
             at = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if len(every) else np.zeros(0, np.int64)
@@ -83,8 +82,8 @@ def profile(documents: DataFrame, size: int) -> DataFrame:
             often = counts >= 4
             rows = int(often.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.list_(pa.int64())), _signed(every[at[often]]), pa.array(counts[often].astype(np.int64))],
-                names=["id", "n_shingles", "print", "bitmap", "shingle", "documents"],
+                [pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), _signed(every[at[often]]), pa.array(counts[often].astype(np.int64))],
+                names=["id", "n_shingles", "print", "shingle", "documents"],
             )
 
     return documents.mapInArrow(run, _PROFILE)
@@ -130,29 +129,43 @@ def _may_link(percent: int, a: str, b: str) -> Column:
     return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & ((100 + percent) * most >= percent * (n_a + n_b))
 
 
-def _may_overlap(percent: int, a: str, b: str) -> Column:
+def _may_overlap(percent: int, a: str, b: str, longs: int = BITMAP_LONGS) -> Column:
     """Suffix filter: two sets differ in at least one shingle for every bit in
     which their parity bitmaps differ.  ``a`` and ``b`` are (n, bitmap)."""
-    apart = sum((F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(BITMAP_LONGS)), F.lit(0))
+    apart = sum((F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(longs)), F.lit(0))
     return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
+def _folded() -> Column:
+    """A bitmap of a quarter of the length, for rows that carry one along."""
+    bits = lambda i: F.col("bitmap")[i]
+    quarter = BITMAP_LONGS // 4
+    return F.array(*[bits(i).bitwiseXOR(bits(i + quarter)).bitwiseXOR(bits(i + 2 * quarter)).bitwiseXOR(bits(i + 3 * quarter)) for i in range(quarter)])
+
+
 def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """The table, to be sent to all executors if its size allows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def member_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """Whole shingle sets of the documents with the given distinct ids."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch, size)], pa.binary())], names=["id", "shingles"])
+            found = list(shingle_sets(batch, size))
+            bitmaps = pa.array([_parity_bitmap(s) for s in found], pa.list_(pa.int64()))
+            columns = [batch.column(0), pa.array([len(s) for s in found], pa.int32()), bitmaps, pa.array([s.tobytes() for s in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "bitmap", "shingles"])
 
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-    return documents.join(wanted, "id", "left_semi").mapInArrow(sets, _SETS)
+    return documents.join(_small(ids), "id", "left_semi").mapInArrow(sets, _SETS)
 
 
-def verify(pairs: DataFrame, bitmaps: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct pairs (a, b) whose whole sets are similar."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,10 +177,14 @@ def verify(pairs: DataFrame, bitmaps: DataFrame, sets: DataFrame, percent: int)
                 keep.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep, pa.bool_())) for k in (0, 1)], names=["a", "b"])
 
-    x, y = (bitmaps.select(F.col("id").alias(k), F.struct("n", "bitmap").alias(f"set_{k}")) for k in "ab")
-    possible = pairs.join(x, "a").join(y, "b").filter(_may_overlap(percent, "set_a", "set_b")).select("a", "b")
+    x, y = (sets.select(F.col("id").alias(k), F.struct("n", "bitmap").alias(f"set_{k}")) for k in "ab")
+    possible = stage(pairs.join(x, "a").join(y, "b").filter(_may_overlap(percent, "set_a", "set_b")).select("a", "b"))
+    needed = _small(possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct())
+    sets = sets.select("id", "shingles").join(needed, "id", "left_semi")
     x, y = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
-    return possible.join(x, "a").join(y, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a bigint, b bigint")
+    links = stage(possible.join(x, "a").join(y, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a bigint, b bigint"))
+    discard(possible)
+    return links
 
 
 def _merged(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,13 +194,14 @@ def _merged(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     owner = rows.select("id", "component_id").distinct()
     ends = [owner.select(F.col("id").alias(x), F.col("component_id").alias(f"component_{x}")) for x in "ab"]
     joined = components(links.join(ends[0], "a").join(ends[1], "b"), "component_a", "component_b")
-    renamed = rows.join(joined.select(F.col("id").alias("component_id"), F.col("component_id").alias("merged")), "component_id", "left")
+    renamed = rows.join(_small(joined.select(F.col("id").alias("component_id"), F.col("component_id").alias("merged"))), "component_id", "left")
     renamed = renamed.select("shingle", "id", "n", "position", F.coalesce("merged", "component_id").alias("component_id"))
-    open_ = renamed.groupBy("shingle").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).filter("low <> high")
-    return joined, stage(renamed.join(open_.select("shingle"), "shingle", "left_semi"))
+    together = Window.partitionBy("shingle")
+    open_ = F.min("component_id").over(together) < F.max("component_id").over(together)
+    return joined, stage(renamed.withColumn("open", open_).filter("open").drop("open"))
 
 
-def link_classes(rows: DataFrame, bitmaps: DataFrame, sets: DataFrame, percent: int) -> list[DataFrame]:
+def link_classes(rows: DataFrame, sets: DataFrame, percent: int) -> list[DataFrame]:
     """Renamings of components, to be applied in turn, that join all classes
     connected by similar pairs.  ``rows`` holds the shared prefix shingles."""
     rows = stage(rows.withColumn("component_id", F.col("id")))
@@ -197,14 +215,14 @@ def link_classes(rows: DataFrame, bitmaps: DataFrame, sets: DataFrame, percent:
         else:
             held = rows.groupBy("shingle", "component_id").agg(F.count("*").alias("held"))
             largest = held.groupBy("shingle").agg(F.max_by("component_id", F.struct("held", "component_id")).alias("largest"))
-            rest = rows.join(largest, "shingle").join(bitmaps.select("id", "bitmap"), "id")
+            rest = rows.join(largest, "shingle").join(_small(sets.select("id", _folded().alias("bitmap"))), "id")
             apart = F.expr("x.shingle = y.shingle and x.component_id <> y.component_id and (y.component_id = y.largest or x.id < y.id)")
-            pairs = rest.filter("component_id <> largest").alias("x").join(rest.alias("y"), apart & _may_link(percent, "x", "y") & _may_overlap(percent, "x", "y"))
+            pairs = rest.filter("component_id <> largest").alias("x").join(rest.alias("y"), apart & _may_link(percent, "x", "y") & _may_overlap(percent, "x", "y", BITMAP_LONGS // 4))
         pairs = pairs.select(*_pair("x.id", "y.id"))
         pairs = pairs.distinct()
         pairs = stage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)
-        links = stage(verify(pairs, bitmaps, sets, percent))
+        links = verify(pairs, sets, percent)
         renaming, following = _merged(rows, links)
         renamings.append(renaming)
         discard(rows, links)
@@ -231,17 +249,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     order = np.argsort(shingles)
     sized = profiles.filter("shingle is null")
     known = sized.filter("id is not null and n_shingles > 0")
-    classes = stage(known.groupBy(F.col("n_shingles").cast("int").alias("n"), "print").agg(F.min("id").alias("id"), F.min("bitmap").alias("bitmap")))
+    classes = stage(known.groupBy(F.col("n_shingles").cast("int").alias("n"), "print").agg(F.min("id").alias("id")))
 
     prefix = prefixes(texts.filter("id is not null"), size, percent, shingles[order], frequent["documents"].to_numpy()[order])
     neighbours = Window.partitionBy("shingle").orderBy("n", "print")
     shared = prefix.select("*", F.lag("print").over(neighbours).alias("before"), F.lead("print").over(neighbours).alias("after"))
-    shared = shared.filter("before <> print or after <> print").join(classes.select("n", "print", "id"), ["n", "print"])
+    shared = shared.filter("before <> print or after <> print").join(_small(classes.select("n", "print", "id")), ["n", "print"])
     shared = stage(shared.select("shingle", "id", "n", "position").distinct())
     sets = stage(member_sets(texts, shared.select("id").distinct(), size))
 
     owner = classes.select("n", "print", F.col("id").alias("component_id"))
-    for renaming in link_classes(shared, classes.select("id", "n", "bitmap"), sets, percent):
+    for renaming in link_classes(shared, sets, percent):
         owner = owner.join(renaming.select(F.col("id").alias("component_id"), F.col("component_id").alias("merged")), "component_id", "left")
         owner = owner.select("n", "print", F.coalesce("merged", "component_id").alias("component_id"))
     discard(shared, sets)
