@@ -26,7 +26,8 @@ _RUN = 1 << 16  # slots or documents ranked together
 @dataclass
 class Mix:
     """``documents``: row, id, source, size, source_size, target.  ``pieces``:
-    row, id, slot, place (order in the slot), pass_, start and length in words."""
+    row, id, crc (of the text), slot, place (order in the slot), pass_, start and
+    length in words."""
 
     documents: DataFrame
     pieces: DataFrame
@@ -101,7 +102,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     shuffled = F.xxhash64("id", "crc", F.lit(seed))
     placed = _numbered(rows.filter("size > 0").withColumn("order", shuffled), F.shiftrightunsigned(F.col("order"), 52), ["order", "id", "crc", "row"], "size", "first")
     block = F.explode(F.sequence(F.floor(F.col("first") / BLOCK_WORDS), F.floor((F.col("first") + F.col("size") - 1) / BLOCK_WORDS)))
-    parts = placed.select("row", "id", "source_no", "source_size", "target", "first", "size", block.alias("block"))
+    parts = placed.select("row", "id", "crc", "source_no", "source_size", "target", "first", "size", block.alias("block"))
 
     quotas = []
     for g in goals.filter("target > 0").orderBy("source_no").collect():
@@ -116,18 +117,20 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     low = F.greatest("first", F.col("block") * BLOCK_WORDS)
     until = F.round("target").cast("bigint") - F.col("pass_") * F.col("source_size")
     high = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS, until)
-    pieces = parts.join(slots, ["source_no", "block"]).select("row", "id", "slot", low.alias("place"), "pass_", (low - F.col("first")).alias("start"), (high - low).alias("length"))
+    pieces = parts.join(slots, ["source_no", "block"]).select("row", "id", "crc", "slot", low.alias("place"), "pass_", (low - F.col("first")).alias("start"), (high - low).alias("length"))
     return Mix(rows.select("row", "id", "source", "size", "source_size", "target"), pieces.filter("length > 0"))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix as documents again: all columns, in mixed order, a document once
     for each time it is taken.  The last document of a source's share may be
-    cut; it then keeps its first words, one space apart.  Ids must be unique."""
+    cut; it then keeps its first words, one space apart.  Rows with the same id
+    and text are taken together; a missing id counts as an id."""
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
-    taken = mix(documents, **options).pieces.groupBy("id", "pass_").agg(F.min(F.struct("slot", "place")).alias("at"), F.sum("length").alias("words"))
-    words = split_words(F.col(text_col))
-    text = F.when(F.size(words) > F.col("words"), F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")).otherwise(F.col(text_col))
-    rows = documents.join(taken, documents[id_col] == taken["id"])
-    rows = rows.select("at", *[text.alias(c) if c == text_col else F.col(c) for c in documents.columns])
-    return rows.repartitionByRange("at").sortWithinPartitions("at").drop("at")
+    taken = mix(documents, **options).pieces.groupBy("id", "crc", "pass_").agg(F.min(F.struct("slot", "place")).alias("at"), F.sum("length").alias("words"))
+    held = F.col(f"d.{text_col}")
+    words = split_words(held)
+    text = F.when(F.size(words) > F.col("t.words"), F.array_join(F.slice(words, 1, F.col("t.words").cast("int")), " ")).otherwise(held)
+    same = F.col(f"d.{id_col}").eqNullSafe(F.col("t.id")) & (F.crc32(F.coalesce(held, F.lit(""))) == F.col("t.crc"))
+    rows = documents.alias("d").join(taken.alias("t"), same).repartitionByRange("t.at").sortWithinPartitions("t.at")
+    return rows.select(*[text.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in documents.columns])

@@ -86,8 +86,8 @@ def weigh(documents: DataFrame, ratios: dict[int, float], id_col: str, text_col:
                 text, buckets = ngram_buckets(part.column(1))
                 clear = table[buckets] < 0
                 once = distinct(((text[clear] << BUCKET_BITS) | buckets[clear]).astype(np.uint64)).astype(np.int64)
-                weights = np.bincount(once >> BUCKET_BITS, table[once & ((1 << BUCKET_BITS) - 1)], part.num_rows)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(weights)], names=["id", "weight"])
+                weights = np.bincount(once >> BUCKET_BITS, table[once & ((1 << BUCKET_BITS) - 1)], part.num_rows)  # whole numbers if no word is marked
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(weights, pa.float64())], names=["id", "weight"])
 
     kind = documents.schema[id_col].dataType.simpleString()
     return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, weight double")
@@ -106,7 +106,8 @@ def classify(documents: DataFrame, labels: DataFrame, target: Column, least_weig
     share = most_labelled / max(labels.count(), 1)
     if share < 1:
         labels = labels.filter(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(1_000_000 * share))
-    labelled = documents.join(F.broadcast(labels), F.col(id_col) == F.col("labelled")).select(F.col(text_col).alias("text"), "target")
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    labelled = texts.join(F.broadcast(labels), F.col("id") == F.col("labelled")).select("text", "target")
     weights = stage(weigh(documents, fit(labelled), id_col, text_col))
     uniform = (F.pmod(F.xxhash64("id", F.lit(7)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     drawn = weights.withColumn("key", F.col("weight") / temperature - F.log(-F.log(uniform)))

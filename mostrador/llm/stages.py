@@ -32,9 +32,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Replace secrets in the texts by a mark."""
     found = secret_ledger.scan(docs, f"{run_store(spark).root}/secret_ledger").filter(F.size("spans") > 0)
     found = found.select("blob", "spans").dropDuplicates(["blob"])
-    rows = docs.withColumn("blob", F.sha2("text", 256)).join(found, "blob", "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_ledger.redact(F.col("text"), F.col("spans")))
-    return _recounted(rows.withColumn("text", text).select(docs.columns))
+    rows = docs.alias("d").join(found.alias("f"), F.sha2("d.text", 256) == F.col("f.blob"), "left")
+    text = F.when(F.col("f.spans").isNull(), F.col("d.text")).otherwise(secret_ledger.redact(F.col("d.text"), F.col("f.spans")))
+    return _recounted(rows.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
