@@ -27,11 +27,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.llm.graph import components
-from mostrador.llm.staging import discard, stage
+from mostrador.llm.staging import discard, small, stage
 from mostrador.llm.words import distinct, find_words, mix, shingle_hashes, slices
 
 FREQUENT_SHINGLES = 1 << 18  # only the order within a set depends on it, never the result
-BROADCAST_ROWS = 500_000
 BITMAP_LONGS = 16
 CHAIN_REACH = (1, 8)  # how far apart in a chain two classes are tried, by round
 
@@ -76,13 +75,15 @@ def profile(documents: DataFrame, size: int) -> DataFrame:
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_print(s) for s in sets], pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64())],
                 names=["id", "n_shingles", "print", "shingle", "documents"],
             )
-            every = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
-            at = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if len(every) else np.zeros(0, np.int64)
-            counts = np.diff(np.append(at, len(every)))
-            often = counts >= 4
-            rows = int(often.sum())
+            every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+            del sets
+            every.sort()
+            often = every[3:][every[3:] == every[:-3]]  # those in four texts or more, three times less
+            at = np.flatnonzero(np.concatenate(([True], often[1:] != often[:-1]))) if len(often) else np.zeros(0, np.int64)
+            counts = np.diff(np.append(at, len(often))) + 3
+            rows = len(at)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), _signed(every[at[often]]), pa.array(counts[often].astype(np.int64))],
+                [pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), _signed(often[at]), pa.array(counts.astype(np.int64))],
                 names=["id", "n_shingles", "print", "shingle", "documents"],
             )
 
@@ -95,9 +96,9 @@ def prefixes(documents: DataFrame, size: int, percent: int, frequent: np.ndarray
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for part in (part for batch in batches for part in slices(batch, 1)):
             heads, sizes, prints = [], [], []
-            for shingles in shingle_sets(batch, size):
+            for shingles in shingle_sets(part, size):
                 n = len(shingles)
                 key = (n, set_print(shingles))
                 if not n or key in seen:
@@ -147,22 +148,17 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """The table, to be sent to all executors if its size allows."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def member_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """Whole shingle sets of the documents with the given distinct ids."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(batch, size))
+        for part in (part for batch in batches for part in slices(batch, 1)):
+            found = list(shingle_sets(part, size))
             bitmaps = pa.array([_parity_bitmap(s) for s in found], pa.list_(pa.int64()))
-            columns = [batch.column(0), pa.array([len(s) for s in found], pa.int32()), bitmaps, pa.array([s.tobytes() for s in found], pa.binary())]
+            columns = [part.column(0), pa.array([len(s) for s in found], pa.int32()), bitmaps, pa.array([s.tobytes() for s in found], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "bitmap", "shingles"])
 
-    return documents.join(_small(ids), "id", "left_semi").mapInArrow(sets, _SETS)
+    return documents.join(small(ids), "id", "left_semi").mapInArrow(sets, _SETS)
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -179,7 +175,7 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     x, y = (sets.select(F.col("id").alias(k), F.struct("n", "bitmap").alias(f"set_{k}")) for k in "ab")
     possible = stage(pairs.join(x, "a").join(y, "b").filter(_may_overlap(percent, "set_a", "set_b")).select("a", "b"))
-    needed = _small(possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct())
+    needed = small(possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct())
     sets = sets.select("id", "shingles").join(needed, "id", "left_semi")
     x, y = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
     links = stage(possible.join(x, "a").join(y, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a bigint, b bigint"))
@@ -194,7 +190,7 @@ def _merged(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     owner = rows.select("id", "component_id").distinct()
     ends = [owner.select(F.col("id").alias(x), F.col("component_id").alias(f"component_{x}")) for x in "ab"]
     joined = components(links.join(ends[0], "a").join(ends[1], "b"), "component_a", "component_b")
-    renamed = rows.join(_small(joined.select(F.col("id").alias("component_id"), F.col("component_id").alias("merged"))), "component_id", "left")
+    renamed = rows.join(small(joined.select(F.col("id").alias("component_id"), F.col("component_id").alias("merged"))), "component_id", "left")
     renamed = renamed.select("shingle", "id", "n", "position", F.coalesce("merged", "component_id").alias("component_id"))
     together = Window.partitionBy("shingle")
     open_ = F.min("component_id").over(together) < F.max("component_id").over(together)
@@ -215,7 +211,7 @@ def link_classes(rows: DataFrame, sets: DataFrame, percent: int) -> list[DataFra
         else:
             held = rows.groupBy("shingle", "component_id").agg(F.count("*").alias("held"))
             largest = held.groupBy("shingle").agg(F.max_by("component_id", F.struct("held", "component_id")).alias("largest"))
-            rest = rows.join(largest, "shingle").join(_small(sets.select("id", _folded().alias("bitmap"))), "id")
+            rest = rows.join(largest, "shingle").join(small(sets.select("id", _folded().alias("bitmap"))), "id")
             apart = F.expr("x.shingle = y.shingle and x.component_id <> y.component_id and (y.component_id = y.largest or x.id < y.id)")
             pairs = rest.filter("component_id <> largest").alias("x").join(rest.alias("y"), apart & _may_link(percent, "x", "y") & _may_overlap(percent, "x", "y", BITMAP_LONGS // 4))
         pairs = pairs.select(*_pair("x.id", "y.id"))
@@ -254,7 +250,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     prefix = prefixes(texts.filter("id is not null"), size, percent, shingles[order], frequent["documents"].to_numpy()[order])
     neighbours = Window.partitionBy("shingle").orderBy("n", "print")
     shared = prefix.select("*", F.lag("print").over(neighbours).alias("before"), F.lead("print").over(neighbours).alias("after"))
-    shared = shared.filter("before <> print or after <> print").join(_small(classes.select("n", "print", "id")), ["n", "print"])
+    shared = shared.filter("before <> print or after <> print").join(small(classes.select("n", "print", "id")), ["n", "print"])
     shared = stage(shared.select("shingle", "id", "n", "position").distinct())
     sets = stage(member_sets(texts, shared.select("id").distinct(), size))
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from mostrador.llm import mixing, packing, secret_ledger, shingle_join
 from mostrador.llm.jobs import document_quality_of, tokenizer_file
+from mostrador.llm.staging import small, stage
 from mostrador.plans.refresh import run_store
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(stage(ids.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,9 +10,11 @@ import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mostrador.plans.refresh import shared_root
 
+BROADCAST_ROWS = 500_000
 _made: dict[str, SparkSession] = {}
 
 
@@ -29,6 +31,12 @@ def stage(df: DataFrame) -> DataFrame:
     return table
 
 
+def small(table: DataFrame) -> DataFrame:
+    """The table, to be sent to all executors if its size allows; for tables
+    with a few numbers per row."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables written by :func:`stage` that nothing reads any more."""
     for table in tables:
