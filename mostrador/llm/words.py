@@ -8,6 +8,7 @@ so a running sum gives the hash of any byte range.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Iterator
@@ -84,8 +85,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.  Workers outlive their tasks, and
+    the C library would hold on to what large arrays took."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: int, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about ``most`` bytes of text at most."""
+    """The batch in runs of rows with about ``most`` bytes of text at most;
+    frees unused memory at its end."""
     ends = text_bytes(batch.column(column))[1][1:]
     at = 0
     while at < batch.num_rows:
@@ -93,6 +103,7 @@ def slices(batch: pa.RecordBatch, column: int, most: int = 1 << 22) -> Iterator[
         stop = max(at + 1, int(np.searchsorted(ends, low + most, "right")))
         yield batch.slice(at, stop - at)
         at = stop
+    release_memory()
 
 
 def find_words(column: pa.Array, fold_case: bool = True, kinds: np.ndarray | None = None) -> Words:
