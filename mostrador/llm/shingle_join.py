@@ -32,6 +32,8 @@ from mostrador.llm.words import distinct, find_words, mix, shingle_hashes, slice
 
 FREQUENT_SHINGLES = 1 << 18  # only the order within a set depends on it, never the result
 BITMAP_LONGS = 16
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+PAIRS_PER_BATCH = 256  # pairs sent to a worker at once, each with two whole sets
 CHAIN_REACH = (1, 8)  # how far apart in a chain two classes are tried, by round
 
 _PROFILE = "id bigint, n_shingles bigint, print bigint, shingle bigint, documents bigint"
@@ -178,7 +180,13 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     needed = small(possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct())
     sets = sets.select("id", "shingles").join(needed, "id", "left_semi")
     x, y = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
-    links = stage(possible.join(x, "a").join(y, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a bigint, b bigint"))
+    conf = sets.sparkSession.conf
+    usual = conf.get(BATCH_ROWS)
+    conf.set(BATCH_ROWS, min(int(usual), PAIRS_PER_BATCH) if int(usual) > 0 else PAIRS_PER_BATCH)
+    try:
+        links = stage(possible.join(x, "a").join(y, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a bigint, b bigint"))
+    finally:
+        conf.set(BATCH_ROWS, usual)
     discard(possible)
     return links
 
