@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.dates import week_end
-from mostrador.operators.totals import bank_totals, period_calendar, row_total
+from mostrador.functions.dates import period_end, week_end
+from mostrador.operators.totals import bank_totals, fill_periods, row_total
 from mostrador.schemas import BANK_ACCOUNTS, MONEY, PRODUCTS
 
 
@@ -48,33 +48,43 @@ def cashflow_base(daily_revenue: DataFrame, expense_entries: DataFrame, bank_sna
     return d.withColumn("banks_total", F.coalesce(F.col("banks_total"), F.lit(0)).cast(MONEY))
 
 
-def cashflow_history(daily_revenue: DataFrame, expense_entries: DataFrame, bank_snapshots: DataFrame) -> DataFrame:
-    """Weekly cash-flow history per store (weeks labelled by the Sunday,
-    gap-free from the first to the last week of any table): summed revenue
-    and expenses, the balance of the week's latest snapshot carried forward
-    over weeks without one (NULL before the first), and net income."""
+def cashflow_periods(daily_revenue: DataFrame, expense_entries: DataFrame, bank_snapshots: DataFrame, freq: str) -> DataFrame:
+    """Cash-flow history per store and day, week or month (``ds``: the period's
+    end), gap-free from the first to the last date of any table.
+
+    Revenue and expenses are summed, 0 without rows.  ``banks_total`` is the
+    balance of the period's latest snapshot, carried forward over periods
+    without one (NULL before the first).  ``real_balance`` is that of the
+    period's latest snapshot above 0 and is never carried forward.
+    """
     d = daily_flows(daily_revenue, expense_entries, bank_snapshots)
-    weekly = d.groupBy("store_id", week_end("date").alias("ds")).agg(
-        F.sum("sales_total").alias("sales_total"),
-        F.sum("expenses_total").alias("expenses_total"),
-        F.max_by("banks_total", F.when(F.col("banks_total").isNotNull(), F.col("date"))).alias("banks_total"),
+    bank = F.col("banks_total")
+    per = d.groupBy("store_id", period_end("date", freq).alias("ds")).agg(
+        F.sum("sales_total").alias("s"),
+        F.sum("expenses_total").alias("e"),
+        F.max_by("banks_total", F.when(bank.isNotNull(), F.col("date"))).alias("b"),
+        F.max_by("banks_total", F.when(bank > 0, F.col("date"))).alias("r"),
     )
-    bounds = weekly.groupBy("store_id").agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"))
-    cal = period_calendar(bounds, "lo", "hi", "weekly")
-    full = cal.join(weekly, ["store_id", "ds"], "left")
-    w = Window.partitionBy("store_id").orderBy("ds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sales = F.coalesce(F.col("sales_total"), F.lit(0)).cast(MONEY)
-    exp = F.coalesce(F.col("expenses_total"), F.lit(0)).cast(MONEY)
-    return full.select(
+    so_far = Window.partitionBy("store_id").orderBy("ds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per = per.withColumn("b", F.last("b", ignorenulls=True).over(so_far))
+    sales, expenses = (F.when(F.col("filled"), F.lit(0)).otherwise(F.col(c)).cast(MONEY) for c in "se")
+    return fill_periods(per, ["store_id"], freq).select(
         "store_id",
         "ds",
         sales.alias("sales_total"),
-        exp.alias("expenses_total"),
-        F.last("banks_total", ignorenulls=True).over(w).cast(MONEY).alias("banks_total"),
-        (sales - exp).cast(MONEY).alias("net_income"),
+        expenses.alias("expenses_total"),
+        (sales - expenses).cast(MONEY).alias("net_income"),
+        F.col("b").cast(MONEY).alias("banks_total"),
+        F.when(~F.col("filled"), F.col("r")).cast(MONEY).alias("real_balance"),
     )
 
 
+def cashflow_history(daily_revenue: DataFrame, expense_entries: DataFrame, bank_snapshots: DataFrame) -> DataFrame:
+    """Weekly cash-flow history per store, weeks labelled by the Sunday."""
+    weekly = cashflow_periods(daily_revenue, expense_entries, bank_snapshots, "weekly")
+    return weekly.select("store_id", "ds", "sales_total", "expenses_total", "banks_total", "net_income")
+
+
 def real_balances(bank_snapshots: DataFrame) -> DataFrame:
     """Per store and week (ds = Sunday): the balance of the week's latest
     snapshot whose balance is above 0; weeks without one are absent."""
@@ -245,6 +255,7 @@ __all__ = [
     "balance_change",
     "cashflow_base",
     "cashflow_history",
+    "cashflow_periods",
     "cashflow_projection",
     "daily_flows",
     "latest_dates",
@@ -292,13 +303,13 @@ def rebucket(daily: DataFrame, grain: str, as_of: dt.date, future_buckets: int,
     return b.withColumn("__rn", F.row_number().over(w)).filter(~F.col("is_future") | (F.col("__rn") <= future_buckets)).drop("__rn")
 
 
-def scenario_view(rows: DataFrame, detail: bool = False) -> DataFrame:
+def scenario_view(rows: DataFrame, detail: bool = False, keys: tuple[str, ...] = ("store_id",)) -> DataFrame:
     """Present a forecast as ``date, forecast, min, max, real``, or a
     projection as its cash-flow detail (sales, expenses, net income and bank
     balance per scenario, and the real balance)."""
     if not detail:
         return rows.select(
-            "store_id",
+            *keys,
             F.col("ds").alias("date"),
             F.col("yhat").alias("forecast"),
             F.col("yhat_lower").alias("min"),
@@ -306,13 +317,15 @@ def scenario_view(rows: DataFrame, detail: bool = False) -> DataFrame:
             "real",
         )
     return rows.select(
-        "store_id",
+        *keys,
         F.col("ds").alias("date"),
-        "projected_sales", "projected_sales_min", "projected_sales_max",
-        "projected_expenses",
-        "projected_net_income", "projected_net_income_min", "projected_net_income_max",
-        "projected_bank_balance", "projected_bank_balance_min", "projected_bank_balance_max",
-        "real_balance",
+        F.col("projected_sales").alias("sales_forecast"),
+        F.col("projected_sales_min").alias("sales_min"),
+        F.col("projected_sales_max").alias("sales_max"),
+        F.col("projected_expenses").alias("expenses"),
+        *[F.col(f"projected_net_income{s}").alias(f"net_income{s}") for s in ("", "_min", "_max")],
+        *[F.col(f"projected_bank_balance{s}").alias(f"balance{s}") for s in ("", "_min", "_max")],
+        F.col("real_balance").alias("real"),
     )
 
 

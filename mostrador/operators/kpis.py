@@ -1,11 +1,9 @@
 """Weekly KPIs of the overview: latest complete week, week over week,
 leaders, breakdowns and the revenue hierarchy.
 
-Everything starts from *weekly cells*: the stored daily table summed per
-store, Monday-to-Sunday week, market and product.  That one aggregation
-(with map-side partial sums) shrinks even a store holding a third of all
-rows to one row per week, market and product, so the joins and rankings
-that follow work on small, evenly spread data instead of raw rows.
+Each report first finds every store's latest complete week from the dates
+alone, keeps the stored rows of the one or two weeks it reports, and only then
+turns those into *weekly cells*: sums per store, week, market and product.
 """
 
 from __future__ import annotations
@@ -18,37 +16,37 @@ from pyspark.sql import functions as F
 from mostrador.functions.dates import sunday_on_or_before, week_end
 from mostrador.functions.numbers import period_delta
 from mostrador.operators.reshape import filter_sales, product_cells, product_label
-from mostrador.schemas import MONEY
+from mostrador.operators.totals import row_total
+from mostrador.schemas import MONEY, PRODUCTS
 
 
 def weekly_cells(wide: DataFrame) -> DataFrame:
-    """``(store_id, week_end, mkp_name, product)`` with ``net`` (all cells),
-    ``pos`` (cells above 0; NULL when there is none) and ``last_date``."""
+    """``(store_id, week_end, mkp_name, product)`` with ``net`` (all cells) and
+    ``pos`` (cells above 0; NULL when there is none)."""
     cells = product_cells(wide)
     return cells.groupBy("store_id", week_end("date").alias("week_end"), "mkp_name", "product").agg(
         F.sum("value").alias("net"),
         F.sum(F.when(F.col("value") > 0, F.col("value"))).alias("pos"),
-        F.max("date").alias("last_date"),
     )
 
 
-def latest_complete_week_of(weekly: DataFrame) -> DataFrame:
+def latest_complete_week(wide: DataFrame) -> DataFrame:
     """Per store: the Monday-to-Sunday week ending on the latest Sunday on or
     before the store's newest date."""
-    newest = weekly.groupBy("store_id").agg(F.max("last_date").alias("__newest"))
     end = sunday_on_or_before("__newest")
+    newest = wide.groupBy("store_id").agg(F.max("date").alias("__newest"))
     return newest.select("store_id", F.date_sub(end, 6).alias("week_start"), end.alias("week_end"))
 
 
-def latest_complete_week(wide: DataFrame) -> DataFrame:
-    return latest_complete_week_of(weekly_cells(wide))
+def _latest_weeks(wide: DataFrame, weeks: int) -> DataFrame:
+    """Stored rows of each store's last ``weeks`` complete weeks."""
+    bounds = latest_complete_week(wide).select("store_id", F.col("week_end").alias("__end"))
+    inside = F.col("date").between(F.date_sub("__end", 7 * weeks - 1), F.col("__end"))
+    return wide.join(bounds, "store_id").filter(inside).drop("__end")
 
 
-def _current_week_cells(weekly: DataFrame, offset_weeks: int = 0) -> DataFrame:
-    bounds = latest_complete_week_of(weekly).select(
-        "store_id", F.date_sub("week_end", 7 * offset_weeks).alias("week_end")
-    )
-    return weekly.join(bounds, ["store_id", "week_end"], "inner")
+def _latest_week_cells(wide: DataFrame) -> DataFrame:
+    return weekly_cells(_latest_weeks(wide, 1))
 
 
 def week_over_week(daily_revenue: DataFrame, daily_units: DataFrame) -> DataFrame:
@@ -56,28 +54,20 @@ def week_over_week(daily_revenue: DataFrame, daily_units: DataFrame) -> DataFram
     before (each table finds its own week); negatives count, no rows give 0."""
     out = None
     for measure, wide in (("sales", daily_revenue), ("units", daily_units)):
-        weekly = weekly_cells(wide)
-        bounds = latest_complete_week_of(weekly)
-        per_week = weekly.groupBy("store_id", "week_end").agg(F.sum("net").alias("net"))
-        joined = bounds.join(per_week.withColumnRenamed("week_end", "wk"), "store_id", "left")
-        agg = joined.groupBy("store_id", "week_end").agg(
-            F.coalesce(F.sum(F.when(F.col("wk") == F.col("week_end"), F.col("net"))), F.lit(0)).alias("cur"),
-            F.coalesce(F.sum(F.when(F.col("wk") == F.date_sub("week_end", 7), F.col("net"))), F.lit(0)).alias("prev"),
-        )
-        part = agg.select(
-            "store_id",
-            F.lit(measure).alias("measure"),
-            "week_end",
-            F.col("cur").cast(MONEY).alias("current_total"),
-            F.col("prev").cast(MONEY).alias("previous_total"),
+        weekly = _latest_weeks(wide, 2).groupBy("store_id", week_end("date").alias("week")).agg(F.sum(row_total(PRODUCTS)).alias("total"))
+        week_of = F.col("week_end")
+        total = lambda week: F.coalesce(F.sum(F.when(F.col("week") == week, F.col("total"))), F.lit(0)).cast(MONEY)
+        part = latest_complete_week(wide).join(weekly, "store_id", "left").groupBy("store_id", "week_end").agg(
+            total(week_of).alias("current_total"), total(F.date_sub(week_of, 7)).alias("previous_total")
         )
+        part = part.select("store_id", F.lit(measure).alias("measure"), "week_end", "current_total", "previous_total")
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def units_by_product(daily_units: DataFrame) -> DataFrame:
     """Units per product in each store's latest complete week; positive totals."""
-    cur = _current_week_cells(weekly_cells(daily_units))
+    cur = _latest_week_cells(daily_units)
     return (
         cur.groupBy("store_id", "product")
         .agg(F.sum("net").cast("long").alias("units"))
@@ -88,7 +78,7 @@ def units_by_product(daily_units: DataFrame) -> DataFrame:
 def income_by_market(daily_revenue: DataFrame) -> DataFrame:
     """Revenue per market (as stored) in each store's latest complete week;
     positive totals."""
-    cur = _current_week_cells(weekly_cells(daily_revenue))
+    cur = _latest_week_cells(daily_revenue)
     return (
         cur.groupBy("store_id", "mkp_name")
         .agg(F.sum("net").cast(MONEY).alias("sales_total"))
@@ -99,7 +89,7 @@ def income_by_market(daily_revenue: DataFrame) -> DataFrame:
 def market_product_sales(daily_revenue: DataFrame) -> DataFrame:
     """Revenue per market and product in the latest complete week, from
     positive cells only."""
-    cur = _current_week_cells(weekly_cells(daily_revenue))
+    cur = _latest_week_cells(daily_revenue)
     return cur.filter(F.col("pos").isNotNull()).select(
         "store_id", "mkp_name", "product", F.col("pos").cast(MONEY).alias("sales_total")
     )
@@ -109,7 +99,7 @@ def sales_hierarchy(daily_revenue: DataFrame) -> DataFrame:
     """Three-level revenue tree per store for the latest complete week:
     total, market (upper-cased) and market-and-product, with parent links.
     Only positive cells count."""
-    cur = _current_week_cells(weekly_cells(daily_revenue)).filter(F.col("pos").isNotNull())
+    cur = _latest_week_cells(daily_revenue).filter(F.col("pos").isNotNull())
     tree = cur.select("store_id", F.upper("mkp_name").alias("market"), "product", "pos").rollup(
         "store_id", "market", "product"
     ).agg(F.sum("pos").alias("value"), F.grouping_id().alias("level"))
@@ -142,14 +132,12 @@ def top_market_product(daily_revenue: DataFrame) -> DataFrame:
     """Best market and best product of each store's latest complete week,
     with share of the week's revenue and change on the same item's previous
     week."""
-    weekly = weekly_cells(daily_revenue)
-    bounds = latest_complete_week_of(weekly).select("store_id", F.col("week_end").alias("cur_end"))
+    weekly = weekly_cells(_latest_weeks(daily_revenue, 2))
+    bounds = latest_complete_week(daily_revenue).select("store_id", F.col("week_end").alias("cur_end"))
     items = weekly.select("store_id", "week_end", F.lit("market").alias("kind"), F.col("mkp_name").alias("name"), "pos", "net").unionByName(
         weekly.select("store_id", "week_end", F.lit("product").alias("kind"), F.col("product").alias("name"), "pos", "net")
     )
-    items = items.join(bounds, "store_id").filter(
-        (F.col("week_end") == F.col("cur_end")) | (F.col("week_end") == F.date_sub("cur_end", 7))
-    )
+    items = items.join(bounds, "store_id")
     totals = items.groupBy("store_id", "kind", "name", "week_end", "cur_end").agg(
         F.sum("pos").alias("pos"), F.sum("net").alias("net")
     )
@@ -183,6 +171,22 @@ def top_market_product(daily_revenue: DataFrame) -> DataFrame:
     )
 
 
+def detailed_sales(daily_revenue: DataFrame, start: dt.date | None = None, end: dt.date | None = None, markets: list[str] | None = None, days: int = 30) -> DataFrame:
+    """Revenue per store, market and product in an inclusive date range, from
+    cells above 0.  Without ``end`` the range ends on each store's newest date,
+    without ``start`` it covers ``days`` days; no markets means all."""
+    if start is not None and end is not None and start > end:
+        raise ValueError("start must not be after end")
+    newest = daily_revenue.groupBy("store_id").agg(F.max("date").alias("__newest"))
+    last = F.lit(end) if end is not None else F.col("__newest")
+    first = F.lit(start) if start is not None else F.date_sub(last, days - 1)
+    rows = daily_revenue.join(newest, "store_id").filter(F.col("date").between(first, last)).drop("__newest")
+    if markets:
+        rows = rows.filter(F.col("mkp_name").isin(*markets))
+    cells = product_cells(rows).filter(F.col("value") > 0)
+    return cells.groupBy("store_id", "mkp_name", "product").agg(F.sum("value").cast(MONEY).alias("sales_total"))
+
+
 def range_leaders(daily_revenue: DataFrame, start: dt.date, end: dt.date, markets: list[str] | None) -> DataFrame:
     """For a date range and market list: product ranking, total revenue and
     top market per store, counting only cells above 0."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import day_first_date, first_ten_chars_date, local_date_at_offset
@@ -155,3 +155,35 @@ def unmatched_titles(ml_pages: DataFrame, shopify_pages: DataFrame, title_rules:
     return both.groupBy(F.col("mkp_name").alias("source"), "title").agg(
         F.count("*").alias("lines"), F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("long").alias("quantity")
     )
+
+
+def late_restatements(ml_pages: DataFrame, shopify_pages: DataFrame, title_rules: DataFrame) -> DataFrame:
+    """How late new versions of an order still change revenue, per source and
+    full weeks between the order's business date and the fetch (UTC).
+
+    Every version is valued by the rules of the daily figures, as if it were
+    the current one, and compared with the version before it.
+    """
+    out = None
+    for source, pages, field, lines_of in (
+        ("ml", ml_pages, "results", orders.ml_lines_from_orders),
+        ("shopify", shopify_pages, "orders", orders.shopify_lines_from_orders),
+    ):
+        place = ("fetched_at", "page_id", "pos")
+        versions = pages.select("store_id", "fetched_at", "page_id", F.posexplode(field).alias("pos", "order")).withColumn("order_id", F.col("order.id"))
+        dated = versions.select(F.col("order_id").cast("string").alias("order_id"), *place, orders.order_date(F.col("order"), source).alias("date"), F.lit(0).cast(MONEY).alias("amount"))
+        lines = lines_of(versions, title_rules, place).filter("reason = 'kept'").select("order_id", *place, F.lit(None).cast("date").alias("date"), "amount")
+        valued = dated.unionByName(lines).groupBy("order_id", *place).agg(F.max("date").alias("date"), F.sum("amount").alias("value"))
+        history = Window.partitionBy("order_id").orderBy(*place)
+        moved = valued.select(
+            "fetched_at",
+            F.coalesce("date", F.lag("date").over(history)).alias("date"),
+            F.abs(F.col("value") - F.lag("value").over(history)).alias("moved"),
+        )
+        fetched = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+        weeks = F.floor(F.datediff(fetched, F.col("date")) / 7).cast("int")
+        part = moved.filter("moved > 0 and date is not null").groupBy(F.lit(source).alias("source"), weeks.alias("lag_weeks")).agg(
+            F.count("*").alias("changes"), F.sum("moved").cast(MONEY).alias("revenue_moved")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import period_end, week_end
@@ -57,29 +57,33 @@ def sales_weekly_totals(daily_revenue: DataFrame) -> DataFrame:
     )
 
 
-def period_calendar(bounds: DataFrame, first: str, last: str, freq: str, out: str = "ds") -> DataFrame:
-    """Every period end from ``first`` to ``last`` (both already period ends)
-    per row of ``bounds``; the other columns of ``bounds`` are kept.
+def period_ends(first: Column, last: Column, freq: str) -> Column:
+    """Array of every period end from ``first`` to ``last`` (both period ends).
 
     Monthly ends are generated from month starts and then moved to the
     month's last day, so a series starting on the 29th of February still
     yields every month end.
     """
-    lo, hi = F.col(first), F.col(last)
     if freq == "daily":
-        seq = F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))
-    elif freq == "weekly":
-        seq = F.sequence(lo, hi, F.expr("INTERVAL 7 DAY"))
-    elif freq == "monthly":
-        seq = F.transform(
-            F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("INTERVAL 1 MONTH")),
-            lambda d: F.last_day(d),
-        )
-    else:
-        raise ValueError(f"unknown frequency {freq!r}; use daily, weekly or monthly")
-    guarded = F.when(lo <= hi, seq).otherwise(F.array().cast("array<date>"))
-    keep = [c for c in bounds.columns if c not in (first, last)]
-    return bounds.select(*keep, F.explode(guarded).alias(out))
+        return F.sequence(first, last, F.expr("INTERVAL 1 DAY"))
+    if freq == "weekly":
+        return F.sequence(first, last, F.expr("INTERVAL 7 DAY"))
+    if freq == "monthly":
+        starts = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+        return F.transform(starts, lambda d: F.last_day(d))
+    raise ValueError(f"unknown frequency {freq!r}; use daily, weekly or monthly")
+
+
+def fill_periods(periods: DataFrame, keys: list[str], freq: str) -> DataFrame:
+    """``periods`` (one row per key and period end ``ds``) with each row
+    repeated for the missing periods up to the next row.  ``filled`` marks the
+    repeats, whose flows count as 0 and whose balances carry forward."""
+    following = F.lead("ds").over(Window.partitionBy(*keys).orderBy("ds"))
+    rows = periods.withColumn("__until", F.coalesce(following, F.col("ds")))
+    ends = F.filter(period_ends(F.col("ds"), F.col("__until"), freq), lambda d: (d == F.col("ds")) | (d < F.col("__until")))
+    rows = rows.withColumn("__end", F.explode(ends))
+    others = [c for c in periods.columns if c != "ds"]
+    return rows.select(*others, F.col("__end").alias("ds"), (F.col("__end") != F.col("ds")).alias("filled"))
 
 
 def resample_series(
@@ -93,9 +97,6 @@ def resample_series(
     """
     keys = keys or ["store_id"]
     per = daily.groupBy(*keys, period_end("date", freq).alias("ds")).agg(F.sum(value_col).alias("__v"))
-    bounds = per.groupBy(*keys).agg(F.min("ds").alias("__lo"), F.max("ds").alias("__hi"))
-    cal = period_calendar(bounds, "__lo", "__hi", freq)
     dtype = daily.schema[value_col].dataType
-    return cal.join(per, [*keys, "ds"], "left").select(
-        *keys, "ds", F.coalesce(F.col("__v"), F.lit(0)).cast(dtype).alias(out_col)
-    )
+    value = F.when(~F.col("filled"), F.col("__v"))
+    return fill_periods(per, keys, freq).select(*keys, "ds", F.coalesce(value, F.lit(0)).cast(dtype).alias(out_col))

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.operators import cashflow, forecast, kpis, orders, reshape, roas, totals
+from mostrador.schemas import MONEY, PRODUCTS
 from mostrador.sources.tables import Tables, table_scan as _table_scan
 
 # Defaults of the standard reports.
 REPORT_AS_OF = dt.date(2026, 7, 1)
 RANGE_START = dt.date(2026, 1, 1)
 RANGE_END = dt.date(2026, 3, 31)
+REFRESH_START = dt.date(2025, 11, 1)
+REFRESH_END = dt.date(2025, 11, 30)
 RANGE_MARKETS = ["amzn", "ml"]
 BALANCE_TARGETS = [dt.date(2025, 1, 1), dt.date(2025, 6, 15), dt.date(2026, 12, 31)]
 
@@ -114,6 +117,10 @@ def week_over_week(spark, folder):
     return kpis.week_over_week(t.daily_revenue, t.daily_units)
 
 
+def detailed_sales(spark, folder, start=None, end=None, markets=()):
+    return kpis.detailed_sales(_t(spark, folder).daily_revenue, start, end, list(markets))
+
+
 def units_by_product(spark, folder):
     return kpis.units_by_product(_t(spark, folder).daily_units)
 
@@ -248,6 +255,47 @@ def cashflow_projection(spark, folder, periods: int = 15, past: int = 4):
     return cashflow.cashflow_projection(fc, hist, cashflow.real_balances(banks))
 
 
+def forecast_detail(spark, folder, periods: int = 15, past: int = 4):
+    """Weekly and monthly revenue and units of every store, forecast beside the actuals."""
+    t = _t(spark, folder)
+    daily = None
+    for measure, wide in (("sales", t.daily_revenue), ("units", t.daily_units)):
+        part = wide.groupBy("store_id", F.lit(measure).alias("measure"), "date").agg(F.sum(totals.row_total(PRODUCTS)).cast(MONEY).alias("total"))
+        daily = part if daily is None else daily.unionByName(part)
+    series = None
+    for freq in ("weekly", "monthly"):
+        part = totals.resample_series(daily, "total", freq, keys=["store_id", "measure"])
+        part = forecast.forecast_series(part, ["store_id", "measure"], periods=periods, freq=freq, past_periods_to_show=past)
+        part = cashflow.scenario_view(part, keys=("store_id", "measure")).withColumn("freq", F.lit(freq))
+        series = part if series is None else series.unionByName(part)
+    return series.select("store_id", "measure", "freq", "date", "forecast", "min", "max", "real")
+
+
+def cashflow_detail(spark, folder, periods: int = 15, past: int = 4):
+    """Bank balance projected by day, week and month in three scenarios."""
+    rev, exp, banks = _cash_inputs(spark, folder)
+    out = None
+    for freq in ("daily", "weekly", "monthly"):
+        series = totals.resample_series(totals.sales_daily_totals(rev), "sales_total", freq)
+        ahead = forecast.forecast_series(series, ["store_id"], periods=periods, freq=freq, past_periods_to_show=past)
+        history = cashflow.cashflow_periods(rev, exp, banks, freq)
+        balances = history.filter("real_balance is not null").select("store_id", "ds", "real_balance")
+        rows = cashflow.cashflow_projection(ahead, history, balances)
+        part = cashflow.scenario_view(rows, detail=True).withColumn("freq", F.lit(freq))
+        out = part if out is None else out.unionByName(part)
+    return out.select("store_id", "freq", *[c for c in out.columns if c not in ("store_id", "freq")])
+
+
+def cashflow_by_period(spark, folder):
+    """Cash-flow history by day and by month."""
+    out = None
+    for freq in ("daily", "monthly"):
+        part = cashflow.cashflow_periods(*_cash_inputs(spark, folder), freq)
+        part = part.select("store_id", F.lit(freq).alias("freq"), *part.columns[1:])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ---- marketplace orders ----------------------------------------------------------
 
 
@@ -325,58 +373,94 @@ def lenient_sheet_scan(spark, folder):
 
 
 # ---- merges into stored tables ----------------------------------------------
+#
+# Each job takes a ``store``: tables merged there are what the next job with the
+# same store starts from.  Without one, a run merges into a new store.
 
 
-def upsert_daily_facts(spark, folder):
+def upsert_daily_facts(spark, folder, store=None):
     from mostrador.plans.refresh import upsert_daily_facts as run
 
-    return run(spark, folder)
+    return run(spark, folder, store)
 
 
-def load_summary(spark, folder):
+def load_summary(spark, folder, store=None):
     from mostrador.plans.refresh import load_summary as run
 
-    return run(spark, folder)
+    return run(spark, folder, store)
 
 
-def trailing_refresh(spark, folder, weeks: int = 4, as_of=REPORT_AS_OF):
+def trailing_refresh(spark, folder, weeks: int = 4, as_of=REPORT_AS_OF, store=None):
     from mostrador.plans.refresh import trailing_refresh as run
 
-    return run(spark, folder, weeks, as_of)
+    return run(spark, folder, weeks, as_of, store)
 
 
-def refresh_report(spark, folder, weeks: int = 4, as_of=REPORT_AS_OF):
+def refresh_report(spark, folder, weeks: int = 4, as_of=REPORT_AS_OF, store=None):
     from mostrador.plans.refresh import refresh_report as run
 
-    return run(spark, folder, weeks, as_of)
+    return run(spark, folder, weeks, as_of, store)
 
 
-def upsert_expenses(spark, folder):
+def upsert_expenses(spark, folder, store=None):
     from mostrador.plans.refresh import upsert_sheet_table
 
-    return upsert_sheet_table(spark, folder, "expenses")
+    return upsert_sheet_table(spark, folder, "expenses", store)
 
 
-def upsert_banks(spark, folder):
+def upsert_banks(spark, folder, store=None):
     from mostrador.plans.refresh import upsert_sheet_table
 
-    return upsert_sheet_table(spark, folder, "banks")
+    return upsert_sheet_table(spark, folder, "banks", store)
+
+
+def upsert_ad_spend(spark, folder, store=None):
+    from mostrador.plans.refresh import upsert_ad_spend_entries
+
+    return upsert_ad_spend_entries(spark, folder, _t(spark, folder).ad_spend_entries, store)
+
+
+def refresh_date_range(spark, folder, start=REFRESH_START, end=REFRESH_END, store=None):
+    from mostrador.plans.refresh import refresh_date_range as run
+
+    return run(spark, folder, start, end, store)
+
+
+def load_all_and_report(spark, folder, store=None):
+    """Load every export, sheet and entry, then report the overview KPIs from
+    the tables just written."""
+    from mostrador.plans.refresh import load_everything, run_store
+
+    store = store or run_store(spark)
+    load_everything(spark, folder, store)
+    return _overview(*[store.read(name) for name in ("daily_revenue", "daily_units", "expense_entries", "bank_snapshots", "ad_spend")])
 
 
 # ---- overview and monitoring -------------------------------------------------
 
 
-def overview_kpis(spark, folder):
-    t = _t(spark, folder)
+def _overview(revenue, units, expenses, banks, ad_spend):
     return kpis.overview_kpis(
-        kpis.week_over_week(t.daily_revenue, t.daily_units),
-        kpis.top_market_product(t.daily_revenue),
-        kpis.latest_complete_week(t.daily_revenue),
-        cashflow.balance_change(cashflow_history(spark, folder)),
-        roas.roas_change(t.daily_revenue, t.ad_spend),
+        kpis.week_over_week(revenue, units),
+        kpis.top_market_product(revenue),
+        kpis.latest_complete_week(revenue),
+        cashflow.balance_change(cashflow.cashflow_history(revenue, expenses, banks)),
+        roas.roas_change(revenue, ad_spend),
     )
 
 
+def overview_kpis(spark, folder):
+    t = _t(spark, folder)
+    return _overview(t.daily_revenue, t.daily_units, t.expense_entries, t.bank_snapshots, t.ad_spend)
+
+
+def late_restatements(spark, folder):
+    from mostrador.operators import monitoring
+
+    t = _t(spark, folder)
+    return monitoring.late_restatements(t.ml_order_pages, t.shopify_order_pages, t.title_rules)
+
+
 def approx_daily_orders(spark, folder):
     from mostrador.operators import monitoring
 
@@ -416,29 +500,34 @@ def unmatched_titles(spark, folder):
 # ---- streaming over landed pages ----------------------------------------------
 
 
-def _stream_pages(spark, folder):
-    from mostrador.plans.refresh import run_store
+def _stream_pages(spark, folder, store):
+    """Process the pages that landed since the last run with the same store.
+    The default store belongs to the page tables: a folder of landed files is
+    followed from run to run, a single file that is replaced starts anew."""
+    from mostrador.plans.refresh import shared_root
+    from mostrador.sources.store import TableStore
     from mostrador.sources.tables import table_path
-    from mostrador.streaming.order_pages import run_page_stream
+    from mostrador.streaming.order_pages import input_identity, run_page_stream
 
-    store = run_store(spark)
+    paths = {source: table_path(folder, f"{source}_order_pages") for source in ("ml", "shopify")}
+    store = store or TableStore(spark, f"{shared_root(spark)}/mostrador-streams/{input_identity(spark, *paths.values())}")
     rules = _t(spark, folder).title_rules
-    for source, table in (("ml", "ml_order_pages"), ("shopify", "shopify_order_pages")):
-        run_page_stream(spark, source, table_path(folder, table), rules, store)
+    for source, path in paths.items():
+        run_page_stream(spark, source, path, rules, store)
     return store
 
 
-def order_version_merge(spark, folder):
+def order_version_merge(spark, folder, store=None):
     from mostrador.streaming.order_pages import current_order_table
 
-    store = _stream_pages(spark, folder)
+    store = _stream_pages(spark, folder, store)
     return current_order_table(store, "ml").unionByName(current_order_table(store, "shopify"))
 
 
-def streaming_order_facts(spark, folder):
+def streaming_order_facts(spark, folder, store=None):
     from mostrador.streaming.order_pages import daily_facts_table
 
-    store = _stream_pages(spark, folder)
+    store = _stream_pages(spark, folder, store)
     return daily_facts_table(store, "ml").unionByName(daily_facts_table(store, "shopify"))
 
 

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.operators import merge, orders
-from mostrador.schemas import STORED_TABLES
+from mostrador.operators.totals import row_total
+from mostrador.schemas import MONEY, PRODUCTS, STORED_TABLES
 from mostrador.sources.store import TableStore
 from mostrador.sources.tables import Tables, read_stored
 
 SOURCES = ("amzn", "lvp", "ml", "shopify")
 DAILY_KEY = ["store_id", "date", "mkp_name"]
 DAILY_TABLES = ("daily_units", "daily_revenue")
+SHEET_TABLES = {"units": "daily_units", "sales": "daily_revenue", "expenses": "expense_entries", "banks": "bank_snapshots"}
 SUMMARY_SCHEMA = "source string, table_name string, rows bigint, inserted bigint, updated bigint"
 
 
@@ -149,6 +151,33 @@ def trailing_refresh(
     return orders.wide_to_facts(batch.drop("source"))
 
 
+def refresh_date_range(
+    spark: SparkSession,
+    folder: str,
+    start: dt.date,
+    end: dt.date,
+    store: TableStore | None = None,
+    sources: tuple[str, ...] = ("ml", "shopify"),
+) -> DataFrame:
+    """Recompute page-based sources for an inclusive range of business dates,
+    merge them into both stored tables and list, per table and key, whether it
+    was inserted or updated and its total before and after."""
+    if start > end:
+        raise ValueError(f"start {start} is after end {end}")
+    store = store or run_store(spark)
+    before = {name: current_table(store, spark, folder, name) for name in DAILY_TABLES}
+    batch, _ = merge_daily(spark, folder, store, sources, (start, end))
+    out = None
+    for name, layout in zip(DAILY_TABLES, (merge.units_batch, merge.revenue_batch)):
+        total = row_total(PRODUCTS).cast(MONEY)
+        old = before[name].select(*DAILY_KEY, total.alias("before_total"))
+        new = layout(batch).select(*DAILY_KEY, total.alias("after_total"))
+        outcome = F.when(F.col("before_total").isNull(), "inserted").otherwise("updated")
+        part = new.join(old, DAILY_KEY, "left").select(F.lit(name).alias("table_name"), *DAILY_KEY, outcome.alias("outcome"), "before_total", "after_total")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def refresh_report(
     spark: SparkSession,
     folder: str,
@@ -180,17 +209,22 @@ def refresh_report(
 
 
 def upsert_sheet_table(spark: SparkSession, folder: str, kind: str, store: TableStore | None = None) -> DataFrame:
-    """Merge accepted expense or bank sheets into their stored table."""
+    """Merge accepted sheets of one kind into their stored table."""
     from mostrador.sources.sheets import load_sheets
 
+    if kind not in SHEET_TABLES:
+        raise ValueError(f"no stored table merges {kind!r} sheets")
     store = store or run_store(spark)
     accepted, _ = load_sheets(Tables(spark, folder).sheet_uploads, kind)
+    name = SHEET_TABLES[kind]
+    stored = current_table(store, spark, folder, name)
     if kind == "expenses":
-        name, merged = "expense_entries", merge.upsert_expenses(current_table(store, spark, folder, "expense_entries"), accepted)
+        merged = merge.upsert_expenses(stored, accepted)
     elif kind == "banks":
-        name, merged = "bank_snapshots", merge.upsert_banks(current_table(store, spark, folder, "bank_snapshots"), accepted)
+        merged = merge.upsert_banks(stored, accepted)
     else:
-        raise ValueError(f"no stored table merges {kind!r} sheets")
+        batch = merge.sheet_batch(accepted, DAILY_KEY, PRODUCTS)
+        merged = merge.upsert(stored, batch.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema.fields]), DAILY_KEY)
     store.commit(name, merged)
     return store.read(name)
 
@@ -204,3 +238,22 @@ def upsert_ad_spend_entries(
     merged = merge.upsert_ad_spend(current_table(store, spark, folder, "ad_spend"), entries)
     store.commit("ad_spend", merged)
     return store.read("ad_spend")
+
+
+def load_everything(spark: SparkSession, folder: str, store: TableStore) -> None:
+    """Bring all five stored tables up to date: marketplace exports first, then
+    accepted sheets, which replace an export's row, and ad spend entries.
+    Rejected sheets and report lines with unreadable dates are written beside
+    them."""
+    from mostrador.sources.sheets import load_sheets
+
+    tables = Tables(spark, folder)
+    merge_daily(spark, folder, store)
+    rejected = None
+    for kind in SHEET_TABLES:
+        upsert_sheet_table(spark, folder, kind, store)
+        part = load_sheets(tables.sheet_uploads, kind)[1]
+        rejected = part if rejected is None else rejected.unionByName(part)
+    upsert_ad_spend_entries(spark, folder, tables.ad_spend_entries, store)
+    store.commit("rejected_sheets", rejected)
+    store.commit("rejected_lines", orders.liverpool_by_day(tables.liverpool_report, tables.listing_map)[1])

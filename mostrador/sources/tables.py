@@ -122,3 +122,7 @@ class Tables:
     @property
     def sheet_uploads(self) -> DataFrame:
         return self.raw("sheet_uploads")
+
+    @property
+    def ad_spend_entries(self) -> DataFrame:
+        return self.raw("ad_spend_entries")

@@ -25,13 +25,14 @@ after the last batch, so pages are neither lost nor counted twice.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import sys
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -244,13 +245,19 @@ def _wide_deltas(deltas: DataFrame) -> DataFrame:
 
 
 def _add(old: DataFrame | None, delta: DataFrame) -> DataFrame:
+    """Old figures plus deltas.  Keys without lines stay, so that a month whose
+    last line goes still gets a new version; readers skip them."""
     both = delta if old is None else old.unionByName(delta)
-    summed = both.groupBy("store_id", "date", "mkp_name").agg(
+    return both.groupBy("store_id", "date", "mkp_name").agg(
         *[F.coalesce(F.sum(f"units_{p}"), F.lit(0)).cast("long").alias(f"units_{p}") for p in PRODUCTS],
         *[F.coalesce(F.sum(f"revenue_{p}"), F.lit(0)).cast(MONEY).alias(f"revenue_{p}") for p in PRODUCTS],
         F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
     )
-    return summed.filter(F.col("lines") > 0)
+
+
+def _month() -> Column:
+    """Month table of a row; lines whose date cannot be read have their own."""
+    return F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("undated"))
 
 
 def apply_output(store: TableStore, source: str, out: DataFrame, batch_id: int) -> None:
@@ -268,7 +275,7 @@ def apply_output(store: TableStore, source: str, out: DataFrame, batch_id: int)
             (line["amount"] * F.col("sign")).cast(MONEY).alias("revenue"),
             F.col("sign").alias("lines"),
         )
-        wide = _wide_deltas(deltas).withColumn("__month", F.date_format("date", "yyyy-MM"))
+        wide = _wide_deltas(deltas).withColumn("__month", _month())
         prefix = _facts_name(source, "")
         months = [r["__month"] for r in wide.select("__month").distinct().collect()]
         todo = [m for m in months if version not in store.versions(prefix + m)]
@@ -280,7 +287,7 @@ def apply_output(store: TableStore, source: str, out: DataFrame, batch_id: int)
                     priors.append(store.version_path(prefix + m, earlier[-1]))
             delta = wide.filter(F.col("__month").isin(*todo)).drop("__month")
             old = store.spark.read.parquet(*priors) if priors else None
-            merged = _add(old, delta).withColumn("__month", F.date_format("date", "yyyy-MM"))
+            merged = _add(old, delta).withColumn("__month", _month())
             store.commit_partitions(prefix, merged, "__month", version)
         log = _order_log_name(source)
         if version not in store.versions(log):
@@ -314,6 +321,17 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def input_identity(spark: SparkSession, *paths: str) -> str:
+    """Short name of page inputs.  A folder is known by its path; a single
+    file also by its length and time, so a replaced file is another input."""
+    parts = []
+    for path in paths:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+        parts.append([path.rstrip("/")] + ([status.getLen(), status.getModificationTime()] if status.isFile() else []))
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()[:16]
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -383,4 +401,4 @@ def daily_facts_table(store: TableStore, source: str) -> DataFrame:
     paths = store.latest_paths(prefix=f"{source}_daily_facts__")
     if not paths:
         return store.spark.createDataFrame([], "store_id bigint, date date, mkp_name string, product string, units bigint, revenue decimal(18,2)")
-    return orders.wide_to_facts(store.spark.read.parquet(*paths).drop("lines"))
+    return orders.wide_to_facts(store.spark.read.parquet(*paths).filter("lines > 0").drop("lines"))
