@@ -36,7 +36,7 @@ BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 PAIRS_PER_BATCH = 256  # pairs sent to a worker at once, each with two whole sets
 CHAIN_REACH = (1, 8)  # how far apart in a chain two classes are tried, by round
 
-_PROFILE = "id bigint, n_shingles bigint, print bigint, shingle bigint, documents bigint"
+_PROFILE = "id bigint, n_shingles bigint, print bigint, lowest bigint, shingle bigint, documents bigint"
 _PREFIX = "shingle bigint, n int, print bigint, position int"
 _SETS = "id bigint, n int, bitmap array<bigint>, shingles binary"
 
@@ -66,7 +66,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def profile(documents: DataFrame, size: int) -> DataFrame:
-    """Per document its set's size and fingerprint; besides, rows
+    """Per document its set's size, fingerprint and lowest hash; besides, rows
     with ``shingle`` and ``documents``: shingles that recur within a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +74,8 @@ def profile(documents: DataFrame, size: int) -> DataFrame:
             sets = list(shingle_sets(batch, size))
             rows = len(sets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_print(s) for s in sets], pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64())],
-                names=["id", "n_shingles", "print", "shingle", "documents"],
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_print(s) for s in sets], pa.int64()), _signed(np.array([s[0] if len(s) else 0 for s in sets], np.uint64)), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64())],
+                names=["id", "n_shingles", "print", "lowest", "shingle", "documents"],
             )
             every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
             del sets
@@ -85,8 +85,8 @@ def profile(documents: DataFrame, size: int) -> DataFrame:
             counts = np.diff(np.append(at, len(often))) + 3
             rows = len(at)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), _signed(often[at]), pa.array(counts.astype(np.int64))],
-                names=["id", "n_shingles", "print", "shingle", "documents"],
+                [*[pa.nulls(rows, pa.int64())] * 4, _signed(often[at]), pa.array(counts.astype(np.int64))],
+                names=["id", "n_shingles", "print", "lowest", "shingle", "documents"],
             )
 
     return documents.mapInArrow(run, _PROFILE)
@@ -199,7 +199,7 @@ def _merged(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     ends = [owner.select(F.col("id").alias(x), F.col("component_id").alias(f"component_{x}")) for x in "ab"]
     joined = components(links.join(ends[0], "a").join(ends[1], "b"), "component_a", "component_b")
     renamed = rows.join(small(joined.select(F.col("id").alias("component_id"), F.col("component_id").alias("merged"))), "component_id", "left")
-    renamed = renamed.select("shingle", "id", "n", "position", F.coalesce("merged", "component_id").alias("component_id"))
+    renamed = renamed.select("shingle", "id", "n", "position", "lowest", F.coalesce("merged", "component_id").alias("component_id"))
     together = Window.partitionBy("shingle")
     open_ = F.min("component_id").over(together) < F.max("component_id").over(together)
     return joined, stage(renamed.withColumn("open", open_).filter("open").drop("open"))
@@ -207,12 +207,18 @@ def _merged(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def link_classes(rows: DataFrame, sets: DataFrame, percent: int) -> list[DataFrame]:
     """Renamings of components, to be applied in turn, that join all classes
-    connected by similar pairs.  ``rows`` holds the shared prefix shingles."""
+    connected by similar pairs.  ``rows`` holds the shared prefix shingles.
+
+    Similar sets mostly have the same lowest hash.  The first chains follow it,
+    so near copies are neighbours, and the same ones under every shingle: a
+    pair is then found often but verified once.  Later chains mix partners.
+    """
     rows = stage(rows.withColumn("component_id", F.col("id")))
     tried, renamings = None, []
     for reach in (*CHAIN_REACH, None):
         if reach:
-            chain = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "id", F.lit(reach)))
+            alike = ["lowest", F.xxhash64("id")] if reach == 1 else [F.xxhash64("shingle", "id")]
+            chain = Window.partitionBy("shingle").orderBy(*alike)
             x = F.struct("id", "n", "position", "component_id")
             near = rows.select("component_id", x.alias("x"), F.array(*[F.lag(x, k).over(chain) for k in range(1, reach + 1)]).alias("near"))
             pairs = near.select("x", F.explode(F.expr("filter(near, y -> y.component_id <> component_id)")).alias("y")).filter(_may_link(percent, "x", "y"))
@@ -253,13 +259,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     order = np.argsort(shingles)
     sized = profiles.filter("shingle is null")
     known = sized.filter("id is not null and n_shingles > 0")
-    classes = stage(known.groupBy(F.col("n_shingles").cast("int").alias("n"), "print").agg(F.min("id").alias("id")))
+    classes = stage(known.groupBy(F.col("n_shingles").cast("int").alias("n"), "print").agg(F.min("id").alias("id"), F.min("lowest").alias("lowest")))
 
     prefix = prefixes(texts.filter("id is not null"), size, percent, shingles[order], frequent["documents"].to_numpy()[order])
     neighbours = Window.partitionBy("shingle").orderBy("n", "print")
     shared = prefix.select("*", F.lag("print").over(neighbours).alias("before"), F.lead("print").over(neighbours).alias("after"))
-    shared = shared.filter("before <> print or after <> print").join(small(classes.select("n", "print", "id")), ["n", "print"])
-    shared = stage(shared.select("shingle", "id", "n", "position").distinct())
+    shared = shared.filter("before <> print or after <> print").join(small(classes), ["n", "print"])
+    shared = stage(shared.select("shingle", "id", "n", "position", "lowest").distinct())
     sets = stage(member_sets(texts, shared.select("id").distinct(), size))
 
     owner = classes.select("n", "print", F.col("id").alias("component_id"))
