@@ -15,6 +15,8 @@ from mostrador.llm.staging import stage
 
 SPACES = " \t\n\x0b\f\r"
 WINDOW = 8  # words of a passage that counts as repeated
+MOST_SYMBOLS = 0.1  # per word
+WORD_LENGTHS = 3, 10  # least and most characters of a text's average word
 
 
 def _let(value: Column, body) -> Column:
@@ -52,7 +54,9 @@ def repeated_words(words: Column) -> Column:
 
 def measure(documents: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """Counts per text: words, their characters, symbols, repeated lines and
-    words in repeated passages, and whether the plain rules fail it."""
+    words in repeated passages.  ``base_failed`` tells whether the text is too
+    short or repeats itself, ``failed`` whether any rule fails it: those two,
+    symbols, repeated lines, or words of odd length."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = documents.select(F.col(id_col), F.col(host_col).alias("host"), text.alias("text"), split_words(text).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
@@ -62,15 +66,20 @@ def measure(documents: DataFrame, id_col: str, text_col: str, host_col: str) ->
         "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
         "n_repeat_words": repeated_words(F.col("words")),
+        "n_lines": F.size(lines),
     }
     rows = rows.select(id_col, "host", *[c.cast("bigint").alias(name) for name, c in counts.items()])
-    return rows.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+    rows = rows.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+    symbols = F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words")
+    lines = 3 * F.col("n_dup_lines") > F.col("n_lines")
+    lengths = ~F.col("word_chars").between(WORD_LENGTHS[0] * F.col("n_words"), WORD_LENGTHS[1] * F.col("n_words"))
+    return rows.withColumn("failed", F.col("base_failed") | symbols | lines | lengths)
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
     """Failure rate of each host, shrunk by a beta prior with the mean and
     variance of all hosts' rates (weighted by their documents)."""
-    hosts = stage(measured.groupBy("host").agg(F.count("*").alias("documents"), F.sum(F.col("base_failed").cast("int")).alias("failed")))
+    hosts = stage(measured.groupBy("host").agg(F.count("*").alias("documents"), F.sum(F.col("failed").cast("int")).alias("failed")))
     rate = F.col("failed") / F.col("documents")
     n, failed, squares, k = hosts.agg(F.sum("documents"), F.sum("failed"), F.sum(rate * rate * F.col("documents")), F.count("*")).first()
     mean = failed / n if n else 0.0
@@ -84,12 +93,12 @@ def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Per row of ``documents``: id, the counts, ``base_failed``, ``kept`` and
     ``host_rate``.
 
-    A document is kept if it passes the plain rules and its host's shrunk
-    failure rate is at most ``host_limit``.  Null texts count as empty, which
+    A document is kept if it passes all rules and its host's shrunk failure
+    rate is at most ``host_limit``.  Null texts count as empty, which
     fails; documents without host form a host of their own.
     """
     measured = stage(measure(documents, id_col, text_col, host_col))
     rates = host_rates(measured).withColumnRenamed("host", "rated")
     judged = measured.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left")
-    kept = ~F.col("base_failed") & (F.col("host_rate") <= host_limit)
+    kept = ~F.col("failed") & (F.col("host_rate") <= host_limit)
     return judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "host_rate")
