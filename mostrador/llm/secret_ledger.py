@@ -28,14 +28,23 @@ class Rule:
     least: int = 1
 
 
+_KEY = "[A-Za-z0-9+/=]"
+#: A private key from its first line through its last.  If the last line is
+#: missing, through its headers and base64 lines, the last of which may be short.
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    "(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:\s*+(?:Proc-Type|DEK-Info): [^\n]*+)*+(?:(?:\s|\\[nr])*+{_KEY}{{16,}}+)*+(?:[ \t\r]*+\n[ \t]*+{_KEY}++(?=[ \t\r]*+(?:\n|\z)))?+)"
+)
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", "AKIA[A-Z0-9]{12,}"),
     Rule("hex", "[0-9a-f]{32,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}"),
 )
-RULE_VERSION = 1
+RULE_VERSION = 2
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 _LEDGER = f"blob string, rule_version int, spans {_SPANS}"
 
