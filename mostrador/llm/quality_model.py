@@ -6,9 +6,9 @@ document is the log ratio of its probabilities under both.  Gumbel noise on the
 weights and a cut at the k-th largest draw k documents without replacement, in
 proportion to their importance.
 
-An n-gram counts once per document.  Only n-grams that the target clearly lacks
-enter the weight: they mark toxic and broken text, while the many small ratios
-of all others would outweigh them in long documents.
+N-grams are whole words and their first letters, so that a word's other forms
+count too.  In the models an n-gram counts once per document.  The weight is
+relative to a document's length, as long documents hold more of everything.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from mostrador.llm.staging import stage
 from mostrador.llm.words import SPACES, distinct, find_words, slices
 
-BUCKET_BITS = 20
-SMOOTH = 3.0  # documents added to both counts of an n-gram
-CLEAR_RATIO = -1.5
-REPEATED = 0  # bucket of a word that stands three times in a row
+SMOOTH = 1.0  # documents added to both counts of an n-gram
+PIECES = range(4, 9)  # bytes of a longer word's beginning that are n-grams too
+PASSAGE = 100  # words that a weight refers to
+REPEATED = 0  # n-gram of a word that stands three times in a row
+NONE = 1  # stands for a piece that a short word lacks
 
 
 def _kinds() -> np.ndarray:
@@ -37,57 +38,71 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
-def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and bucket of every word in a column of texts."""
+def find_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number and distinct word of every word in a column of texts, and the
+    n-grams of each distinct word: its 64-bit hash and the bytes of its pieces."""
     words = find_words(texts, kinds=_kinds())
-    buckets = (words.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     again = np.zeros(len(text), bool)
     again[2:] = (words.hashes[2:] == words.hashes[1:-1]) & (words.hashes[2:] == words.hashes[:-2]) & (text[2:] == text[:-2])
-    buckets[again] = REPEATED
-    return text, buckets
-
-
-def fit(labelled: DataFrame) -> dict[int, float]:
-    """Log ratio, by bucket, of the n-grams that the target clearly lacks.
-    ``labelled`` has a text and whether it is a target."""
+    hashes, first, word = np.unique(np.where(again, np.uint64(REPEATED), words.hashes), return_index=True, return_inverse=True)
+    ngrams = np.full((len(hashes), 1 + len(PIECES)), NONE, np.uint64)
+    ngrams[:, 0] = hashes
+    starts, ends, piece = words.starts[first], words.ends[first], np.zeros(len(first), np.uint64)
+    for size in range(1, PIECES.stop):
+        letter = words.data[np.minimum(starts + size, ends) - 1].astype(np.uint64)
+        letter[(letter >= 65) & (letter <= 90)] += np.uint64(32)
+        piece |= letter << np.uint64(8 * size - 8)
+        if size in PIECES:
+            longer = (ends - starts > size) & (hashes != REPEATED)
+            ngrams[longer, 1 + PIECES.index(size)] = piece[longer]
+    return text, word, ngrams
+
+
+def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams in ascending order and their log ratios.  ``labelled`` has a text
+    and whether it is a target.  An n-gram of a single document says nothing
+    about others and is left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, texts = np.zeros((2, 1 << BUCKET_BITS), np.int64), np.zeros(2, np.int64)
         for batch in batches:
             for part in slices(batch, 0):
                 target = part.column(1).to_numpy(zero_copy_only=False).astype(bool)
-                text, buckets = ngram_buckets(part.column(0))
-                once = distinct(((text << BUCKET_BITS) | buckets).astype(np.uint64)).astype(np.int64)
-                text, buckets = once >> BUCKET_BITS, once & ((1 << BUCKET_BITS) - 1)
-                counts[0] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
-                counts[1] += np.bincount(buckets[target[text]], minlength=1 << BUCKET_BITS)
-                texts += len(target), target.sum()
-        held = np.flatnonzero(counts[0])
-        columns = [np.append(held, -1), np.append(counts[0, held], texts[0]), np.append(counts[1, held], texts[1])]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "raw", "target"])
-
-    counts = stage(labelled.mapInArrow(run, "bucket bigint, raw bigint, target bigint").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
-    texts = counts.filter("bucket = -1").first()
+                text, word, ngrams = find_ngrams(part.column(0))
+                once = distinct((text * len(ngrams) + word).astype(np.uint64)).astype(np.int64)
+                held, which = np.unique(ngrams, return_inverse=True)
+                which = which.reshape(ngrams.shape)[once % max(len(ngrams), 1)]
+                once = distinct((which * len(target) + (once // max(len(ngrams), 1))[:, None]).ravel().astype(np.uint64)).astype(np.int64)
+                which, text = once // len(target), once % len(target)
+                raw, good = np.bincount(which, minlength=len(held)), np.bincount(which[target[text]], minlength=len(held))
+                real = held != NONE
+                columns = [np.append(held[real].view(np.int64), NONE), np.append(raw[real], len(target)), np.append(good[real], target.sum())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["ngram", "raw", "target"])
+
+    counts = stage(labelled.mapInArrow(run, "ngram bigint, raw bigint, target bigint").groupBy("ngram").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
+    texts = counts.filter(F.col("ngram") == NONE).first()
     if texts is None or not texts.target:
-        return {}
+        return np.zeros(0, np.uint64), np.zeros(0, np.float32)
     ratio = F.log((F.col("target") + SMOOTH) / (F.col("raw") * F.lit(texts.target / texts.raw) + SMOOTH))
-    return {r.bucket: r.ratio for r in counts.filter("bucket >= 0").select("bucket", ratio.alias("ratio")).filter(F.col("ratio") <= CLEAR_RATIO).collect()}
+    found = counts.filter((F.col("ngram") != NONE) & (F.col("raw") > 1)).select("ngram", ratio.cast("float").alias("ratio")).toArrow()
+    ngrams, ratios = found["ngram"].to_numpy().view(np.uint64), found["ratio"].to_numpy()
+    order = np.argsort(ngrams)
+    return ngrams[order], ratios[order]
 
 
-def weigh(documents: DataFrame, ratios: dict[int, float], id_col: str, text_col: str) -> DataFrame:
-    """Log importance weight of each document: at most 0."""
+def weigh(documents: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: str, text_col: str) -> DataFrame:
+    """Log importance weight of each document per ``PASSAGE`` words; a shorter
+    one has the sum of its words."""
+    known, ratios = np.append(model[0], np.uint64(2**64 - 1)), np.append(model[1], np.float32(0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << BUCKET_BITS)
-        table[list(ratios)] = list(ratios.values())
         for batch in batches:
             for part in slices(batch, 1):
-                text, buckets = ngram_buckets(part.column(1))
-                clear = table[buckets] < 0
-                once = distinct(((text[clear] << BUCKET_BITS) | buckets[clear]).astype(np.uint64)).astype(np.int64)
-                weights = np.bincount(once >> BUCKET_BITS, table[once & ((1 << BUCKET_BITS) - 1)], part.num_rows)  # whole numbers if no word is marked
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(weights, pa.float64())], names=["id", "weight"])
+                text, word, ngrams = find_ngrams(part.column(1))
+                at = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
+                ratio = np.where(known[at] == ngrams, ratios[at], 0).sum(1, dtype=np.float64)
+                total, n = np.bincount(text, ratio[word], part.num_rows), np.bincount(text, minlength=part.num_rows)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(total * PASSAGE / np.maximum(n, PASSAGE), pa.float64())], names=["id", "weight"])
 
     kind = documents.schema[id_col].dataType.simpleString()
     return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, weight double")
