@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.llm import embedding_codes, host_rules, language_model, mixing, packing, quality_model, secret_ledger, shingle_join, slot_sharding, token_files
+from mostrador.llm import embedding_codes, host_rules, impact_search, language_model, merge_stream, mixing, packing, quality_model, secret_ledger, shingle_join, slot_sharding, token_files
 from mostrador.plans.refresh import run_store
 
 
@@ -38,6 +38,17 @@ def token_file_index(spark: SparkSession, folder: str, tokenizer: str | None = N
     return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every text's token ids and of the text decoded from them."""
+    found = merge_stream.encode_and_decode(read_documents(spark, folder), tokenizer_file(tokenizer))
+    return found.select(F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each text of ``benchmark``."""
+    return impact_search.search(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     mix = mixing.mix(read_documents(spark, folder))
