@@ -76,7 +76,7 @@ def _ymd(year: Column, month: Column, day: Column) -> Column:
 _DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})(?:[ T].*)?$"
 _DAY_FIRST_4 = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?:[ T].*)?$"
 # ISO calendar date, year first.
-_ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 
 
 def day_first_date(c: Column | str, two_digit_years: bool = True) -> Column:

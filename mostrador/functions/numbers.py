@@ -14,7 +14,7 @@ _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _SHEET_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Wide intermediate decimal used while parsing, before sums are narrowed.
-PARSE_DECIMAL = T.DecimalType(30, 6)
+PARSE_DECIMAL = T.DecimalType(38, 14)
 SHEET_DECIMAL = T.DecimalType(38, 19)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.dates import sunday_on_or_before, week_end
@@ -38,10 +38,13 @@ def latest_complete_week(wide: DataFrame) -> DataFrame:
     return newest.select("store_id", F.date_sub(end, 6).alias("week_start"), end.alias("week_end"))
 
 
-def _latest_weeks(wide: DataFrame, weeks: int) -> DataFrame:
-    """Stored rows of each store's last ``weeks`` complete weeks."""
+def _latest_weeks(wide: DataFrame, weeks: int, and_newest: bool = False) -> DataFrame:
+    """Stored rows of each store's last ``weeks`` complete weeks, and on request
+    of the days since."""
     bounds = latest_complete_week(wide).select("store_id", F.col("week_end").alias("__end"))
-    inside = F.col("date").between(F.date_sub("__end", 7 * weeks - 1), F.col("__end"))
+    inside = F.col("date") > F.date_sub("__end", 7 * weeks)
+    if not and_newest:
+        inside &= F.col("date") <= F.col("__end")
     return wide.join(bounds, "store_id").filter(inside).drop("__end")
 
 
@@ -128,47 +131,61 @@ def _leader(df: DataFrame, keys: list[str], name: str, value: str) -> DataFrame:
     ).select(*keys, "__lead.name", "__lead.value")
 
 
+def weekly_summary(wide: DataFrame) -> DataFrame:
+    """A daily table by week: one row per store, market and week, ``date`` being
+    its Sunday.
+
+    Product columns hold sums, ``above_<product>`` the sum of cells above 0 (NULL
+    without one) and ``last_date`` the newest date.  Reports that add up whole
+    weeks give the same from this table as from the daily one.
+    """
+    above = lambda p: F.sum(F.when(F.col(p) > 0, F.col(p))).alias(f"above_{p}")
+    sums = [F.sum(p).alias(p) for p in PRODUCTS] + [above(p) for p in PRODUCTS]
+    return wide.groupBy("store_id", "mkp_name", week_end("date").alias("__week")).agg(*sums, F.max("date").alias("last_date")).withColumnRenamed("__week", "date")
+
+
+def latest_weeks(summary: DataFrame) -> DataFrame:
+    """Per store, from its weekly summary: ``week_end`` of the latest complete
+    week, ``current_total`` and ``previous_total`` of that week and the one
+    before, and the best ``market`` and ``product`` (NULL without a cell above 0)
+    as ``name, current, previous``."""
+    end = sunday_on_or_before(F.max("last_date").over(Window.partitionBy("store_id")))
+    weeks = summary.withColumn("week_end", end)
+    in_week = {"current": F.col("date") == F.col("week_end"), "previous": F.col("date") == F.date_sub("week_end", 7)}
+    sums = [F.sum(F.when(inside, F.col(f"above_{p}"))).alias(f"{week}_{p}") for week, inside in in_week.items() for p in PRODUCTS]
+    sums += [F.sum(F.when(inside, row_total(PRODUCTS))).alias(f"{week}_total") for week, inside in in_week.items()]
+    markets = weeks.groupBy("store_id", "week_end", "mkp_name").agg(*sums)
+
+    def best(name: Column, current: Column, previous: Column) -> Column:
+        # The smallest of these has the largest total, and the smaller name of equals.
+        return F.when(current.isNotNull(), F.struct((-current).alias("below"), name.alias("name"), previous.alias("previous")))
+
+    above = lambda week: F.when(F.coalesce(*[F.col(f"{week}_{p}") for p in PRODUCTS]).isNotNull(), row_total([f"{week}_{p}" for p in PRODUCTS]))
+    stores = markets.groupBy("store_id", "week_end").agg(
+        *[F.coalesce(F.sum(f"{week}_total"), F.lit(0)).cast(MONEY).alias(f"{week}_total") for week in in_week],
+        F.min(best(F.col("mkp_name"), above("current"), above("previous"))).alias("market"),
+        F.array_min(F.array(*[best(F.lit(p), F.sum(f"current_{p}"), F.sum(f"previous_{p}")) for p in PRODUCTS])).alias("product"),
+    )
+    leader = lambda kind: F.when(F.col(kind).isNotNull(), F.struct(F.col(f"{kind}.name").alias("name"), (-F.col(f"{kind}.below")).cast(MONEY).alias("current"), F.coalesce(f"{kind}.previous", F.lit(0)).cast(MONEY).alias("previous")))
+    return stores.select("store_id", "week_end", "current_total", "previous_total", leader("market").alias("market"), leader("product").alias("product"))
+
+
+def _leaders(weeks: DataFrame) -> DataFrame:
+    """Best market and product per store of :func:`latest_weeks`."""
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("best")) for kind in ("market", "product")])
+    found = weeks.select("store_id", "week_end", F.col("current_total").alias("week_total"), F.inline(kinds)).filter("best is not null")
+    return found.select("store_id", "week_end", "week_total", "kind", "best.*")
+
+
 def top_market_product(daily_revenue: DataFrame) -> DataFrame:
     """Best market and best product of each store's latest complete week,
     with share of the week's revenue and change on the same item's previous
     week."""
-    weekly = weekly_cells(_latest_weeks(daily_revenue, 2))
-    bounds = latest_complete_week(daily_revenue).select("store_id", F.col("week_end").alias("cur_end"))
-    items = weekly.select("store_id", "week_end", F.lit("market").alias("kind"), F.col("mkp_name").alias("name"), "pos", "net").unionByName(
-        weekly.select("store_id", "week_end", F.lit("product").alias("kind"), F.col("product").alias("name"), "pos", "net")
-    )
-    items = items.join(bounds, "store_id")
-    totals = items.groupBy("store_id", "kind", "name", "week_end", "cur_end").agg(
-        F.sum("pos").alias("pos"), F.sum("net").alias("net")
-    )
-    cur = totals.filter((F.col("week_end") == F.col("cur_end")) & F.col("pos").isNotNull())
-    lead = _leader(cur, ["store_id", "kind"], "name", "pos")
-    week_net = (
-        totals.filter((F.col("week_end") == F.col("cur_end")) & (F.col("kind") == "market"))
-        .groupBy("store_id")
-        .agg(F.sum("net").alias("week_net"))
-    )
-    prev = totals.filter(F.col("week_end") == F.date_sub("cur_end", 7)).select(
-        "store_id", "kind", "name", F.col("pos").alias("prev_pos")
-    )
-    joined = lead.join(week_net, "store_id", "left").join(prev, ["store_id", "kind", "name"], "left")
-    current = F.col("value").cast(MONEY)
-    previous = F.coalesce(F.col("prev_pos"), F.lit(0)).cast(MONEY)
-    share = F.when(
-        F.coalesce(F.col("week_net"), F.lit(0)) != 0,
-        F.col("value").cast("double") / F.col("week_net").cast("double") * F.lit(100.0),
-    ).otherwise(F.lit(0.0))
-    pct, kind = period_delta(current, previous)
-    return joined.select(
-        "store_id",
-        "kind",
-        "name",
-        current.alias("current"),
-        share.alias("share"),
-        previous.alias("previous"),
-        pct.alias("delta_pct"),
-        kind.alias("delta_kind"),
-    )
+    # The newest date tells which week is the latest, so its week stays as well.
+    found = _leaders(latest_weeks(weekly_summary(_latest_weeks(daily_revenue, 2, and_newest=True))))
+    share = F.when(F.col("week_total") != 0, F.col("current").cast("double") / F.col("week_total").cast("double") * F.lit(100.0)).otherwise(F.lit(0.0))
+    pct, kind = period_delta("current", "previous")
+    return found.select("store_id", "kind", "name", "current", share.alias("share"), "previous", pct.alias("delta_pct"), kind.alias("delta_kind"))
 
 
 def detailed_sales(daily_revenue: DataFrame, start: dt.date | None = None, end: dt.date | None = None, markets: list[str] | None = None, days: int = 30) -> DataFrame:
@@ -227,25 +244,16 @@ def latest_row(daily_revenue: DataFrame) -> DataFrame:
     return daily_revenue.groupBy("store_id").agg(pick.alias("__r")).select("store_id", *[F.col(f"__r.{c}").alias(c) for c in cols])
 
 
-def overview_kpis(
-    week_over_week: DataFrame,
-    top_market_product: DataFrame,
-    revenue_week: DataFrame,
-    balance_change: DataFrame,
-    roas_change: DataFrame,
-) -> DataFrame:
+def overview_kpis(weekly_revenue: DataFrame, weekly_units: DataFrame, balance_change: DataFrame, roas_change: DataFrame) -> DataFrame:
     """The six overview KPIs per store with their change on the previous
-    period: sales, units, top market, top product, balance and ROAS."""
-    null_name = F.lit(None).cast("string")
+    period: sales, units, top market, top product, balance and ROAS.  The first
+    four come from the weekly summaries of both daily tables."""
+    revenue, null_name = latest_weeks(weekly_revenue), F.lit(None).cast("string")
+    total = lambda weeks, kpi: weeks.select("store_id", F.lit(kpi).alias("kpi"), null_name.alias("name"), F.col("week_end").alias("period_end"), F.col("current_total").alias("current"), F.col("previous_total").alias("previous"))
     parts = [
-        week_over_week.select(
-            "store_id", F.col("measure").alias("kpi"), null_name.alias("name"), F.col("week_end").alias("period_end"),
-            F.col("current_total").alias("current"), F.col("previous_total").alias("previous"),
-        ),
-        top_market_product.join(revenue_week.select("store_id", "week_end"), "store_id", "left").select(
-            "store_id", F.concat(F.lit("top_"), F.col("kind")).alias("kpi"), "name", F.col("week_end").alias("period_end"),
-            "current", "previous",
-        ),
+        total(revenue, "sales"),
+        total(latest_weeks(weekly_units), "units"),
+        _leaders(revenue).select("store_id", F.concat(F.lit("top_"), F.col("kind")).alias("kpi"), "name", F.col("week_end").alias("period_end"), "current", "previous"),
         balance_change.select(
             "store_id", F.lit("balance").alias("kpi"), null_name.alias("name"), F.col("latest_ds").alias("period_end"),
             F.col("latest_balance").alias("current"), F.col("previous_balance").alias("previous"),

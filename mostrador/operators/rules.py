@@ -8,13 +8,12 @@ JVM.
 from __future__ import annotations
 
 import json
-import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mostrador.functions.text import fold_accents
+from mostrador.functions.text import fold_accents, without_accents
 
 MATCH_TYPE = T.StructType(
     [
@@ -44,10 +43,6 @@ def attach_listing(df: DataFrame, key: Column, listing_map: DataFrame, channel:
     return hit.withColumns({"product": F.col("__entry.product"), "pack_size": F.col("__entry.pack_size")}).drop("__listing", "__entry")
 
 
-def _fold_text(s: str) -> str:
-    return "".join(c for c in unicodedata.normalize("NFKD", s) if not unicodedata.combining(c))
-
-
 def title_match(title: Column, title_rules: DataFrame, source: str) -> Column:
     """First matching title rule of ``source`` as a struct
     ``(priority, products, fixed_prices)``, or NULL when none matches.
@@ -60,7 +55,7 @@ def title_match(title: Column, title_rules: DataFrame, source: str) -> Column:
     listed = []
     for r in title_rules.filter(F.col("source") == source).orderBy("priority").collect():
         fold = bool(r["fold_accents"])
-        terms = {name: [_fold_text(t) if fold else t for t in r[name] or []] for name in ("all_of", "none_of")}
+        terms = {name: [without_accents(t) if fold else t for t in r[name] or []] for name in ("all_of", "none_of")}
         fixed = r["fixed_prices"]
         prices = None if fixed is None else [{"product": p["product"], "unit_price": p["unit_price"]} for p in fixed]
         listed.append({"fold": fold, **terms, "match": {"priority": r["priority"], "products": r["products"], "fixed_prices": prices}})

@@ -433,25 +433,23 @@ def load_all_and_report(spark, folder, store=None):
 
     store = store or run_store(spark)
     load_everything(spark, folder, store)
-    return _overview(*[store.read(name) for name in ("daily_revenue", "daily_units", "expense_entries", "bank_snapshots", "ad_spend")])
+    return overview_kpis(spark, folder, store)
 
 
 # ---- overview and monitoring -------------------------------------------------
 
 
-def _overview(revenue, units, expenses, banks, ad_spend):
-    return kpis.overview_kpis(
-        kpis.week_over_week(revenue, units),
-        kpis.top_market_product(revenue),
-        kpis.latest_complete_week(revenue),
-        cashflow.balance_change(cashflow.cashflow_history(revenue, expenses, banks)),
-        roas.roas_change(revenue, ad_spend),
-    )
-
+def overview_kpis(spark, folder, store=None):
+    """The six overview KPIs from the tables in ``store``, or else in ``folder``.
+    Each stored table is read once: revenue and units through weekly summaries,
+    which the store keeps up to date."""
+    from mostrador.plans.refresh import current_table, run_store, weekly_table
 
-def overview_kpis(spark, folder):
-    t = _t(spark, folder)
-    return _overview(t.daily_revenue, t.daily_units, t.expense_entries, t.bank_snapshots, t.ad_spend)
+    store = store or run_store(spark)
+    revenue, units = (weekly_table(spark, folder, store, name) for name in ("daily_revenue", "daily_units"))
+    expenses, banks, ad_spend = (current_table(store, spark, folder, name) for name in ("expense_entries", "bank_snapshots", "ad_spend"))
+    balances = cashflow.balance_change(cashflow.cashflow_history(revenue, expenses, banks))
+    return kpis.overview_kpis(revenue, units, balances, roas.roas_change(revenue, ad_spend))
 
 
 def late_restatements(spark, folder):

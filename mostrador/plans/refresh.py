@@ -2,9 +2,10 @@
 
 Each job computes its batch once, writes it to the table store (which cuts
 the lineage and lets both tables reuse it), merges it into ``daily_units``
-and ``daily_revenue`` and commits each table as a new version.  Stored
-tables are read from the store when it has them, otherwise from the seed
-folder the store was created for.
+and ``daily_revenue`` and commits each table as a new version.  A merge reads
+and writes only the months that its batch has rows in.  Stored tables are read
+from the store when it has them, otherwise from the seed folder the store was
+created for.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.operators import merge, orders
+from mostrador.operators import kpis, merge, orders
 from mostrador.operators.totals import row_total
 from mostrador.schemas import MONEY, PRODUCTS, STORED_TABLES
-from mostrador.sources.store import TableStore
-from mostrador.sources.tables import Tables, read_stored
+from mostrador.sources.files import read_reports
+from mostrador.sources.store import TableStore, in_months, months_in
+from mostrador.sources.tables import Tables, parquet_exists, read_stored, table_path
 
 SOURCES = ("amzn", "lvp", "ml", "shopify")
 DAILY_KEY = ["store_id", "date", "mkp_name"]
@@ -50,6 +52,49 @@ def current_table(store: TableStore, spark: SparkSession, folder: str, name: str
     return read_stored(spark, folder, name)
 
 
+def merge_months(spark: SparkSession, folder: str, store: TableStore, name: str, batch: DataFrame, merged) -> None:
+    """Commit a stored table with the months of ``batch`` replaced by
+    ``merged(stored rows of those months)``."""
+    months = months_in(batch)
+    if not months and store.exists(name):
+        return
+    base = None if store.exists(name) or not parquet_exists(spark, table_path(folder, name)) else table_path(folder, name)
+    store.replace_months(name, merged(stored_months(store, spark, folder, name, months)), months, base)
+    if name in DAILY_TABLES and store.exists(f"weekly_{name}"):
+        _refresh_weeks(spark, folder, store, name, months)
+
+
+def _shifted(month: str, by: int) -> str:
+    year, number = divmod(12 * int(month[:4]) + int(month[5:]) - 1 + by, 12)
+    return f"{year:04d}-{number + 1:02d}"
+
+
+def _refresh_weeks(spark: SparkSession, folder: str, store: TableStore, name: str, months: list[str]) -> None:
+    """Bring the weekly summary up to date with the changed months of its daily
+    table.  A month's last days can belong to a week that ends in the next."""
+    ends = sorted({_shifted(month, by) for month in months for by in (0, 1)})
+    days = sorted({_shifted(month, by) for month in ends for by in (-1, 0)})
+    weeks = kpis.weekly_summary(stored_months(store, spark, folder, name, days))
+    store.replace_months(f"weekly_{name}", in_months(weeks, ends), ends)
+
+
+def weekly_table(spark: SparkSession, folder: str, store: TableStore, name: str) -> DataFrame:
+    """The weekly summary of a daily table, kept in the store.  It is made from
+    the whole table once; from then on, each merge renews the weeks it touches."""
+    if not store.exists(f"weekly_{name}"):
+        store.commit(f"weekly_{name}", kpis.weekly_summary(current_table(store, spark, folder, name)))
+    return store.read(f"weekly_{name}")
+
+
+def stored_months(store: TableStore, spark: SparkSession, folder: str, name: str, months: list[str]) -> DataFrame:
+    """The current rows of a stored table in the given months."""
+    rows = store.read_months(name, months) if store.exists(name) else None
+    if rows is None:
+        return in_months(current_table(store, spark, folder, name), months)
+    schema, _ = STORED_TABLES[name]
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def source_lines(tables: Tables, source: str) -> DataFrame:
     """Annotated order lines of one marketplace."""
     if source == "amzn":
@@ -80,21 +125,28 @@ def merge_daily(
     window: tuple[dt.date, dt.date] | None = None,
     batch_name: str = "daily_batch",
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge the daily figures of ``sources`` into both stored daily tables.
-
-    Returns ``(batch, summary)``: the written batch in wide form (with a
-    ``source`` column) and one row per ``(source, table_name)`` with rows,
-    inserted and updated batch keys.  Sources write disjoint markets, so one
-    merge of all of them equals merging them one after another.
-    """
+    """Merge the daily figures of ``sources`` into both stored daily tables;
+    returns what :func:`merge_wide` does."""
     tables = Tables(spark, folder)
     wide = None
     for s in sources:
         part = _wide_for(tables, s, window)
         wide = part if wide is None else wide.unionByName(part)
+    return merge_wide(spark, folder, store, wide, batch_name)
+
+
+def merge_wide(spark: SparkSession, folder: str, store: TableStore, wide: DataFrame, batch_name: str = "daily_batch") -> tuple[DataFrame, DataFrame]:
+    """Merge daily figures in wide form into both stored daily tables.
+
+    Returns ``(batch, summary)``: the written batch (with a ``source`` column)
+    and one row per ``(source, table_name)`` with rows, inserted and updated
+    batch keys.  Sources write disjoint markets, so one merge of all of them
+    equals merging them one after another.
+    """
     store.commit(batch_name, wide)
     batch = store.read(batch_name)
-    targets = {name: current_table(store, spark, folder, name) for name in DAILY_TABLES}
+    months = months_in(batch)
+    targets = {name: stored_months(store, spark, folder, name, months) for name in DAILY_TABLES}
     present = None
     for name, target in targets.items():
         part = target.select(*DAILY_KEY).withColumn("table_name", F.lit(name))
@@ -105,9 +157,9 @@ def merge_daily(
     )
     counts = merge.key_counts(keys, present, [*DAILY_KEY, "table_name"], ["source", "table_name"])
     rows = [tuple(r) for r in counts.select("source", "table_name", "rows", "inserted", "updated").collect()]
-    for name, target in targets.items():
+    for name in DAILY_TABLES:
         layout = merge.units_batch(batch) if name == "daily_units" else merge.revenue_batch(batch)
-        store.commit(name, merge.upsert(target, layout, DAILY_KEY))
+        merge_months(spark, folder, store, name, batch, lambda stored: merge.upsert(stored, layout, DAILY_KEY))
     return batch, spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
@@ -127,6 +179,40 @@ def load_summary(spark: SparkSession, folder: str, store: TableStore | None = No
     return summary
 
 
+def load_report_files(spark: SparkSession, folder: str, landing: dict[str, str], store: TableStore | None = None) -> DataFrame:
+    """Load report files into both stored daily tables.
+
+    ``landing`` names the landing folder of ``'amzn'``, ``'lvp'`` or both.
+    Returns one row per source, store and report: its lines, how many reach the
+    daily figures, how many have an unreadable date, and the units and revenue it
+    adds.  Rejected files and lines with unreadable dates are kept in the store
+    as ``rejected_reports`` and ``rejected_report_lines``.
+    """
+    store, tables = store or run_store(spark), Tables(spark, folder)
+    wide = added = rejected = None
+    join = lambda x, y: y if x is None else x.unionByName(y)
+    for source, path in landing.items():
+        read, bad = read_reports(spark, source, path)
+        store.commit(f"{source}_report", read)
+        read = store.read(f"{source}_report")
+        lines = (orders.amazon_lines if source == "amzn" else orders.liverpool_lines)(read, tables.listing_map)
+        kept = F.col("reason") == "kept"
+        added = join(added, lines.groupBy(F.lit(source).alias("source"), "store_id", "report_file").agg(
+            F.count("*").alias("lines"),
+            F.count_if(kept).alias("kept_lines"),
+            F.count_if(F.col("reason") == "bad_date").alias("bad_dates"),
+            F.coalesce(F.sum(F.when(kept, F.col("units"))), F.lit(0)).cast("bigint").alias("units"),
+            F.coalesce(F.sum(F.when(kept, F.col("amount"))), F.lit(0)).cast(MONEY).alias("revenue"),
+        ))
+        wide = join(wide, orders.daily_wide(lines).withColumn("source", F.lit(source)))
+        rejected = join(rejected, bad.withColumn("source", F.lit(source)))
+        if source == "lvp":
+            store.commit("rejected_report_lines", lines.filter("reason = 'bad_date'").select("store_id", "report_file", "line_no", "fecha", "reason"))
+    store.commit("rejected_reports", rejected)
+    merge_wide(spark, folder, store, wide, "report_batch")
+    return added
+
+
 def refresh_window(weeks: int, as_of: dt.date) -> tuple[dt.date, dt.date]:
     """The ``7 * weeks`` business dates ending the day before ``as_of``."""
     if weeks < 1:
@@ -216,16 +302,19 @@ def upsert_sheet_table(spark: SparkSession, folder: str, kind: str, store: Table
         raise ValueError(f"no stored table merges {kind!r} sheets")
     store = store or run_store(spark)
     accepted, _ = load_sheets(Tables(spark, folder).sheet_uploads, kind)
+    store.commit(f"accepted_{kind}", accepted)
+    accepted = store.read(f"accepted_{kind}")
     name = SHEET_TABLES[kind]
-    stored = current_table(store, spark, folder, name)
-    if kind == "expenses":
-        merged = merge.upsert_expenses(stored, accepted)
-    elif kind == "banks":
-        merged = merge.upsert_banks(stored, accepted)
-    else:
+
+    def merged(stored: DataFrame) -> DataFrame:
+        if kind == "expenses":
+            return merge.upsert_expenses(stored, accepted)
+        if kind == "banks":
+            return merge.upsert_banks(stored, accepted)
         batch = merge.sheet_batch(accepted, DAILY_KEY, PRODUCTS)
-        merged = merge.upsert(stored, batch.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema.fields]), DAILY_KEY)
-    store.commit(name, merged)
+        return merge.upsert(stored, batch.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema.fields]), DAILY_KEY)
+
+    merge_months(spark, folder, store, name, accepted, merged)
     return store.read(name)
 
 
@@ -235,8 +324,7 @@ def upsert_ad_spend_entries(
     """Merge weekly ad spend entries into stored ad spend by store and date;
     channels an entry omits become 0.  Returns the committed table."""
     store = store or run_store(spark)
-    merged = merge.upsert_ad_spend(current_table(store, spark, folder, "ad_spend"), entries)
-    store.commit("ad_spend", merged)
+    merge_months(spark, folder, store, "ad_spend", entries, lambda stored: merge.upsert_ad_spend(stored, entries))
     return store.read("ad_spend")
 
 

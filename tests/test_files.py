@@ -5,10 +5,13 @@ The report files and pages written below are made up for the tests.
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 from mostrador.operators import orders
-from mostrador.sources.files import read_amazon_reports, read_liverpool_reports, read_ml_pages
+from mostrador.plans.refresh import load_report_files
+from mostrador.sources.files import read_amazon_reports, read_liverpool_reports, read_ml_pages, read_reports
+from mostrador.sources.store import TableStore
 
 AMZ_A = "amazon-order-id\torder-status\tsku\tpurchase-date\tquantity\titem-price\n" "o1\tShipped\tIPL-A\t2024-05-01T10:00:00Z\t2\t100.00\n"
 AMZ_B = "sku\tquantity\titem-price\tpurchase-date\torder-status\tamazon-order-id\textra\n" "ipl-a \t1\t50.00\t2024-05-01T23:00:00-06:00\t Shipped\to2\tx\n\n"
@@ -41,6 +44,30 @@ def test_liverpool_file_with_bom_and_date_alias(spark, scratch_dir):
     assert [b.report_file for b in bad.collect()] == ["bad.csv"]
 
 
+def test_cells_keep_separators_quotes_and_line_breaks(spark, scratch_dir):
+    """A landing folder with reordered columns, and files that lack one."""
+    files = {
+        "store_id=1/report_file=a%3A1.txt/x.txt": 'sku\tquantity\titem-price\tpurchase-date\torder-status\n"A\t""1""\nB"\t1\t5.00\t2025-01-01T00:00:00Z\tShipped\nC\t2\t6.00\t2025-01-02T00:00:00Z\tShipped\n',
+        "store_id=2/report_file=b.txt/y.txt": "order-status\tsku\titem-price\tpurchase-date\tquantity\nShipped\tC\t7.00\t2025-01-02T00:00:00Z\t3\n",
+        "store_id=2/report_file=empty.txt/z.txt": "order-status\tsku\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{name}"))
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    good, bad = read_reports(spark, "amzn", scratch_dir)
+    assert {(r.store_id, r.report_file, r.line_no, r.sku, r.quantity) for r in good.collect()} == {(1, "a:1.txt", 2, 'A\t"1"\nB', "1"), (1, "a:1.txt", 3, "C", "2"), (2, "b.txt", 2, "C", "3")}
+    assert [(r.store_id, r.report_file, r.missing_columns) for r in bad.collect()] == [(2, "empty.txt", ["purchase-date", "quantity", "item-price"])]
+
+    listing = spark.createDataFrame([("amzn", "C", "ipl_cl", 2)], "channel string, listing string, product string, pack_size int")
+    listing.write.parquet(f"{scratch_dir}-seed/listing_map.parquet")
+    store = TableStore(spark, f"{scratch_dir}-store")
+    added = load_report_files(spark, f"{scratch_dir}-seed", {"amzn": scratch_dir}, store)
+    assert {tuple(r) for r in added.collect()} == {("amzn", 1, "a:1.txt", 2, 1, 0, 4, Decimal("6.00")), ("amzn", 2, "b.txt", 1, 1, 0, 6, Decimal("7.00"))}
+    assert {(r.store_id, r.ipl_cl) for r in store.read("daily_units").collect()} == {(1, 4), (2, 6)}
+    assert store.read("rejected_reports").count() == 1
+
+
 def test_json_pages(spark, scratch_dir):
     page = {
         "page_id": 1, "store_id": 3, "fetched_at": "2024-05-02T10:00:00Z",
