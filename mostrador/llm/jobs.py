@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from mostrador.llm import embedding_codes, host_rules, impact_search, language_model, merge_stream, mixing, packing, quality_model, secret_ledger, shingle_join, slot_sharding, token_files
 from mostrador.plans.refresh import run_store
 
+GOOD_LABELS = "quality = 1 and toxic = 0"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -93,11 +95,6 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_codes.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
 
 
-def document_quality_of(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Which of the given documents are like the good ones in ``labels``."""
-    return quality_model.classify(documents, spark.read.parquet(f"{folder}/labels.parquet"), F.expr("quality = 1 and toxic = 0"))
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are like those labelled good and not toxic."""
-    return document_quality_of(spark, read_documents(spark, folder), folder)
+    return quality_model.classify(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), GOOD_LABELS)

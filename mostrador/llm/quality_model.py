@@ -108,7 +108,7 @@ def weigh(documents: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: st
     return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, weight double")
 
 
-def classify(documents: DataFrame, labels: DataFrame, target: Column, least_weight: float = -2.0, temperature: float = 0.05, most_labelled: int = 200_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def classify(documents: DataFrame, labels: DataFrame, target: Column | str, least_weight: float = -2.0, temperature: float = 0.05, most_labelled: int = 200_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``documents``: id, ``log_weight`` and ``kept``.
 
     The models are fitted on ``most_labelled`` labelled documents or so at
@@ -117,6 +117,7 @@ def classify(documents: DataFrame, labels: DataFrame, target: Column, least_weig
     the noise from drawing much worse ones.  Null texts count as empty and
     weigh 0, as do all documents if nothing is labelled as target.
     """
+    target = F.expr(target) if isinstance(target, str) else target
     labels = labels.select(F.col(id_col).alias("labelled"), F.coalesce(target, F.lit(False)).alias("target")).filter("labelled is not null")
     share = most_labelled / max(labels.count(), 1)
     if share < 1:

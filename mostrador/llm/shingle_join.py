@@ -31,14 +31,16 @@ from mostrador.llm.staging import discard, small, stage
 from mostrador.llm.words import distinct, find_words, mix, shingle_hashes, slices
 
 FREQUENT_SHINGLES = 1 << 18  # only the order within a set depends on it, never the result
-BITMAP_LONGS = 16
+BITMAP_LONGS = 16  # of the shortest bitmap; a set of n shingles has 2n bits or more
+BRIEF_LONGS = 4  # of the bitmap that prefix rows carry along
+MOST_SEEN = 100_000  # sets that a task remembers, to pass over their copies
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 PAIRS_PER_BATCH = 256  # pairs sent to a worker at once, each with two whole sets
 CHAIN_REACH = (1, 8)  # how far apart in a chain two classes are tried, by round
 
 _PROFILE = "id bigint, n_shingles bigint, print bigint, shingle bigint, documents bigint"
 _PREFIX = "shingle bigint, n int, print bigint, position int"
-_SETS = "id bigint, n int, bitmap array<bigint>, shingles binary"
+_SETS = "id bigint, n int, bitmap array<bigint>, brief array<bigint>, shingles binary"
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -55,9 +57,12 @@ def set_print(shingles: np.ndarray) -> int:
 
 
 def _parity_bitmap(shingles: np.ndarray) -> np.ndarray:
-    """A bit per range of hashes: whether the set has an odd number there."""
+    """A bit per range of hashes: whether the set has an odd number there.  The
+    more shingles, the more bits, so that sets of any size tell apart."""
     bits = 64 * BITMAP_LONGS
-    odd = np.bincount((shingles >> np.uint64(64 - bits.bit_length() + 1)).astype(np.int64), minlength=bits) & 1
+    while bits < 2 * len(shingles):
+        bits *= 2
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -70,11 +75,11 @@ def profile(documents: DataFrame, size: int) -> DataFrame:
     with ``shingle`` and ``documents``: shingles that recur within a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch, size))
+        for part in (part for batch in batches for part in slices(batch, 1, 1 << 24)):
+            sets = list(shingle_sets(part, size))
             rows = len(sets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_print(s) for s in sets], pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64())],
+                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_print(s) for s in sets], pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64())],
                 names=["id", "n_shingles", "print", "shingle", "documents"],
             )
             every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
@@ -105,6 +110,8 @@ def prefixes(documents: DataFrame, size: int, percent: int, frequent: np.ndarray
                 key = (n, set_print(shingles))
                 if not n or key in seen:
                     continue
+                if len(seen) == MOST_SEEN:
+                    seen.clear()
                 seen.add(key)
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
@@ -132,18 +139,23 @@ def _may_link(percent: int, a: str, b: str) -> Column:
     return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & ((100 + percent) * most >= percent * (n_a + n_b))
 
 
-def _may_overlap(percent: int, a: str, b: str, longs: int = BITMAP_LONGS) -> Column:
-    """Suffix filter: two sets differ in at least one shingle for every bit in
-    which their parity bitmaps differ.  ``a`` and ``b`` are (n, bitmap)."""
-    apart = sum((F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(longs)), F.lit(0))
-    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+def _alike(percent: int, apart: Column, n: Column) -> Column:
+    """Suffix filter: two sets of ``n`` shingles together differ in at least one
+    for every bit in which their parity bitmaps differ."""
+    return (100 + percent) * apart <= (100 - percent) * n
+
+
+def _bits_apart(a: Column, b: Column) -> Column:
+    """Differing bits of two bitmaps; the longer one is folded to the other's
+    length, which is half of it for sets of similar size."""
 
+    def fold(bitmap: Column, other: Column) -> Column:
+        half = F.size(bitmap) / 2
+        halves = F.zip_with(F.slice(bitmap, 1, half.cast("int")), F.slice(bitmap, half.cast("int") + 1, half.cast("int")), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bitmap) > F.size(other), halves).otherwise(bitmap)
 
-def _folded() -> Column:
-    """A bitmap of a quarter of the length, for rows that carry one along."""
-    bits = lambda i: F.col("bitmap")[i]
-    quarter = BITMAP_LONGS // 4
-    return F.array(*[bits(i).bitwiseXOR(bits(i + quarter)).bitwiseXOR(bits(i + 2 * quarter)).bitwiseXOR(bits(i + 3 * quarter)) for i in range(quarter)])
+    both = F.zip_with(fold(a, b), fold(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(both, F.lit(0), lambda total, bits: total + bits)
 
 
 def _pair(a: str, b: str) -> list[Column]:
@@ -156,9 +168,11 @@ def member_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, 1)):
             found = list(shingle_sets(part, size))
-            bitmaps = pa.array([_parity_bitmap(s) for s in found], pa.list_(pa.int64()))
-            columns = [part.column(0), pa.array([len(s) for s in found], pa.int32()), bitmaps, pa.array([s.tobytes() for s in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "bitmap", "shingles"])
+            bitmaps = [_parity_bitmap(s) for s in found]
+            briefs = [np.bitwise_xor.reduce(b.reshape(-1, BRIEF_LONGS), 0) for b in bitmaps]
+            longs = lambda rows: pa.array(rows, pa.list_(pa.int64()))
+            columns = [part.column(0), pa.array([len(s) for s in found], pa.int32()), longs(bitmaps), longs(briefs), pa.array([s.tobytes() for s in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "bitmap", "brief", "shingles"])
 
     return documents.join(small(ids), "id", "left_semi").mapInArrow(sets, _SETS)
 
@@ -176,7 +190,8 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep, pa.bool_())) for k in (0, 1)], names=["a", "b"])
 
     x, y = (sets.select(F.col("id").alias(k), F.struct("n", "bitmap").alias(f"set_{k}")) for k in "ab")
-    possible = stage(pairs.join(x, "a").join(y, "b").filter(_may_overlap(percent, "set_a", "set_b")).select("a", "b"))
+    alike = _alike(percent, _bits_apart(F.col("set_a.bitmap"), F.col("set_b.bitmap")), F.col("set_a.n") + F.col("set_b.n"))
+    possible = stage(pairs.join(x, "a").join(y, "b").filter(alike).select("a", "b"))
     needed = small(possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct())
     sets = sets.select("id", "shingles").join(needed, "id", "left_semi")
     x, y = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
@@ -219,9 +234,10 @@ def link_classes(rows: DataFrame, sets: DataFrame, percent: int) -> list[DataFra
         else:
             held = rows.groupBy("shingle", "component_id").agg(F.count("*").alias("held"))
             largest = held.groupBy("shingle").agg(F.max_by("component_id", F.struct("held", "component_id")).alias("largest"))
-            rest = rows.join(largest, "shingle").join(small(sets.select("id", _folded().alias("bitmap"))), "id")
+            rest = rows.join(largest, "shingle").join(small(sets.select("id", "brief")), "id")
             apart = F.expr("x.shingle = y.shingle and x.component_id <> y.component_id and (y.component_id = y.largest or x.id < y.id)")
-            pairs = rest.filter("component_id <> largest").alias("x").join(rest.alias("y"), apart & _may_link(percent, "x", "y") & _may_overlap(percent, "x", "y", BITMAP_LONGS // 4))
+            bits = sum((F.bit_count(F.col("x.brief")[i].bitwiseXOR(F.col("y.brief")[i])) for i in range(BRIEF_LONGS)), F.lit(0))
+            pairs = rest.filter("component_id <> largest").alias("x").join(rest.alias("y"), apart & _may_link(percent, "x", "y") & _alike(percent, bits, F.col("x.n") + F.col("y.n")))
         pairs = pairs.select(*_pair("x.id", "y.id"))
         pairs = pairs.distinct()
         pairs = stage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))

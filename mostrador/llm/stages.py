@@ -9,24 +9,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.llm import mixing, packing, secret_ledger, shingle_join
-from mostrador.llm.jobs import document_quality_of, tokenizer_file
+from mostrador.llm import mixing, packing, quality_model, secret_ledger, shingle_join
+from mostrador.llm.jobs import GOOD_LABELS, tokenizer_file
 from mostrador.llm.staging import small, stage
 from mostrador.plans.refresh import run_store
 
+ROW = "__row"
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(small(stage(ids.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written once so that it stays."""
+    return stage(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return docs.join(small(stage(rows.select(ROW))), ROW, "left_anti").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return _without(docs, document_quality_of(spark, docs, folder).filter("not kept"))
+    """Drop documents that the quality classifier rejects.  Each row is judged on
+    its own, also where an id is repeated or missing."""
+    docs = _numbered(docs)
+    labels = docs.select(ROW, "doc_id").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    return _without(docs, quality_model.classify(docs, labels, GOOD_LABELS, id_col=ROW).filter("not kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return _without(docs, shingle_join.near_duplicates(docs).filter("doc_id <> component_id"))
+    """Keep the first document of each group of near duplicates, whatever their
+    ids."""
+    docs = _numbered(docs)
+    return _without(docs, shingle_join.near_duplicates(docs, id_col=ROW).filter(F.col(ROW) != F.col("component_id")))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
