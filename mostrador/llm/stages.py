@@ -17,7 +17,11 @@ from mostrador.plans.refresh import run_store
 ROW = "__row"
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written once so that it stays."""
+    """The documents with a number for each row: ``doc_id`` where no two share
+    one, else a new number, written once so that it stays."""
+    rows, ids = docs.agg(F.count("*"), F.countDistinct("doc_id")).first()
+    if rows == ids and docs.schema["doc_id"].dataType.typeName() in ("integer", "long"):
+        return docs.withColumn(ROW, F.col("doc_id").cast("bigint"))
     return stage(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 

@@ -93,7 +93,7 @@ def release_memory() -> None:
         trim(0)
 
 
-def slices(batch: pa.RecordBatch, column: int, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``most`` bytes of text at most;
     frees unused memory at its end."""
     ends = text_bytes(batch.column(column))[1][1:]
