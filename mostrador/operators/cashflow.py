@@ -113,38 +113,45 @@ def balance_change(cash_history: DataFrame) -> DataFrame:
     )
 
 
-def balance_at_date(rows: DataFrame, stores: DataFrame, targets: list[dt.date]) -> DataFrame:
-    """Forward as-of lookup of a balance per store and target date: the row
-    on the target, else the earliest later row, else the latest row, else 0.
+def as_of(rows: DataFrame, targets: DataFrame, date: str) -> DataFrame:
+    """Each target with the row of its store that holds for its ``date``, as the
+    struct ``match``: the row on that day, else the earliest later one, else the
+    latest one, else NULL.
 
-    ``rows`` holds ``(store_id, ds, real_balance)``; ``stores`` lists the
-    stores to answer for.  Targets are parameters, so the lookup is a single
-    aggregation over ``rows`` with one conditional ``min_by`` per target.
+    ``rows`` have ``store_id`` and ``ds``.  Rows and targets are stacked and read
+    once from the last day to the first, so there may be any number of either.
     """
-    aggs = [F.max_by(F.struct("ds", "real_balance"), "ds").alias("__last")]
-    for i, t in enumerate(targets):
-        aggs.append(
-            F.min_by(F.struct("ds", "real_balance"), F.when(F.col("ds") >= F.lit(t), F.col("ds"))).alias(f"__t{i}")
-        )
-    found = rows.groupBy("store_id").agg(*aggs)
-    picks = F.array(
-        *[
-            F.struct(F.lit(t).alias("target"), F.coalesce(F.col(f"__t{i}"), F.col("__last")).alias("hit"))
-            for i, t in enumerate(targets)
-        ]
-    )
-    per_target = found.select("store_id", F.inline(picks))
-    stores = stores.select("store_id").distinct()
-    target_rows = stores.select("store_id", F.explode(F.array(*[F.lit(t) for t in targets])).alias("target"))
-    out = target_rows.join(per_target, ["store_id", "target"], "left")
-    return out.select(
-        "store_id",
-        "target",
-        F.col("hit.ds").alias("matched_ds"),
-        F.coalesce(F.col("hit.real_balance"), F.lit(0)).cast(MONEY).alias("value"),
+    known = rows.select("store_id", F.col("ds").alias("__at"), F.lit(0).alias("__asks"), F.struct(*[c for c in rows.columns if c != "store_id"]).alias("match"))
+    asked = targets.select("store_id", F.col(date).alias("__at"), F.lit(1).alias("__asks"), F.struct(*targets.columns).alias("__target"))
+    backwards = Window.partitionBy("store_id").orderBy(F.desc("__at"), "__asks")
+    next_row = F.last("match", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last_row = F.first("match", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    found = known.unionByName(asked, allowMissingColumns=True).select("__asks", "__target", F.coalesce(next_row, last_row).alias("match"))
+    return found.filter("__asks = 1").select("__target.*", "match")
+
+
+def balance_at_date(rows: DataFrame, stores: DataFrame, targets: list[dt.date]) -> DataFrame:
+    """The real balance of each of ``stores`` for each target date, by
+    :func:`as_of`; 0 for a store without ``rows`` of
+    ``(store_id, ds, real_balance)``."""
+    asked = stores.select("store_id").distinct().select("store_id", F.explode(F.array(*[F.lit(t) for t in targets])).alias("target"))
+    return as_of(rows.select("store_id", "ds", "real_balance"), asked, "target").select(
+        "store_id", "target", F.col("match.ds").alias("matched_ds"), F.coalesce("match.real_balance", F.lit(0)).cast(MONEY).alias("value")
     )
 
 
+def planned_expense_cover(expenses: DataFrame, projection: DataFrame) -> DataFrame:
+    """Planned expenses with the projected balances for their dates.  A store is
+    ``covered`` if even its lowest scenario stays at 0 or above, ``at_risk`` if
+    only that one falls below, ``short`` if the middle one does, and ``unknown``
+    without a projected balance."""
+    balances = {"balance": "projected_bank_balance", "balance_min": "projected_bank_balance_min", "balance_max": "projected_bank_balance_max"}
+    weeks = projection.filter("projected_bank_balance is not null").select("store_id", "ds", *[F.col(c).alias(name) for name, c in balances.items()])
+    status = F.when(F.col("match").isNull(), "unknown").when(F.col("match.balance") < 0, "short").when(F.col("match.balance_min") < 0, "at_risk").otherwise("covered")
+    values = [F.coalesce(f"match.{name}", F.lit(0.0)).alias(name) for name in balances]
+    return as_of(weeks, expenses, "date").select("store_id", "date", "concept", "total", F.col("match.ds").alias("matched_ds"), *values, status.alias("status"))
+
+
 def rebucket_cashflow(
     daily: DataFrame, n_days: int, as_of: dt.date, future_buckets: int
 ) -> DataFrame:
@@ -251,7 +258,9 @@ def latest_dates(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 __all__ = [
+    "as_of",
     "balance_at_date",
+    "planned_expense_cover",
     "balance_change",
     "cashflow_base",
     "cashflow_history",

@@ -19,10 +19,11 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mostrador.functions.dates import horizon_days, lookback_start, period_start
 
 # The per-series fit runs in Python workers.  Pickling this module's
 # functions by value ships them with each task, so executors need NumPy and
@@ -262,3 +263,28 @@ __all__ = [
     "overview_window",
     "seasonal_trend_forecast",
 ]
+
+
+def spans_around_today(daily: DataFrame, past_spans: int = 4, periods: int = 5, custom_days: int = 10) -> DataFrame:
+    """A daily forecast by day, week, month and ``custom_days``, for each store's
+    last ``past_spans`` spans of history and next ``periods`` periods.
+
+    ``daily`` holds all history (``real`` not NULL) and at least as many days
+    ahead as the longest horizon.  Past and future are grouped apart, so a period
+    that both share appears twice.
+    """
+    grains = ("day", "week", "month", "custom")
+    last = F.max(F.when(F.col("real").isNotNull(), F.col("ds"))).over(Window.partitionBy("store_id"))
+    dated = daily.withColumn("last", last).withColumn("is_future", F.col("ds") > F.col("last"))
+
+    def label(grain: str) -> Column:
+        start = lookback_start("last", grain, custom_days, past_spans)
+        until = F.date_add("last", horizon_days(grain, periods, custom_days))
+        return F.when(F.col("ds").between(start, until), F.struct(F.lit(grain).alias("group_by"), period_start("ds", grain, custom_days, start).alias("period_start")))
+
+    rows = dated.select("*", F.explode(F.array(*[label(grain) for grain in grains])).alias("span")).filter("span is not null")
+    sums = rows.groupBy("store_id", "span.group_by", "is_future", "span.period_start").agg(
+        F.sum("yhat").alias("forecast"), F.sum("yhat_lower").alias("min"), F.sum("yhat_upper").alias("max"), F.sum(F.when(~F.col("is_future"), F.col("real"))).alias("real")
+    )
+    place = F.row_number().over(Window.partitionBy("store_id", "group_by", "is_future").orderBy("period_start"))
+    return sums.withColumn("__place", place).filter(~F.col("is_future") | (F.col("__place") <= periods)).drop("__place")

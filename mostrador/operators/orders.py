@@ -12,6 +12,8 @@ the version on the latest-fetched page counts (ties: larger ``page_id``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ SHOPIFY_KEPT_STATUSES = ["paid", "partially_refunded"]
 # Shopify store time is UTC-06:00.
 SHOPIFY_UTC_OFFSET_HOURS = -6.0
 
+# Where each page source says when an order was created.
+CREATED = {"ml": "date_created", "shopify": "created_at"}
+
 LINE_COLUMNS = [
     "store_id",
     "mkp_name",
@@ -396,11 +401,30 @@ def product_summary(liverpool_report: DataFrame, listing_map: DataFrame) -> Data
     )
 
 
-def orders_created_between(current: DataFrame, source: str, start, end) -> DataFrame:
+def orders_created_between(current: DataFrame, source: str, start: dt.date, end: dt.date) -> DataFrame:
     """Current orders whose creation instant falls on an inclusive range of
     UTC days (Mercado Libre) or of days at the store's UTC-06:00 offset
-    (Shopify), as a marketplace API would return them."""
-    created = F.col("order.date_created") if source == "ml" else F.col("order.created_at")
+    (Shopify), as a marketplace API would return them.  Orders without an id or
+    without a creation time at a stated offset are left out."""
+    if start > end:
+        raise ValueError(f"start {start} is after end {end}")
+    created = F.col("order")[CREATED[source]]
     offset = 0.0 if source == "ml" else SHOPIFY_UTC_OFFSET_HOURS
-    day = local_date_at_offset(F.when(created != "", created), offset)
-    return current.filter(day.between(F.lit(start), F.lit(end)))
+    day = local_date_at_offset(F.when(created.rlike(r"\d(Z|[+-]\d{2}:?\d{2})\s*$"), created), offset)
+    return current.filter(F.col("order_id").isNotNull() & day.between(F.lit(start), F.lit(end)))
+
+
+def created_order_list(current: DataFrame, source: str, start: dt.date, end: dt.date) -> DataFrame:
+    """:func:`orders_created_between` as a list: when each order was created, the
+    date its sales count for, its status and its number of lines."""
+    order = F.col("order")
+    status, items = ("status", "order_items") if source == "ml" else ("financial_status", "line_items")
+    return orders_created_between(current, source, start, end).select(
+        F.lit(source).alias("source"),
+        "order_id",
+        "store_id",
+        F.try_to_timestamp(order[CREATED[source]]).alias("created_at"),
+        order_date(order, source).alias("business_date"),
+        order[status].alias("status"),
+        F.coalesce(F.array_size(order[items]), F.lit(0)).alias("line_count"),
+    )

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.functions.dates import horizon_days
 from mostrador.operators import cashflow, forecast, kpis, orders, reshape, roas, totals
 from mostrador.schemas import MONEY, PRODUCTS
 from mostrador.sources.tables import Tables, table_scan as _table_scan
@@ -251,10 +252,23 @@ def cashflow_projection(spark, folder, periods: int = 15, past: int = 4):
     fc = forecast.forecast_series(
         weekly_revenue_series(spark, folder), ["store_id"], periods=periods, freq="weekly", past_periods_to_show=past
     )
-    hist = cashflow.cashflow_history(rev, exp, banks)
+    hist = cashflow.clean_cashflow(cashflow.cashflow_history(rev, exp, banks))
     return cashflow.cashflow_projection(fc, hist, cashflow.real_balances(banks))
 
 
+def planned_expense_cover(spark, folder, as_of=REPORT_AS_OF):
+    """Whether each planned expense is covered by its store's projected balance."""
+    return cashflow.planned_expense_cover(upcoming_expenses(spark, folder, as_of), cashflow_projection(spark, folder))
+
+
+def summary_forecast(spark, folder, past_spans: int = 4, periods: int = 5, custom_days: int = 10):
+    """Recent and forecast revenue by day, week, month and a span of days."""
+    series = totals.resample_series(totals.sales_daily_totals(_t(spark, folder).daily_revenue), "sales_total", "daily")
+    ahead = max(horizon_days(grain, periods, custom_days) for grain in ("month", "custom"))
+    daily = forecast.forecast_series(series, ["store_id"], periods=ahead, freq="daily", past_periods_to_show=None)
+    return forecast.spans_around_today(daily, past_spans, periods, custom_days)
+
+
 def forecast_detail(spark, folder, periods: int = 15, past: int = 4):
     """Weekly and monthly revenue and units of every store, forecast beside the actuals."""
     t = _t(spark, folder)
@@ -326,6 +340,14 @@ def shopify_by_day(spark, folder):
     return orders.shopify_by_day(t.shopify_order_pages, t.title_rules)
 
 
+def orders_created_between(spark, folder, start=REFRESH_START, end=REFRESH_END):
+    """Orders of both page sources created in a range of days, whatever their status."""
+    t = _t(spark, folder)
+    return orders.created_order_list(orders.current_ml_orders(t.ml_order_pages), "ml", start, end).unionByName(
+        orders.created_order_list(orders.current_shopify_orders(t.shopify_order_pages), "shopify", start, end)
+    )
+
+
 def shopify_order_lines(spark, folder):
     t = _t(spark, folder)
     return orders.shopify_order_lines(t.shopify_order_pages, t.title_rules)
