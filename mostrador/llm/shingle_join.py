@@ -27,14 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.llm.graph import components
-from mostrador.llm.staging import discard, small, stage
+from mostrador.llm.staging import at_most, discard, small, stage
 from mostrador.llm.words import distinct, find_words, mix, shingle_hashes, slices
 
 FREQUENT_SHINGLES = 1 << 18  # only the order within a set depends on it, never the result
 BITMAP_LONGS = 16  # of the shortest bitmap; a set of n shingles has 2n bits or more
 BRIEF_LONGS = 4  # of the bitmap that prefix rows carry along
 MOST_SEEN = 100_000  # sets that a task remembers, to pass over their copies
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+COUNTED_AT_ONCE = 3_000_000  # shingles among which a task looks for frequent ones
 PAIRS_PER_BATCH = 256  # pairs sent to a worker at once, each with two whole sets
 CHAIN_REACH = (1, 8)  # how far apart in a chain two classes are tried, by round
 
@@ -71,28 +71,31 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def profile(documents: DataFrame, size: int) -> DataFrame:
-    """Per document its set's size and fingerprint; besides, rows
-    with ``shingle`` and ``documents``: shingles that recur within a batch."""
+    """Per document its set's size and fingerprint; besides, rows with
+    ``shingle`` and ``documents``: shingles that recur among some of a task's
+    texts."""
+    names = ["id", "n_shingles", "print", "shingle", "documents"]
+
+    def often(held: list[np.ndarray]) -> pa.RecordBatch:
+        every = np.concatenate([*held, np.zeros(0, np.uint64)])
+        every.sort()
+        found = every[3:][every[3:] == every[:-3]]  # those in four texts or more, three times less
+        at = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+        counts = np.diff(at, append=len(found)) + 3
+        empty = pa.nulls(len(at), pa.int64())
+        return pa.RecordBatch.from_arrays([empty, empty, empty, _signed(found[at]), pa.array(counts.astype(np.int64))], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, 1, 1 << 24)):
+        held: list[np.ndarray] = []
+        for part in (part for batch in batches for part in slices(batch, 1)):
             sets = list(shingle_sets(part, size))
-            rows = len(sets)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_print(s) for s in sets], pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64())],
-                names=["id", "n_shingles", "print", "shingle", "documents"],
-            )
-            every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-            del sets
-            every.sort()
-            often = every[3:][every[3:] == every[:-3]]  # those in four texts or more, three times less
-            at = np.flatnonzero(np.concatenate(([True], often[1:] != often[:-1]))) if len(often) else np.zeros(0, np.int64)
-            counts = np.diff(np.append(at, len(often))) + 3
-            rows = len(at)
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), _signed(often[at]), pa.array(counts.astype(np.int64))],
-                names=["id", "n_shingles", "print", "shingle", "documents"],
-            )
+            empty = pa.nulls(len(sets), pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_print(s) for s in sets], pa.int64()), empty, empty], names=names)
+            held += sets
+            if sum(map(len, held)) >= COUNTED_AT_ONCE:
+                yield often(held)
+                held.clear()
+        yield often(held)
 
     return documents.mapInArrow(run, _PROFILE)
 
@@ -195,13 +198,8 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     needed = small(possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct())
     sets = sets.select("id", "shingles").join(needed, "id", "left_semi")
     x, y = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
-    conf = sets.sparkSession.conf
-    usual = conf.get(BATCH_ROWS)
-    conf.set(BATCH_ROWS, min(int(usual), PAIRS_PER_BATCH) if int(usual) > 0 else PAIRS_PER_BATCH)
-    try:
+    with at_most(sets.sparkSession, PAIRS_PER_BATCH):
         links = stage(possible.join(x, "a").join(y, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a bigint, b bigint"))
-    finally:
-        conf.set(BATCH_ROWS, usual)
     discard(possible)
     return links
 

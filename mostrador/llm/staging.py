@@ -7,7 +7,9 @@ executor costs a re-read of files, never a recomputation of earlier steps.
 from __future__ import annotations
 
 import atexit
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,22 @@ from pyspark.sql import functions as F
 from mostrador.plans.refresh import shared_root
 
 BROADCAST_ROWS = 500_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = 1000  # rows sent to a Python worker at a time; both sides hold them in memory
 _made: dict[str, SparkSession] = {}
 
 
+@contextlib.contextmanager
+def at_most(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send Python workers no more than ``rows`` rows at a time meanwhile."""
+    usual = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, min(int(usual), rows) if int(usual) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared folder and
     return the written table.  The folder goes when the process ends, or
@@ -25,7 +40,8 @@ def stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_root(spark)}/mostrador-llm/{uuid.uuid4().hex}"
     _made[path] = spark
-    df.write.parquet(path)
+    with at_most(spark, TEXTS_AT_ONCE):
+        df.write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     table.staged_path = path
     return table

@@ -88,6 +88,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def release_memory() -> None:
     """Give freed memory back to the system.  Workers outlive their tasks, and
     the C library would hold on to what large arrays took."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
