@@ -281,14 +281,15 @@ def shopify_lines_from_orders(orders: DataFrame, title_rules: DataFrame, carry:
 def _explode_rule_products(lines: DataFrame) -> DataFrame:
     """One row per line and product of its rule (a kit gives three rows).
 
-    Lines without a rule keep one row with a NULL product.  Every product
+    ``part`` numbers the products of a line.  Lines without a rule keep one row
+    with a NULL product.  Every product
     gets the full quantity.  With fixed accessory prices the accessories get
     ``unit_price * quantity`` and the device ``max(amount - their sum, 0)``;
     other multi-product rules split the amount equally, and the first products
     get a cent more where it doesn't come out even.
     """
     products = F.coalesce(F.col("rule.products"), F.array(F.lit(None).cast("string")))
-    df = lines.select("*", F.posexplode(products).alias("__place", "product"))
+    df = lines.select("*", F.posexplode(products).alias("part", "product"))
     fixed = F.col("rule.fixed_prices")
     qty = F.col("quantity")
     fixed_unit = F.try_element_at(F.map_from_entries(fixed), F.col("product"))
@@ -298,7 +299,7 @@ def _explode_rule_products(lines: DataFrame) -> DataFrame:
     n = F.size(F.col("rule.products"))
     cents = (F.col("line_amount") * 100).cast("bigint")
     spare = F.pmod(cents, n)
-    even_share = ((cents - spare).cast("decimal(20,0)") / n + (F.col("__place") < spare).cast("int")) / 100
+    even_share = ((cents - spare).cast("decimal(20,0)") / n + (F.col("part") < spare).cast("int")) / 100
     amount = (
         F.when(F.col("rule").isNull(), F.col("line_amount"))
         .when(fixed.isNull() & (n <= 1), F.col("line_amount"))
@@ -306,7 +307,7 @@ def _explode_rule_products(lines: DataFrame) -> DataFrame:
         .when(fixed_unit.isNotNull(), fixed_unit * qty)
         .otherwise(F.greatest(F.col("line_amount") - fixed_total, F.lit(0)))
     ).cast(MONEY)
-    return df.withColumn("amount", amount).withColumn("units", qty).drop("__place")
+    return df.withColumn("amount", amount).withColumn("units", qty)
 
 
 # --------------------------------------------------------------------------

@@ -530,7 +530,7 @@ def _stream_pages(spark, folder, store):
     from mostrador.streaming.order_pages import input_identity, run_page_stream
 
     paths = {source: table_path(folder, f"{source}_order_pages") for source in ("ml", "shopify")}
-    store = store or TableStore(spark, f"{shared_root(spark)}/mostrador-streams/{input_identity(spark, *paths.values())}")
+    store = store or TableStore(spark, f"{shared_root(spark)}/mostrador-order-streams/{input_identity(spark, *paths.values())}")
     rules = _t(spark, folder).title_rules
     for source, path in paths.items():
         run_page_stream(spark, source, path, rules, store)

@@ -1,50 +1,41 @@
 """Keep current order versions and daily figures up to date as pages land.
 
-Landed pages of one marketplace are read as a file stream and flattened,
-without any state, into two kinds of rows: one *version* row per order on a
-page, and one *line* row per kept order line and product (classified and
-priced by the same expressions as the batch loaders), each tagged with the
-version's key ``(fetched_at, page_id, position)``.
-
-A stateful step (``transformWithStateInPandas`` over buckets of order ids,
-with a map state keyed by order id in the RocksDB state store) keeps each
-order's current version and the daily contribution of its kept lines.  When
-a newer version arrives it emits *deltas*: the old contribution with its
-sign flipped and the new one.  It also emits the order's current summary
-whenever the order is seen.  State is read and written only for the orders
-in a micro-batch, so a batch costs what its pages cost, however long the
-history; one Python call serves a whole bucket of orders.
-
-Each micro-batch (``foreachBatch``) sums the deltas per store, date and
+Landed pages of one marketplace are read as a file stream and flattened into
+two kinds of entries: one per *version* of an order on a page, and one per kept
+*line* and product of a version, classified and priced by the same expressions
+as the batch loaders.  A streaming aggregation by order id collects an order's
+entries, so Spark's own state store holds them and a batch reads and writes the
+state of its own orders only, however long the history.  Orders are refetched
+a few times at most, so the entries of one stay few.
+
+Entries say in which batch they were first seen.  That tells which version was
+current before the batch.  If another one is now, the lines of the old version
+are taken off the daily figures and those of the new one added.
+
+Each micro-batch (``foreachBatch``) sums these deltas per store, date and
 market and adds them to the daily-figures tables, one table per month, so a
-batch rewrites only the months its deltas touch; order summaries are
-appended to an order log.  Every commit is numbered by the batch id: a batch
-replayed after a failure finds its commits done, and the checkpoint resumes
-after the last batch, so pages are neither lost nor counted twice.
+batch rewrites only the months its deltas touch.  Order summaries go to an
+order log.  Every commit is numbered by the batch id: a batch replayed after a
+failure finds its commits done, and the checkpoint resumes after the last
+batch, so pages are neither lost nor counted twice.
+
+Version ``v`` of the order log holds the orders of the last ``v & -v`` batches up
+to ``v``, merged from the versions before it.  A reader thus needs no more than
+one version per binary digit of the newest, and an order is rewritten as seldom.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import sys
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from mostrador.operators import orders
 from mostrador.schemas import ML_ORDER_PAGE, MONEY, PRODUCTS, SHOPIFY_ORDER_PAGE
 from mostrador.sources.store import TableStore
 
-# The stateful step runs in Python workers; pickling this module's functions
-# by value ships them with each task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Per source: the page's array of orders, its schema, and the order fields
 # holding the status, the creation text and the lines.
 PAGE_SOURCES = {
@@ -52,181 +43,64 @@ PAGE_SOURCES = {
     "shopify": ("orders", SHOPIFY_ORDER_PAGE, "financial_status", "created_at", "line_items"),
 }
 
-# Narrow interface of the stateful step: version keys as numbers and
-# everything else as JSON text built and parsed on the JVM side, so each
-# order crosses into Python as a few plain columns.
-STEP_INPUT = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("fetched_us", T.LongType()),
-        T.StructField("page_id", T.LongType()),
-        T.StructField("pos", T.LongType()),
-        T.StructField("payload", T.StringType()),
-    ]
+PLACE = "struct<fetched_at:timestamp,page_id:bigint,pos:int,seen:bigint>"
+SUMMARY = "struct<store_id:bigint,status:string,created:string,line_count:int>"
+LINE = "struct<item_no:int,part:int,store_id:bigint,date:date,mkp_name:string,product:string,units:bigint,amount:decimal(18,2)>"
+ORDER_LOG = (
+    "source string, order_id bigint, store_id bigint, fetched_at timestamp, status string, created string, "
+    "line_count int, first_fetched_at timestamp, versions bigint, batch bigint"
 )
 
-STEP_OUTPUT = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("sign", T.LongType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("first_fetched_us", T.LongType()),
-        T.StructField("versions", T.LongType()),
-        T.StructField("fetched_us", T.LongType()),
-    ]
-)
 
-# JSON payload of a version row (the order's summary fields).
-VERSION_PAYLOAD = T.StructType(
-    [
-        T.StructField("store_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("created", T.StringType()),
-        T.StructField("line_count", T.IntegerType()),
-    ]
-)
+def _seen() -> Column:
+    """The time of the micro-batch, negated: of equal versions on a page that
+    lands twice, the one seen first is the greatest."""
+    return -F.unix_micros(F.current_timestamp())
 
-# JSON payload of a kept line (its daily contribution).
-LINE_PAYLOAD = T.StructType(
-    [
-        T.StructField("store_id", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("mkp_name", T.StringType()),
-        T.StructField("product", T.StringType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("amount", MONEY),
-    ]
-)
 
-ORDER_KEY = T.StructType([T.StructField("order_id", T.LongType())])
-
-STEP_STATE = T.StructType(
-    [
-        T.StructField("fetched_us", T.LongType()),
-        T.StructField("page_id", T.LongType()),
-        T.StructField("pos", T.LongType()),
-        T.StructField("first_us", T.LongType()),
-        T.StructField("pages", T.StringType()),
-        T.StructField("summary", T.StringType()),
-        T.StructField("contribution", T.StringType()),
-    ]
-)
+def _entries(source: str, pages: DataFrame, title_rules: DataFrame) -> DataFrame:
+    """Versions and kept lines of all orders on the pages.  ``place`` orders the
+    versions of an order."""
+    field, _, status, created, items = PAGE_SOURCES[source]
+    versions = pages.select("page_id", "store_id", "fetched_at", F.posexplode(field).alias("pos", "order"))
+    versions = versions.withColumn("order_id", F.col("order.id")).filter("order_id is not null")
+    flatten = orders.ml_lines_from_orders if source == "ml" else orders.shopify_lines_from_orders
+    lines = flatten(versions, title_rules, ("fetched_at", "page_id", "pos")).filter(F.col("reason") == "kept")
 
-_OUT_NAMES = [f.name for f in STEP_OUTPUT.fields]
-
-
-_IN_NAMES = [f.name for f in STEP_INPUT.fields]
-
-
-def advance(order_id: int, rows: list, prior: tuple | None) -> tuple[tuple, list]:
-    """One order's step: from its rows in this batch and its prior state,
-    return the new state and the rows to emit (contribution deltas, the old
-    lines with sign -1 and the new ones with +1, and the order's summary)."""
-    if prior is not None:
-        cur_f, cur_p, cur_pos, first, pages_json, summary, contrib_json = prior
-        current = (int(cur_f), int(cur_p), int(cur_pos))
-        pages = set(json.loads(pages_json))
-        contribution = json.loads(contrib_json)
-    else:
-        current, first, pages, summary, contribution = None, None, set(), None, []
-    versions = [(int(f), int(p), int(q), payload) for kind, _, f, p, q, payload in rows if kind == "v"]
-    pages |= {v[1] for v in versions}
-    batch_first = min(v[0] for v in versions)
-    first = batch_first if first is None else min(int(first), batch_first)
-    newest = max(versions)
-    out = []
-    if current is None or newest[:3] > current:
-        key3 = newest[:3]
-        new_contribution = [payload for kind, _, f, p, q, payload in rows if kind == "l" and (int(f), int(p), int(q)) == key3]
-        out += [("delta", None, -1, c, None, None, None) for c in contribution]
-        out += [("delta", None, 1, c, None, None, None) for c in new_contribution]
-        current, summary, contribution = key3, newest[3], new_contribution
-    out.append(("order", order_id, None, summary, int(first), len(pages), current[0]))
-    state = (current[0], current[1], current[2], int(first), json.dumps(sorted(pages)), summary, json.dumps(contribution))
-    return state, out
-
-
-def _rows_of(batches) -> list:
-    frames = list(batches)
-    df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    return list(zip(*[df[c].tolist() for c in _IN_NAMES]))
-
-
-def _frame(out: list) -> pd.DataFrame:
-    block = np.empty((len(out), len(_OUT_NAMES)), dtype=object)
-    block[:] = out
-    return pd.DataFrame(block, columns=_OUT_NAMES)
-
-
-class OrderVersions(StatefulProcessor):
-    """Per bucket of order ids: the current version of each order in a map
-    state keyed by order id.  One Python call handles every order of a bucket
-    in a micro-batch, while state is read and written per order."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.orders = handle.getMapState("orders", ORDER_KEY, STEP_STATE)
-
-    def handleInputRows(self, key, rows, timerValues):
-        by_order: dict[int, list] = {}
-        for r in _rows_of(rows):
-            by_order.setdefault(int(r[1]), []).append(r)
-        out = []
-        for order_id, order_rows in by_order.items():
-            state, emitted = advance(order_id, order_rows, self.orders.getValue((order_id,)))
-            self.orders.updateValue((order_id,), state)
-            out.extend(emitted)
-        yield _frame(out)
-
-    def close(self) -> None:
-        pass
-
-
-def _step_input(source: str, pages: DataFrame, title_rules: DataFrame) -> DataFrame:
-    field, _, status_f, created_f, lines_f = PAGE_SOURCES[source]
-    versions = pages.select("page_id", "store_id", "fetched_at", F.posexplode(field).alias("pos", "order")).select(
-        F.col("order.id").alias("order_id"),
-        "store_id",
-        "page_id",
-        F.unix_micros("fetched_at").alias("fetched_us"),
-        F.col("pos").cast("long").alias("pos"),
-        "order",
-    )
-    carry = ("page_id", "fetched_us", "pos")
-    if source == "ml":
-        lines = orders.ml_lines_from_orders(versions, title_rules, carry)
-    else:
-        lines = orders.shopify_lines_from_orders(versions, title_rules, carry)
-    version_rows = versions.select(
-        F.lit("v").alias("kind"),
-        "order_id",
-        "fetched_us",
-        "page_id",
-        "pos",
-        F.to_json(
-            F.struct(
-                F.col("store_id").alias("store_id"),
-                F.col(f"order.{status_f}").alias("status"),
-                F.col(f"order.{created_f}").alias("created"),
-                F.size(F.coalesce(F.col(f"order.{lines_f}"), F.array())).cast("int").alias("line_count"),
-            )
-        ).alias("payload"),
-    )
-    line_rows = lines.filter(F.col("reason") == "kept").select(
-        F.lit("l").alias("kind"),
-        F.col("order_id").cast("long").alias("order_id"),
-        "fetched_us",
-        "page_id",
-        "pos",
-        F.to_json(
-            F.struct(
-                "store_id", "date", "mkp_name", "product", F.col("units").cast("long").alias("units"),
-                F.col("amount").cast(MONEY).alias("amount"),
-            )
-        ).alias("payload"),
-    )
-    return version_rows.unionByName(line_rows).filter(F.col("order_id").isNotNull())
+    def entry(rows: DataFrame, summary: Column, line: Column) -> DataFrame:
+        place = F.struct("fetched_at", "page_id", "pos", _seen())
+        return rows.select(F.col("order_id").cast("bigint").alias("order_id"), place.cast(PLACE).alias("place"), summary.cast(SUMMARY).alias("summary"), line.cast(LINE).alias("line"))
+
+    line_count = F.size(F.coalesce(F.col("order")[items], F.array()))
+    summary = F.struct("store_id", F.col("order")[status], F.col("order")[created], line_count)
+    line = F.struct("item_no", "part", "store_id", "date", "mkp_name", "product", "units", "amount")
+    return entry(versions, summary, F.lit(None)).unionByName(entry(lines, F.lit(None), line))
+
+
+def collect_orders(entries: DataFrame) -> DataFrame:
+    """All entries of each order, and the time of the batch as ``seen``."""
+    collected = entries.groupBy("order_id").agg(F.collect_set(F.struct("place", "summary", "line")).alias("entries"))
+    return collected.select("order_id", "entries", _seen().alias("seen"))
+
+
+def _newest(versions: Column) -> Column:
+    return F.array_max(F.transform(versions, lambda e: F.struct(e["place"].alias("place"), e["summary"].alias("summary"))))
+
+
+def order_changes(collected: DataFrame) -> DataFrame:
+    """Per order of a batch: its ``versions``, the ``current`` one and
+    ``deltas``, the lines to take off (sign -1) and to add (sign 1)."""
+    versions = F.filter("entries", lambda e: e["summary"].isNotNull())
+    found = collected.withColumn("versions", versions).withColumn("current", _newest(F.col("versions")))
+    found = found.withColumn("before", _newest(F.filter("versions", lambda e: e["place"]["seen"] != F.col("seen"))))
+
+    def signed(place: Column, sign: int) -> Column:
+        lines = F.filter("entries", lambda e: e["line"].isNotNull() & e["place"].eqNullSafe(place))
+        return F.transform(lines, lambda e: F.struct(F.lit(sign).alias("sign"), e["line"].alias("line")))
+
+    old, new = F.col("before.place"), F.col("current.place")
+    deltas = F.when(~old.eqNullSafe(new), F.concat(signed(old, -1), signed(new, 1)))
+    return found.select("order_id", "versions", "current", deltas.alias("deltas"))
 
 
 def _facts_name(source: str, month: str) -> str:
@@ -260,53 +134,79 @@ def _month() -> Column:
     return F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("undated"))
 
 
-def apply_output(store: TableStore, source: str, out: DataFrame, batch_id: int) -> None:
-    """Commit one micro-batch of step output (idempotent per ``batch_id``)."""
+def add_deltas(store: TableStore, source: str, deltas: DataFrame, version: int) -> None:
+    """Add signed lines (``store_id, date, mkp_name, product, units, revenue,
+    lines``) to the daily figures, once per ``version``."""
+    wide = _wide_deltas(deltas).withColumn("__month", _month())
+    prefix = _facts_name(source, "")
+    months = [r["__month"] for r in wide.select("__month").distinct().collect()]
+    todo = [m for m in months if version not in store.versions(prefix + m)]
+    if not todo:
+        return
+    priors = []
+    for m in todo:
+        earlier = [v for v in store.versions(prefix + m) if v < version]
+        if earlier:
+            priors.append(store.version_path(prefix + m, earlier[-1]))
+    delta = wide.filter(F.col("__month").isin(*todo)).drop("__month")
+    old = store.spark.read.parquet(*priors) if priors else None
+    merged = _add(old, delta).withColumn("__month", _month())
+    store.commit_partitions(prefix, merged, "__month", version)
+
+
+def _latest(log: DataFrame) -> DataFrame:
+    rest = [c for c in log.columns if c != "order_id"]
+    latest = log.groupBy("order_id").agg(F.max_by(F.struct(*rest), "batch").alias("__r"))
+    return latest.select(*[F.col(c) if c == "order_id" else F.col(f"__r.{c}").alias(c) for c in log.columns])
+
+
+def log_orders(store: TableStore, source: str, rows: DataFrame, version: int) -> None:
+    """Commit a version of the order log: the orders of a batch and of the
+    versions that it takes over."""
+    log = _order_log_name(source)
+    done = store.versions(log)
+    if version in done:
+        return
+    span = version & -version
+    taken = [store.version_path(log, v) for v in _runs(version - 1) if v > version - span and v in done]
+    if taken:
+        rows = _latest(rows.unionByName(store.spark.read.schema(ORDER_LOG).parquet(*taken)))
+    store.commit(log, rows, version)
+
+
+def _runs(version: int) -> list[int]:
+    """The versions of an order log that together hold all batches up to one."""
+    found = []
+    while version > 0:
+        found.append(version)
+        version -= version & -version
+    return found
+
+
+def apply_batch(store: TableStore, source: str, collected: DataFrame, batch_id: int) -> None:
+    """Commit one micro-batch of collected orders (idempotent per ``batch_id``)."""
     version = batch_id + 1
-    out = out.persist()
+    changes = order_changes(collected).persist()
     try:
-        line = F.from_json("payload", LINE_PAYLOAD)
-        deltas = out.filter(F.col("kind") == "delta").select(
-            line["store_id"].alias("store_id"),
-            line["date"].alias("date"),
-            line["mkp_name"].alias("mkp_name"),
-            line["product"].alias("product"),
-            (line["units"] * F.col("sign")).alias("units"),
-            (line["amount"] * F.col("sign")).cast(MONEY).alias("revenue"),
-            F.col("sign").alias("lines"),
+        deltas = changes.select(F.inline("deltas"))
+        amounts = [(F.col("line.units") * F.col("sign")).alias("units"), (F.col("line.amount") * F.col("sign")).cast(MONEY).alias("revenue")]
+        add_deltas(store, source, deltas.select("line.store_id", "line.date", "line.mkp_name", "line.product", *amounts, F.col("sign").alias("lines")), version)
+        summary, pages = F.col("current.summary"), F.transform("versions", lambda e: e["place"]["page_id"])
+        rows = changes.select(
+            F.lit(source).alias("source"),
+            "order_id",
+            summary["store_id"].alias("store_id"),
+            F.col("current.place.fetched_at").alias("fetched_at"),
+            summary["status"].alias("status"),
+            summary["created"].alias("created"),
+            summary["line_count"].alias("line_count"),
+            F.array_min(F.transform("versions", lambda e: e["place"]["fetched_at"])).alias("first_fetched_at"),
+            F.size(F.array_distinct(pages)).cast("bigint").alias("versions"),
+            F.lit(version).cast("bigint").alias("batch"),
         )
-        wide = _wide_deltas(deltas).withColumn("__month", _month())
-        prefix = _facts_name(source, "")
-        months = [r["__month"] for r in wide.select("__month").distinct().collect()]
-        todo = [m for m in months if version not in store.versions(prefix + m)]
-        if todo:
-            priors = []
-            for m in todo:
-                earlier = [v for v in store.versions(prefix + m) if v < version]
-                if earlier:
-                    priors.append(store.version_path(prefix + m, earlier[-1]))
-            delta = wide.filter(F.col("__month").isin(*todo)).drop("__month")
-            old = store.spark.read.parquet(*priors) if priors else None
-            merged = _add(old, delta).withColumn("__month", _month())
-            store.commit_partitions(prefix, merged, "__month", version)
-        log = _order_log_name(source)
-        if version not in store.versions(log):
-            summary = F.from_json("payload", VERSION_PAYLOAD)
-            rows = out.filter(F.col("kind") == "order").select(
-                F.lit(source).alias("source"),
-                "order_id",
-                summary["store_id"].alias("store_id"),
-                F.timestamp_micros("fetched_us").alias("fetched_at"),
-                summary["status"].alias("status"),
-                summary["created"].alias("created"),
-                summary["line_count"].alias("line_count"),
-                F.timestamp_micros("first_fetched_us").alias("first_fetched_at"),
-                "versions",
-                F.lit(version).cast("long").alias("batch"),
-            )
-            store.commit(log, rows, version)
+        log_orders(store, source, rows, version)
     finally:
-        out.unpersist()
+        changes.unpersist()
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -336,8 +236,8 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def _use_rocksdb_state(spark: SparkSession) -> None:
-    """Per-order map state needs the RocksDB state store; choose it when the
-    session still uses the default provider."""
+    """The state of all orders outgrows an executor's memory, so keep it in
+    RocksDB where the session still uses the default provider."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
@@ -351,7 +251,6 @@ def run_page_stream(
     title_rules: DataFrame,
     store: TableStore,
     max_files_per_trigger: int = 100,
-    buckets: int = 1024,
 ) -> None:
     """Process every landed page file available now, then stop.  Run it
     again (or with another trigger) to pick up new files; progress and order
@@ -363,14 +262,10 @@ def run_page_stream(
         .parquet(_stream_path(spark, pages_path))
     )
     _use_rocksdb_state(spark)
-    bucketed = _step_input(source, pages, title_rules).withColumn(
-        "bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets))
-    )
-    step = bucketed.groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=OrderVersions(), outputStructType=STEP_OUTPUT, outputMode="Append", timeMode="None"
-    )
+    step = collect_orders(_entries(source, pages, title_rules))
     query = (
-        step.writeStream.foreachBatch(lambda df, bid: apply_output(store, source, df, bid))
+        step.writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: apply_batch(store, source, df, bid))
         .option("checkpointLocation", f"{store.root}/_streams/{source}")
         .trigger(availableNow=True)
         .start()
@@ -380,19 +275,11 @@ def run_page_stream(
 
 def current_order_table(store: TableStore, source: str) -> DataFrame:
     """Current version of every order seen by the stream of one source."""
-    paths = store.all_version_paths(_order_log_name(source))
-    if not paths:
-        return store.spark.createDataFrame(
-            [],
-            "source string, order_id bigint, store_id bigint, fetched_at timestamp, status string, created string, "
-            "line_count int, first_fetched_at timestamp, versions bigint",
-        )
-    log = store.spark.read.parquet(*paths)
-    cols = [c for c in log.columns if c not in ("order_id", "batch")]
-    latest = log.groupBy("order_id").agg(F.max_by(F.struct(*cols), "batch").alias("__r"))
-    return latest.select(
-        F.col("__r.source").alias("source"), "order_id", *[F.col(f"__r.{c}").alias(c) for c in cols if c != "source"]
-    )
+    log = _order_log_name(source)
+    done = store.versions(log)
+    if not done:
+        return store.spark.createDataFrame([], ORDER_LOG).drop("batch")
+    return _latest(store.spark.read.schema(ORDER_LOG).parquet(*[store.version_path(log, v) for v in _runs(done[-1]) if v in done])).drop("batch")
 
 
 def daily_facts_table(store: TableStore, source: str) -> DataFrame:

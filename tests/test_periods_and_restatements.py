@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mostrador.operators import cashflow, kpis, monitoring
 from mostrador.schemas import BANK_SNAPSHOTS, DAILY_REVENUE, EXPENSE_ENTRIES, ML_ORDER_PAGE, PRODUCTS, SHOPIFY_ORDER_PAGE
 from mostrador.sources.store import TableStore
-from mostrador.streaming.order_pages import STEP_OUTPUT, apply_output, daily_facts_table
+from mostrador.streaming.order_pages import add_deltas, daily_facts_table
 
 D = dt.date
 
@@ -74,17 +74,19 @@ def test_leaders_of_the_week_with_ties_negatives_and_an_empty_week(spark):
     assert weeks[1, "sales"] == (D(2024, 1, 7), 4, 3) and weeks[2, "sales"] == (D(2024, 1, 14), 0, 0)
 
 
+DELTA = "store_id bigint, date date, mkp_name string, product string, units bigint, revenue decimal(18,2), lines int"
+
+
 def _delta(sign, date, amount):
-    line = {"store_id": 1, "date": date, "mkp_name": "ml", "product": "ipl_cl", "units": 1, "amount": amount}
-    return ("delta", None, sign, json.dumps(line), None, None, None)
+    return (1, date, "ml", "ipl_cl", sign, Decimal(sign * amount), sign)
 
 
 def test_month_without_lines_is_emptied_and_unreadable_dates_do_not_stop(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
-    apply_output(store, "ml", spark.createDataFrame([_delta(1, "2024-01-05", 7), _delta(1, None, 2)], STEP_OUTPUT), 0)
+    add_deltas(store, "ml", spark.createDataFrame([_delta(1, D(2024, 1, 5), 7), _delta(1, None, 2)], DELTA), 1)
     sold = "units > 0"
     assert {(r.date, r.revenue) for r in daily_facts_table(store, "ml").filter(sold).collect()} == {(D(2024, 1, 5), 7), (None, 2)}
-    apply_output(store, "ml", spark.createDataFrame([_delta(-1, "2024-01-05", 7)], STEP_OUTPUT), 1)
+    add_deltas(store, "ml", spark.createDataFrame([_delta(-1, D(2024, 1, 5), 7)], DELTA), 2)
     assert {(r.date, r.revenue) for r in daily_facts_table(store, "ml").filter(sold).collect()} == {(None, 2)}
 
 

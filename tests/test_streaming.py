@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mostrador.operators import orders
 from mostrador.sources.store import TableStore
 from mostrador.sources.tables import Tables
-from mostrador.streaming.order_pages import current_order_table, daily_facts_table, run_page_stream
+from mostrador.streaming.order_pages import current_order_table, daily_facts_table, log_orders, run_page_stream, ORDER_LOG
 from tests.conftest import data_folder
 
 
@@ -62,3 +62,15 @@ def test_stream_job_equals_union_of_batch_jobs(spark):
     assert _rows(streamed) == _rows(batch)
     merged = jobs.order_version_merge(spark, folder)
     assert merged.groupBy("source", "order_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_order_log_keeps_the_latest_row_in_few_versions(spark, scratch_dir):
+    """Orders and their states are made up."""
+    store = TableStore(spark, scratch_dir)
+    for batch in range(1, 8):
+        rows = [("ml", order, 1, None, f"state {batch}", None, 1, None, batch, batch) for order in (0, batch)]
+        for _ in range(2):  # a replayed batch changes nothing
+            log_orders(store, "ml", spark.createDataFrame(rows, ORDER_LOG), batch)
+    current = current_order_table(store, "ml")
+    assert {r.order_id: r.status for r in current.collect()} == {0: "state 7"} | {n: f"state {n}" for n in range(1, 8)}
+    assert {name.split("/")[-2] for name in current.inputFiles()} == {"v000004", "v000006", "v000007"}
