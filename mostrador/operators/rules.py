@@ -1,13 +1,17 @@
 """Rule tables applied to order lines.
 
 Listings are joined, so their map may have any size.  Title rules are ordered
-configuration: they are read once and tried in turn on every title, inside the
-JVM.
+configuration: they are read once and applied to every title inside the JVM.  A
+few are tried in turn.  Many are found by an index: each rule is filed under one
+run of three characters that its titles must hold, so a title meets only the
+rules filed under its own runs.
 """
 
 from __future__ import annotations
 
 import json
+import zlib
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +47,35 @@ def attach_listing(df: DataFrame, key: Column, listing_map: DataFrame, channel:
     return hit.withColumns({"product": F.col("__entry.product"), "pack_size": F.col("__entry.pack_size")}).drop("__listing", "__entry")
 
 
+FEW_RULES = 50  # trying so many in turn costs less than looking them up
+RUN = 3
+
+
+def _runs(text: str) -> list[str]:
+    return [text[i : i + RUN] for i in range(len(text) - RUN + 1)]
+
+
+def _candidates(rules: list[dict], texts: Column) -> Column:
+    """Numbers of the rules that may match a title, among them all that do."""
+    if len(rules) <= FEW_RULES:
+        return F.from_json(F.lit(json.dumps([*range(len(rules))])), "array<int>")
+    needed = [{(rule["fold"], run) for term in rule["all_of"] for run in _runs(term)} for rule in rules]
+    common = Counter(run for runs in needed for run in runs)
+    found = F.from_json(F.lit(json.dumps([n for n, runs in enumerate(needed) if not runs])), "array<int>")
+    for fold, name in ((False, "lowered"), (True, "folded")):
+        shelves: list[list[int]] = [[] for _ in range(2 * len(rules))]
+        for n, runs in enumerate(needed):
+            if runs and rules[n]["fold"] == fold:
+                _, rarest = min(runs, key=lambda run: (common[run], run))
+                shelves[zlib.crc32(rarest.encode()) % len(shelves)].append(n)
+        if any(shelves):
+            index, text = F.from_json(F.lit(json.dumps(shelves)), "array<array<int>>"), texts[name]
+            places = F.sequence(F.lit(1), F.greatest(F.length(text) - RUN + 1, F.lit(1)))
+            shelf = lambda place: F.get(index, (F.crc32(F.substring(text, place, F.lit(RUN))) % len(shelves)).cast("int"))
+            found = F.concat(found, F.flatten(F.transform(places, shelf)))
+    return F.array_distinct(found)
+
+
 def title_match(title: Column, title_rules: DataFrame, source: str) -> Column:
     """First matching title rule of ``source`` as a struct
     ``(priority, products, fixed_prices)``, or NULL when none matches.
@@ -63,11 +96,12 @@ def title_match(title: Column, title_rules: DataFrame, source: str) -> Column:
     rules = F.from_json(F.lit(json.dumps(listed, default=str)), kind)
 
     def first_match(texts: Column) -> Column:
-        def holds(rule: Column) -> Column:
+        def holds(number: Column) -> Column:
+            rule = F.get(rules, number)
             text = F.when(rule["fold"], texts["folded"]).otherwise(texts["lowered"])
             return F.forall(rule["all_of"], text.contains) & ~F.exists(rule["none_of"], text.contains)
 
-        return F.get(F.filter(rules, holds), F.lit(0))["match"]
+        return F.get(rules, F.array_min(F.filter(_candidates(listed, texts), holds)))["match"]
 
     lowered = F.lower(title)
     texts = F.struct(lowered.alias("lowered"), fold_accents(lowered).alias("folded"))

@@ -1,5 +1,6 @@
 """Accents, dates and amounts at their edges.  Titles and lines are made up."""
 
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -27,6 +28,28 @@ def test_rules_and_titles_fold_alike(spark):
     assert [r[0] for r in titles.select(match["priority"]).collect()] == [1, 1, None, None]
 
 
+def test_many_rules_match_as_if_tried_in_turn(spark):
+    draw = random.Random(5)
+    syllables = ["na", "vá", "ja", "li", "so", "ñu", "º", " ", "x", "té"]
+    word = lambda most: "".join(draw.choices(syllables, k=draw.randint(1, most)))
+    rules = [("shopify", n, [word(4) for _ in range(draw.randint(1, 3))], [word(3)] * draw.randint(0, 1), [f"p{n}"], draw.random() < 0.5, None) for n in range(400)]
+    rules.append(("shopify", 400, [], ["na"], ["rest"], False, None))
+    titles = [word(14).upper() for _ in range(500)] + ["", "x"]
+
+    def expected(title):
+        texts = {False: title.lower(), True: without_accents(title.lower())}
+        for _, n, all_of, none_of, _, fold, _ in rules:
+            fit = lambda term: (without_accents(term) if fold else term) in texts[fold]
+            if all(map(fit, all_of)) and not any(map(fit, none_of)):
+                return n
+        return None
+
+    match = title_match(F.col("title"), spark.createDataFrame(rules, RULES), "shopify")
+    got = spark.createDataFrame([(t,) for t in titles], "title string").select("title", match["priority"].alias("n")).collect()
+    assert [r.n for r in got] == [expected(r.title) for r in got]
+    assert len({r.n for r in got}) > 20
+
+
 def test_equal_shares_add_up_to_the_amount(spark):
     amounts = [Decimal(x) for x in ("10.00", "0.01", "-10.00", "0.00", "9999999999999.99")]
     rows = spark.createDataFrame([(i, a, 1) for i, a in enumerate(amounts)], "line int, line_amount decimal(18,2), quantity int")
