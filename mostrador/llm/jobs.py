@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.llm import embedding_codes, host_rules, impact_search, language_model, merge_stream, mixing, packing, quality_model, secret_ledger, shingle_join, slot_sharding, token_files
-from mostrador.plans.refresh import run_store
+from mostrador.plans.refresh import run_store, shared_root
+from mostrador.sources.store import TableStore
+from mostrador.streaming.order_pages import input_identity
 
 GOOD_LABELS = "quality = 1 and toxic = 0"
 
@@ -22,6 +24,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def lasting_store(spark: SparkSession, folder: str) -> TableStore:
+    """What jobs on a folder's documents remember from one run to the next."""
+    return TableStore(spark, f"{shared_root(spark)}/mostrador-documents/{input_identity(spark, f'{folder}/documents.parquet')}")
+
+
 def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -59,9 +66,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents in 24 shards of near equal bytes."""
-    placed = slot_sharding.shard(read_documents(spark, folder), run_store(spark), 24)
+def document_shards(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Documents in 24 shards of near equal bytes.  The slot map in ``store``
+    is edited where sizes have changed since the last run."""
+    placed = slot_sharding.shard(read_documents(spark, folder), store or lasting_store(spark, folder), 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
@@ -75,9 +83,11 @@ def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return host_rules.judge(read_documents(spark, folder))
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in all documents, with a digest of those of the first three kinds."""
-    found = secret_ledger.scan(read_documents(spark, folder), f"{run_store(spark).root}/secret_ledger")
+def document_secrets(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Secrets in all documents, with a digest of those of the first three kinds.
+    Texts that the ledger in ``store`` already holds aren't scanned again."""
+    store = store or lasting_store(spark, folder)
+    found = secret_ledger.scan(read_documents(spark, folder), f"{store.root}/secret_ledger")
     plain = F.filter("spans", lambda s: s["rank"] < 3)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(secret_ledger.describe(plain), 256).alias("base_sha256"), secret_ledger.describe(F.col("spans")).alias("spans"))

@@ -8,6 +8,7 @@ every path that holds the blob.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,35 @@ _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 _LEDGER = f"blob string, rule_version int, spans {_SPANS}"
 
 
+BLOCK = 128  # items of an array handled together, so that long arrays aren't copied for each item
+
+
+def _blocks(items: Column) -> Column:
+    last = F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda block: F.slice(items, block * BLOCK + 1, F.lit(BLOCK)))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of an array of positive whole numbers."""
+
+    def extend(state: Column, value: Column) -> Column:
+        at = combine(state["at"], value)
+        return F.struct(at.alias("at"), F.concat(state["all"], F.array(at)).alias("all"))
+
+    def append(state: Column, block: Column) -> Column:
+        moved = F.transform(block["all"], lambda value: combine(state["at"], value))
+        return F.struct(combine(state["at"], block["at"]).alias("at"), F.concat(state["all"], F.array(moved)).alias("all"))
+
+    start = lambda kind: F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("all"))
+    inside = F.transform(_blocks(values), lambda block: F.aggregate(block, start("array<int>"), extend))
+    return F.flatten(F.aggregate(inside, start("array<array<int>>"), append, lambda state: state["all"]))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def find_spans(text: Column, rule: Rule, rank: int) -> Column:
     """Matches of a rule as (start, rank, kind, end) in code points.  The text
     between matches gives their places."""
@@ -58,15 +88,14 @@ def find_spans(text: Column, rule: Rule, rank: int) -> Column:
     held = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     matches = F.zip_with(F.transform(found, size), F.transform(held, size), lambda n, m: F.struct(n.alias("n"), m.alias("m")))
     steps = F.filter(F.zip_with(gaps, matches, lambda gap, x: F.struct(gap.alias("gap"), x["n"].alias("n"), x["m"].alias("m"))), lambda x: x["n"].isNotNull())
-    none = F.array().cast(_SPANS)
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), (start + x["n"]).alias("end")))
-        return F.struct((start + x["n"]).alias("at"), F.concat(state["spans"], F.when(x["m"] >= rule.least, span).otherwise(none)).alias("spans"))
+    def place(steps: Column) -> Column:
+        ends = _once(F.transform(steps, lambda x: x["gap"] + x["n"]), lambda sizes: _running(sizes, lambda a, b: a + b))
+        ended = F.zip_with(ends, steps, lambda end, x: F.struct(end.alias("end"), x["n"].alias("n"), x["m"].alias("m")))
+        span = lambda x: F.struct((x["end"] - x["n"]).alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), x["end"].alias("end"))
+        return F.transform(F.filter(ended, lambda x: x["m"] >= rule.least), span)
 
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), spans).otherwise(none)
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), _once(steps, place)).otherwise(F.array().cast(_SPANS))
 
 
 def scan(documents: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES, rule_version: int = RULE_VERSION) -> DataFrame:
@@ -98,11 +127,21 @@ def describe(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every span, or run of overlapping spans, replaced."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def cut(state: Column, s: Column) -> Column:
-        more = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], more).otherwise(state["out"]).alias("out"))
+    def cut(ends: Column) -> Column:
+        """Text to keep before each mark, from the end of all earlier spans."""
+        after = F.concat(F.array(F.lit(0)), ends)
+        kept = F.zip_with(F.slice(after, F.lit(1), F.size(ends)), spans, lambda at, s: F.struct(at.alias("at"), s["start"].alias("start")))
+        return F.filter(kept, lambda x: x["start"] >= x["at"])
+
+    def join(block: Column) -> Column:
+        first, last = block[0]["at"], F.element_at(block, -1)["start"]
+        marked = lambda part: F.transform(block, lambda x: F.concat(F.substring(part, x["at"] - first + 1, x["start"] - x["at"]), F.lit(mark)))
+        return _once(F.substring(text, first + 1, last - first), lambda part: F.array_join(marked(part), ""))
+
+    def replace(ends: Column) -> Column:
+        pieces = _once(cut(ends), lambda cuts: F.transform(_blocks(cuts), join))
+        return F.concat(F.array_join(pieces, ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
 
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, cut, rest))
+    reached = _once(F.transform(spans, lambda s: s["end"]), lambda ends: _running(ends, F.greatest))
+    return F.when(F.size(spans) == 0, text).otherwise(_once(reached, replace))

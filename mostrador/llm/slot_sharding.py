@@ -25,7 +25,24 @@ def virtual_slot(*keys: str, slots: int = SLOTS) -> Column:
 
 
 def rebalance(sizes: dict[int, int], shards: int, current: dict[int, int] | None = None, slack: float = 0.002) -> dict[int, int]:
-    """Shard of each slot.  Slots stay where ``current`` has them unless their
+    """Shard of each slot.  Slots move as long as that makes the fullest shard
+    smaller, so with unchanged sizes a second call moves none."""
+
+    def fullest(shard_of: dict[int, int]) -> int:
+        load = [0] * shards
+        for slot, size in sizes.items():
+            load[shard_of[slot]] += size
+        return max(load)
+
+    usable = current is not None and current.keys() >= sizes.keys() and max(current.values(), default=0) < shards
+    best = current if usable else _move(sizes, shards, current, slack)
+    while fullest(moved := _move(sizes, shards, best, slack)) < fullest(best):
+        best = moved
+    return best
+
+
+def _move(sizes: dict[int, int], shards: int, current: dict[int, int] | None, slack: float) -> dict[int, int]:
+    """Shard of each slot after one pass.  Slots stay where ``current`` has them unless their
     shard is gone or over its share by more than ``slack``; the others go,
     largest first, to the shard with the fewest bytes."""
     current = {slot: shard for slot, shard in (current or {}).items() if shard < shards}
@@ -50,6 +67,8 @@ def update_map(spark: SparkSession, store: TableStore, slot_sizes: DataFrame, sh
     current = {r.virtual_slot: r.shard for r in store.read(MAP_TABLE).collect()} if store.exists(MAP_TABLE) else None
     sizes = dict.fromkeys(range(slots), 0) | {r.virtual_slot: r.bytes for r in slot_sizes.collect()}
     shard_of = rebalance(sizes, shards, current)
+    if shard_of == current:
+        return store.read(MAP_TABLE)
     listed = json.dumps([shard_of[slot] for slot in range(slots)])
     version = spark.sql("SELECT posexplode(from_json(:map, 'array<int>')) AS (virtual_slot, shard)", args={"map": listed})
     store.commit(MAP_TABLE, version)
