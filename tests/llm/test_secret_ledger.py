@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mostrador.llm import jobs, secret_ledger, slot_sharding
+from mostrador.sources.store import TableStore
 
 PATTERNS = {
     "assign": re.compile(r"""([Pp]assword|(?i:passwd|secret|token|api_?key|password))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
@@ -95,3 +96,9 @@ def test_slots_settle(shards):
     assert slot_sharding.rebalance(sizes, shards, settled) == settled
     grown = slot_sharding.rebalance(sizes, shards + 1, settled)
     assert slot_sharding.rebalance(sizes, shards + 1, grown) == grown
+
+
+def test_no_documents_give_no_rows(spark, scratch_dir):
+    nothing = spark.createDataFrame([], "doc_id bigint, text string")
+    assert secret_ledger.scan(nothing, f"{scratch_dir}/ledger").count() == 0
+    assert slot_sharding.shard(nothing, TableStore(spark, f"{scratch_dir}/map"), 24).count() == 0
