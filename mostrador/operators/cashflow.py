@@ -152,6 +152,23 @@ def planned_expense_cover(expenses: DataFrame, projection: DataFrame) -> DataFra
     return as_of(weeks, expenses, "date").select("store_id", "date", "concept", "total", F.col("match.ds").alias("matched_ds"), *values, status.alias("status"))
 
 
+def shortfall_warnings(projection: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per store and scenario, the lowest projected balance after the store's
+    latest real one, the first week below 0 and the amount then missing at
+    worst.  Stores without a real balance or a later projected week are absent."""
+    anchor = balances.groupBy("store_id").agg(F.max("ds").alias("anchor_ds"), F.max_by("real_balance", "ds").alias("anchor_balance"))
+    scenarios = {"base": "projected_bank_balance", "min": "projected_bank_balance_min", "max": "projected_bank_balance_max"}
+    each = F.inline(F.array(*[F.struct(F.lit(name).alias("scenario"), F.col(c).alias("balance")) for name, c in scenarios.items()]))
+    weeks = projection.join(anchor, "store_id").filter("ds > anchor_ds").select("store_id", "anchor_ds", "anchor_balance", "ds", each)
+    lowest = weeks.groupBy("store_id", "scenario", "anchor_ds", "anchor_balance").agg(
+        F.max("ds").alias("last_ds"), F.min(F.struct("balance", "ds")).alias("lowest"), F.min(F.when(F.col("balance") < 0, F.col("ds"))).alias("shortfall_ds")
+    )
+    return lowest.select(
+        "store_id", "scenario", "anchor_ds", F.col("anchor_balance").cast(MONEY).alias("anchor_balance"), "last_ds", F.col("lowest.ds").alias("lowest_ds"),
+        F.col("lowest.balance").alias("lowest_balance"), "shortfall_ds", F.greatest(-F.col("lowest.balance"), F.lit(0.0)).alias("shortfall"),
+    )
+
+
 def rebucket_cashflow(
     daily: DataFrame, n_days: int, as_of: dt.date, future_buckets: int
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.dates import day_first_date, first_ten_chars_date, local_date_at_offset
 from mostrador.operators import orders
+from mostrador.operators.rules import title_matches
 from mostrador.schemas import MKP_AMAZON, MKP_LIVERPOOL, MKP_MERCADO_LIBRE, MKP_SHOPIFY, MONEY
 
 # Relative standard deviation asked of the distinct-count sketch.
@@ -187,3 +188,40 @@ def late_restatements(ml_pages: DataFrame, shopify_pages: DataFrame, title_rules
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def title_rule_audit(ml_pages: DataFrame, shopify_pages: DataFrame, title_rules: DataFrame) -> DataFrame:
+    """What each title rule matches and wins, and which rule takes most of the
+    lines that it matches but loses.
+
+    A rule that matches nothing is dead, one that wins little of what it matches
+    stands behind a rival.  Lines are summed per title first, so each title is
+    compared with the rules once, however often it was sold.
+    """
+    sold = {
+        "ml": orders.ml_titled_lines(orders.current_ml_orders(ml_pages)),
+        "shopify": orders.shopify_titled_lines(orders.current_shopify_orders(shopify_pages)),
+    }
+    hits = None
+    for source, lines in sold.items():
+        titles = lines.filter("dropped is null and raw_title is not null").groupBy(F.lower("raw_title").alias("lowered"), "title")
+        titles = titles.agg(F.count("*").alias("lines"), F.sum("line_amount").alias("amount"))
+        part = titles.select(F.lit(source).alias("source"), "title", "lines", "amount", title_matches(F.col("lowered"), title_rules, source).alias("rules"))
+        hits = part if hits is None else hits.unionByName(part)
+    won = F.col("priority") == F.col("winner")
+    contests = hits.select("source", "title", "lines", "amount", F.col("rules")[0].alias("winner"), F.explode(F.array_distinct("rules")).alias("priority"))
+    contests = contests.groupBy("source", "priority", "winner").agg(
+        F.sum("lines").alias("lines"), F.sum("amount").alias("amount"), F.count_distinct(F.when(won, F.col("title"))).alias("titles")
+    )
+    found = contests.groupBy("source", "priority").agg(
+        F.sum("lines").alias("matched"),
+        F.sum(F.when(won, F.col("lines"))).alias("won"),
+        F.sum("titles").alias("titles"),
+        F.sum(F.when(won, F.col("amount"))).alias("revenue"),
+        F.max(F.when(~won, F.struct("lines", (-F.col("winner")).alias("above")))).alias("rival"),
+    )
+    none = F.lit(0).cast("bigint")
+    return title_rules.select("source", "priority").join(found, ["source", "priority"], "left").select(
+        "source", "priority", *[F.coalesce(c, none).alias(c) for c in ("matched", "won", "titles")],
+        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"), (-F.col("rival.above")).alias("top_rival"),
+    )

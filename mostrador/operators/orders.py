@@ -108,8 +108,9 @@ def order_date(order: Column, source: str) -> Column:
 # --------------------------------------------------------------------------
 
 
-def amazon_lines(report: DataFrame, listing_map: DataFrame) -> DataFrame:
-    """Amazon report lines with product, units, amount and keep/drop reason.
+def amazon_lines(report: DataFrame, listing_map: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Amazon report lines with product, units, amount and keep/drop reason;
+    ``carry`` names extra report columns kept on every line.
 
     Kept: trimmed status exactly 'Shipped' and a known SKU (trimmed,
     upper-cased).  Units are quantity times the listing's pack size; the
@@ -126,6 +127,7 @@ def amazon_lines(report: DataFrame, listing_map: DataFrame) -> DataFrame:
         "store_id",
         F.lit(MKP_AMAZON).alias("mkp_name"),
         F.col("amazon_order_id").alias("order_id"),
+        *carry,
         "report_file",
         "line_no",
         first_ten_chars_date("purchase_date").alias("date"),
@@ -136,8 +138,9 @@ def amazon_lines(report: DataFrame, listing_map: DataFrame) -> DataFrame:
     )
 
 
-def liverpool_lines(report: DataFrame, listing_map: DataFrame) -> DataFrame:
-    """Liverpool report lines with product, units, amount and reason.
+def liverpool_lines(report: DataFrame, listing_map: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Liverpool report lines with product, units, amount and reason; ``carry``
+    names extra report columns kept on every line.
 
     Refunded and cancelled lines are dropped (a NULL status is kept); the
     trimmed product name must equal a listing exactly.  Dates are read
@@ -157,6 +160,7 @@ def liverpool_lines(report: DataFrame, listing_map: DataFrame) -> DataFrame:
         "store_id",
         F.lit(MKP_LIVERPOOL).alias("mkp_name"),
         F.col("numero_de_pedido").alias("order_id"),
+        *carry,
         "report_file",
         "line_no",
         "fecha",
@@ -181,6 +185,12 @@ def ml_lines(ml_pages: DataFrame, title_rules: DataFrame) -> DataFrame:
 def ml_lines_from_orders(orders: DataFrame, title_rules: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """``ml_lines`` over current orders (the output of ``current_ml_orders``);
     ``carry`` names extra order columns kept on every line."""
+    return _classified(ml_titled_lines(orders, carry), title_rules, "ml")
+
+
+def ml_titled_lines(orders: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Order items with title and amount, before any rule; ``dropped`` says why
+    one doesn't count, whatever its title."""
     paid = F.coalesce(F.col("order.paid_amount") > 0, F.lit(False))
     items = orders.select(
         "store_id",
@@ -198,8 +208,7 @@ def ml_lines_from_orders(orders: DataFrame, title_rules: DataFrame, carry: tuple
         F.col("paid_amount"),
     ).cast(MONEY)
     title = F.col("it.item.title")
-    match = title_match(title, title_rules, "ml")
-    lines = items.select(
+    return items.select(
         "store_id",
         F.lit(MKP_MERCADO_LIBRE).alias("mkp_name"),
         F.col("order_id").cast("string").alias("order_id"),
@@ -210,10 +219,8 @@ def ml_lines_from_orders(orders: DataFrame, title_rules: DataFrame, carry: tuple
         F.lower(title).alias("title"),
         qty.cast("long").alias("quantity"),
         amount.alias("line_amount"),
-        match.alias("rule"),
-        F.when(~F.col("paid"), "unpaid").when(match.isNull(), "no_rule").otherwise("kept").alias("reason"),
+        F.when(~F.col("paid"), "unpaid").alias("dropped"),
     )
-    return _explode_rule_products(lines)
 
 
 def discount_sum(discounts: Column) -> Column:
@@ -240,6 +247,12 @@ def shopify_lines(shopify_pages: DataFrame, title_rules: DataFrame) -> DataFrame
 def shopify_lines_from_orders(orders: DataFrame, title_rules: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """``shopify_lines`` over current orders (``current_shopify_orders``);
     ``carry`` names extra order columns kept on every line."""
+    return _classified(shopify_titled_lines(orders, carry), title_rules, "shopify")
+
+
+def shopify_titled_lines(orders: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Line items with title and amount, before any rule; ``dropped`` says why
+    one doesn't count, whatever its title."""
     status_ok = F.coalesce(F.col("order.financial_status").isin(*SHOPIFY_KEPT_STATUSES), F.lit(False))
     created = F.col("order.created_at")
     items = orders.select(
@@ -255,8 +268,7 @@ def shopify_lines_from_orders(orders: DataFrame, title_rules: DataFrame, carry:
     gross = F.coalesce(F.col("it.price"), F.lit(0)) * qty
     line_amount = F.greatest(gross - discount_sum(F.col("it.discount_allocations")), F.lit(0)).cast(MONEY)
     raw_title = F.coalesce(F.nullif(F.col("it.name"), F.lit("")), F.col("it.title"))
-    match = title_match(raw_title, title_rules, "shopify")
-    lines = items.select(
+    return items.select(
         "store_id",
         F.lit(MKP_SHOPIFY).alias("mkp_name"),
         F.col("order_id").cast("string").alias("order_id"),
@@ -268,14 +280,15 @@ def shopify_lines_from_orders(orders: DataFrame, title_rules: DataFrame, carry:
         fold_accents(F.lower(raw_title)).alias("title"),
         qty.cast("long").alias("quantity"),
         line_amount.alias("line_amount"),
-        match.alias("rule"),
-        F.when(~F.col("status_ok"), "status")
-        .when(F.col("date").isNull(), "no_date")
-        .when(match.isNull(), "no_rule")
-        .otherwise("kept")
-        .alias("reason"),
+        F.when(~F.col("status_ok"), "status").when(F.col("date").isNull(), "no_date").alias("dropped"),
     )
-    return _explode_rule_products(lines)
+
+
+def _classified(lines: DataFrame, title_rules: DataFrame, source: str) -> DataFrame:
+    match = title_match(F.col("raw_title"), title_rules, source)
+    reason = F.coalesce("dropped", F.when(match.isNull(), "no_rule"), F.lit("kept"))
+    kept = [c for c in lines.columns if c != "dropped"]
+    return _explode_rule_products(lines.select(*kept, match.alias("rule"), reason.alias("reason")))
 
 
 def _explode_rule_products(lines: DataFrame) -> DataFrame:
@@ -315,20 +328,21 @@ def _explode_rule_products(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def daily_wide(lines: DataFrame) -> DataFrame:
-    """Kept lines summed per ``(store_id, date, mkp_name)`` with one units and
-    one revenue column per product, in one aggregation."""
+def daily_wide(lines: DataFrame, more_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Kept lines summed per ``(store_id, date, mkp_name)``, and ``more_keys`` if
+    any, with one units and one revenue column per product, in one aggregation."""
     kept = lines.filter(F.col("reason") == "kept")
     aggs = []
     for p in PRODUCTS:
         aggs.append(F.sum(F.when(F.col("product") == p, F.col("units"))).alias(f"units_{p}"))
     for p in PRODUCTS:
         aggs.append(F.sum(F.when(F.col("product") == p, F.col("amount"))).alias(f"revenue_{p}"))
-    wide = kept.groupBy("store_id", "date", "mkp_name").agg(*aggs)
+    wide = kept.groupBy("store_id", "date", "mkp_name", *more_keys).agg(*aggs)
     return wide.select(
         "store_id",
         "date",
         "mkp_name",
+        *more_keys,
         *[F.coalesce(F.col(f"units_{p}"), F.lit(0)).cast("long").alias(f"units_{p}") for p in PRODUCTS],
         *[F.coalesce(F.col(f"revenue_{p}"), F.lit(0)).cast(MONEY).alias(f"revenue_{p}") for p in PRODUCTS],
     )
@@ -354,6 +368,27 @@ def daily_facts(lines: DataFrame) -> DataFrame:
     return wide_to_facts(daily_wide(lines))
 
 
+def lines_counted_once(lines: DataFrame, sale: str) -> DataFrame:
+    """Kept report lines as sales, where several files may hold the same one.
+
+    ``lines`` come from reports; those equal in ``sale`` are the same sale.  It
+    counts as often as it stands in the file that has most of it; a repeated row
+    of one file and line number is one line.  Each sale comes twice: with
+    ``counted`` 'once' for its units and amount so counted, and 'each' for those
+    of all rows.  Sums are formed per file first, so no task gathers a sale's
+    lines.
+    """
+    keys = ["store_id", "mkp_name", "date", "product", sale]
+    kept = lines.filter("reason = 'kept'")
+    per_line = kept.groupBy(*keys, "report_file", "line_no").agg(
+        *[f(c).alias(name) for c in ("units", "amount") for f, name in ((F.min, c), (F.sum, f"all_{c}"))]
+    )
+    per_file = per_line.groupBy(*keys, "report_file").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in ("units", "amount", "all_units", "all_amount")])
+    sales = per_file.groupBy(*keys).agg(F.max(F.struct("n", "units", "amount")).alias("most"), F.sum("all_units").alias("units"), F.sum("all_amount").alias("amount"))
+    ways = [F.struct(F.lit("once").alias("counted"), F.col("most.units").alias("units"), F.col("most.amount").alias("amount")), F.struct(F.lit("each").alias("counted"), "units", "amount")]
+    return sales.select(*keys[:-1], F.lit("kept").alias("reason"), F.inline(F.array(*ways)))
+
+
 def amazon_by_day(report: DataFrame, listing_map: DataFrame) -> DataFrame:
     return daily_facts(amazon_lines(report, listing_map))
 

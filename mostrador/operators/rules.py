@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +86,18 @@ def title_match(title: Column, title_rules: DataFrame, source: str) -> Column:
     in the title and none of its ``none_of`` terms do; the lowest priority
     wins.
     """
+    return _look_up(title, title_rules, source, lambda rules, found: F.get(rules, F.array_min(found))["match"])
+
+
+def title_matches(title: Column, title_rules: DataFrame, source: str) -> Column:
+    """Priorities of all rules of ``source`` that match a title, the winner's
+    first; NULL for a NULL title."""
+    return _look_up(title, title_rules, source, lambda rules, found: F.transform(F.array_sort(found), lambda n: F.get(rules, n)["match"]["priority"]))
+
+
+def _look_up(title: Column, title_rules: DataFrame, source: str, pick: Callable[[Column, Column], Column]) -> Column:
+    """``pick`` of the rules in order of priority and the numbers of those that
+    match the title."""
     listed = []
     for r in title_rules.filter(F.col("source") == source).orderBy("priority").collect():
         fold = bool(r["fold_accents"])
@@ -95,14 +108,14 @@ def title_match(title: Column, title_rules: DataFrame, source: str) -> Column:
     kind = f"array<struct<fold:boolean,all_of:array<string>,none_of:array<string>,match:{MATCH_TYPE.simpleString()}>>"
     rules = F.from_json(F.lit(json.dumps(listed, default=str)), kind)
 
-    def first_match(texts: Column) -> Column:
+    def matching(texts: Column) -> Column:
         def holds(number: Column) -> Column:
             rule = F.get(rules, number)
             text = F.when(rule["fold"], texts["folded"]).otherwise(texts["lowered"])
             return F.forall(rule["all_of"], text.contains) & ~F.exists(rule["none_of"], text.contains)
 
-        return F.get(rules, F.array_min(F.filter(_candidates(listed, texts), holds)))["match"]
+        return pick(rules, F.filter(_candidates(listed, texts), holds))
 
     lowered = F.lower(title)
     texts = F.struct(lowered.alias("lowered"), fold_accents(lowered).alias("folded"))
-    return F.when(title.isNotNull(), F.transform(F.array(texts), first_match)[0])
+    return F.when(title.isNotNull(), F.transform(F.array(texts), matching)[0])

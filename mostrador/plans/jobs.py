@@ -248,10 +248,12 @@ def overview_window(spark, folder):
 
 
 def cashflow_projection(spark, folder, periods: int = 15, past: int = 4):
-    rev, exp, banks = _cash_inputs(spark, folder)
-    fc = forecast.forecast_series(
-        weekly_revenue_series(spark, folder), ["store_id"], periods=periods, freq="weekly", past_periods_to_show=past
-    )
+    return _projected_balances(*_cash_inputs(spark, folder), periods, past)
+
+
+def _projected_balances(rev, exp, banks, periods: int, past: int):
+    weekly = totals.resample_series(totals.sales_daily_totals(rev), "sales_total", "weekly")
+    fc = forecast.forecast_series(weekly, ["store_id"], periods=periods, freq="weekly", past_periods_to_show=past)
     hist = cashflow.clean_cashflow(cashflow.cashflow_history(rev, exp, banks))
     return cashflow.cashflow_projection(fc, hist, cashflow.real_balances(banks))
 
@@ -458,6 +460,26 @@ def load_all_and_report(spark, folder, store=None):
     return overview_kpis(spark, folder, store)
 
 
+def cash_shortfall_warning(spark, folder, periods: int = 15, past: int = 4, store=None):
+    """Load every export, sheet and entry, project each store's balance from the
+    tables just written and warn which stores run short, when and by how much.
+    The projection stays in the store as ``weekly_projection``."""
+    from mostrador.plans.refresh import current_table, load_everything, run_store
+
+    store = store or run_store(spark)
+    load_everything(spark, folder, store)
+    rev, exp, banks = (current_table(store, spark, folder, name) for name in ("daily_revenue", "expense_entries", "bank_snapshots"))
+    store.commit("weekly_projection", _projected_balances(rev, exp, banks, periods, past))
+    return cashflow.shortfall_warnings(store.read("weekly_projection"), cashflow.real_balances(banks))
+
+
+def single_count_reports(spark, folder, store=None):
+    """Daily figures of overlapping report files, each sale counted once."""
+    from mostrador.plans.refresh import single_count_reports as run
+
+    return run(spark, folder, store)
+
+
 # ---- overview and monitoring -------------------------------------------------
 
 
@@ -517,6 +539,23 @@ def unmatched_titles(spark, folder):
     return monitoring.unmatched_titles(t.ml_order_pages, t.shopify_order_pages, t.title_rules)
 
 
+def title_rule_audit(spark, folder):
+    """What each title rule matches and wins, and its strongest rival."""
+    from mostrador.operators import monitoring
+
+    t = _t(spark, folder)
+    return monitoring.title_rule_audit(t.ml_order_pages, t.shopify_order_pages, t.title_rules)
+
+
+def product_pairs(spark, folder):
+    """Products bought together in one order, across all marketplaces."""
+    from mostrador.operators.baskets import product_pairs as pairs
+    from mostrador.plans.refresh import SOURCES, source_lines
+
+    t = _t(spark, folder)
+    return pairs(*[source_lines(t, s) for s in SOURCES])
+
+
 # ---- streaming over landed pages ----------------------------------------------
 
 

@@ -171,6 +171,28 @@ def upsert_daily_facts(spark: SparkSession, folder: str, store: TableStore | Non
     return store.read("daily_units")
 
 
+def single_count_reports(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild the daily figures of report files that overlap, counting a sale in
+    several files once, and merge them into both stored tables.  Returns the daily
+    figures and what plain loading of every file would count beyond them."""
+    store, tables = store or run_store(spark), Tables(spark, folder)
+    sale = lambda *columns: F.struct(*columns).alias("sale")
+    amazon = tables.amazon_report.select("*", sale("amazon_order_id", "sku", "purchase_date", "quantity", "item_price"))
+    liverpool = tables.liverpool_report.select("*", sale("numero_de_pedido", "nombre_del_producto", "fecha", "cantidad", "subtotal_seller"))
+    both = None
+    for source, lines in (("amzn", orders.amazon_lines(amazon, tables.listing_map, ("sale",))), ("lvp", orders.liverpool_lines(liverpool, tables.listing_map, ("sale",)))):
+        part = orders.daily_wide(orders.lines_counted_once(lines, "sale"), ("counted",)).withColumn("source", F.lit(source))
+        both = part if both is None else both.unionByName(part)
+    store.commit("counted_reports", both)
+    both = store.read("counted_reports")
+    batch, _ = merge_wide(spark, folder, store, both.filter("counted = 'once'").drop("counted"), "single_count_batch")
+    once, each = orders.wide_to_facts(batch).alias("once"), orders.wide_to_facts(both.filter("counted = 'each'")).alias("each")
+    same = [F.col(f"once.{c}").eqNullSafe(F.col(f"each.{c}")) for c in (*DAILY_KEY, "product")]
+    return once.join(each, same).select(
+        "once.*", (F.col("each.units") - F.col("once.units")).alias("extra_units"), (F.col("each.revenue") - F.col("once.revenue")).cast(MONEY).alias("extra_revenue")
+    )
+
+
 def load_summary(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Load every marketplace into both stored tables and report rows,
     inserted and updated keys per source and table."""
