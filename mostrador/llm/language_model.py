@@ -5,8 +5,13 @@ ending.  The two classes before a word predict its class: their context vectors
 are added and multiplied with the class's vector.  Noise-contrastive estimation
 trains the vectors without normalising.  Scores are normalised exactly: as the
 two context positions add up, the sums over all classes for every pair of
-contexts are one product of two matrices.  Within its class, a word has the
-probability of its smoothed count.
+contexts are one product of two matrices.
+
+Within its class, a word has the probability of its smoothed count, changed by
+what stands before it: each of the more frequent words has a vector of its own
+that is multiplied with the context vector of the class before.  The more text
+there is, the more words have vectors.  These sums are exact too, as there are
+few classes before and few classes of several words.
 """
 
 from __future__ import annotations
@@ -26,20 +31,24 @@ from mostrador.llm.words import Words, find_words, slices
 CLASSES, ENDINGS = 1024, 192
 OWN = CLASSES - ENDINGS - 1  # words with a class of their own; class 0 is the end of a text
 KNOWN_WORDS = 1 << 18  # words whose counts every worker holds; the others are joined
+VECTORS = 8  # words with vectors of their own, for each root of the number of tokens
 DIMENSIONS = 16
 NOISE = 64
 SMOOTH = 0.1
+RATE, FIRM = 0.2, 3.0  # steps of the words' vectors, and what keeps those of rare words short
 
 
 @dataclass
 class Vocabulary:
-    """Counts of the most frequent words, sorted by hash, with their classes,
-    and totals of all words: texts, tokens (with ends), distinct tokens, and
-    per class the tokens and distinct words in it."""
+    """Counts of the most frequent words, sorted by hash, with their classes and
+    the places of their vectors (-1: none), and totals of all words: texts,
+    tokens (with ends), distinct tokens, and per class the tokens and distinct
+    words in it.  Words with vectors are in order of their classes."""
 
     hashes: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
+    places: np.ndarray
     texts: int
     tokens: int
     distinct: int
@@ -53,6 +62,16 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return at, self.hashes[at] == hashes
 
+    def with_vectors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Classes and counts of the words with vectors."""
+        some = np.flatnonzero(self.places >= 0)
+        some = some[np.argsort(self.places[some])]
+        return self.classes[some], self.counts[some]
+
+    def find_vectors(self, at: np.ndarray, known: np.ndarray, words: Words) -> np.ndarray:
+        """Place of each token's vector, with an end after each text."""
+        return np.insert(np.where(known, self.places[at] if len(self.places) else -1, -1), words.first[1:], -1)
+
     def classify(self, words: Words, at: np.ndarray, known: np.ndarray) -> np.ndarray:
         classes = 1 + OWN + _endings(words)
         classes[known] = self.classes[at[known]]
@@ -105,7 +124,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def read_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    vectors = int(VECTORS * ((counts.agg(F.sum("n")).first()[0] or 0) ** 0.5))
+    top = counts.orderBy(F.desc("n"), "word").limit(max(KNOWN_WORDS, OWN + vectors)).toArrow()
     word, n, ending = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), top["ending"].to_numpy()
     classes = np.where(np.arange(len(word)) < OWN, np.arange(len(word)) + 1, 1 + OWN + ending)
     tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -117,8 +137,10 @@ def read_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     np.subtract.at(words, 1 + OWN + ending[:own], 1)
     tokens[1 : own + 1], words[1 : own + 1] = n[:own], 1
     tokens[0], words[0] = texts, 1
+    places = np.full(len(word), -1)
+    places[OWN + np.argsort(classes[OWN : OWN + vectors], kind="stable")] = np.arange(len(classes[OWN : OWN + vectors]))
     order = np.argsort(word)
-    return Vocabulary(word[order], n[order], classes[order], texts, total + texts, distinct + (texts > 0), tokens, words)
+    return Vocabulary(word[order], n[order], classes[order], places[order], texts, total + texts, distinct + (texts > 0), tokens, words)
 
 
 def class_bias(vocabulary: Vocabulary) -> np.ndarray:
@@ -187,6 +209,73 @@ def train(texts: DataFrame, vocabulary: Vocabulary, batch_tokens: int = 4096) ->
     return np.array([r[1:] for r in mean], np.float32) if mean else Trainer(bias).model
 
 
+def word_contexts(model: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """What a class says about the word after it: its context vector, scaled so
+    that every dimension varies alike over the corpus."""
+    near, weights = model[:, :DIMENSIONS].astype(np.float64), vocabulary.class_tokens + SMOOTH
+    near = near - np.average(near, axis=0, weights=weights)
+    return (near / np.sqrt(np.average(near**2, axis=0, weights=weights) + 1e-9)).astype(np.float32)
+
+
+def train_words(texts: DataFrame, vocabulary: Vocabulary, contexts: np.ndarray, batch_tokens: int = 16384) -> np.ndarray:
+    """Vectors that tell a word from the others of its class by the class before.
+
+    Noise words come from the same class.  As the contexts stay as they are, each
+    partition solves a convex problem, and the average of their vectors, weighted
+    by the word's occurrences, is a solution for all."""
+    classes, counts = vocabulary.with_vectors()
+    names = [f"v{i}" for i in range(DIMENSIONS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(2)
+        vectors, steps, seen = np.zeros((len(counts), DIMENSIONS), np.float32), np.full((len(counts), DIMENSIONS), FIRM, np.float32), np.zeros(len(counts))
+        before = np.concatenate(([0.0], np.cumsum(counts, dtype=np.float64)))
+        low, high = before[np.searchsorted(classes, classes)], before[np.searchsorted(classes, classes, "right")]
+        for batch in batches:
+            for part in slices(batch, 0):
+                words = find_words(part.column(0))
+                at, known = vocabulary.find(words.hashes)
+                _, one, _, _ = with_ends(words, vocabulary.classify(words, at, known))
+                place = vocabulary.find_vectors(at, known, words)
+                order = random.permutation(np.flatnonzero(place >= 0))
+                for some in (order[k : k + batch_tokens] for k in range(0, len(order), batch_tokens)):
+                    real, context = place[some], contexts[one[some]]
+                    drawn = low[real] + random.random(len(real)) * (high[real] - low[real])
+                    rows = np.concatenate((real, np.minimum(np.searchsorted(before, drawn, "right") - 1, len(counts) - 1)))
+                    context = np.concatenate((context, context))
+                    chance = 1 / (1 + np.exp(-np.clip((context * vectors[rows]).sum(1), -30, 30)))
+                    chance[: len(real)] -= 1
+                    sort = np.argsort(rows, kind="stable")
+                    rows = rows[sort]
+                    first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+                    gradient, rows = np.add.reduceat((context * chance[:, None])[sort], first, axis=0), rows[first]
+                    steps[rows] += gradient * gradient
+                    vectors[rows] -= RATE * gradient / np.sqrt(steps[rows])
+                seen += np.bincount(place[order], minlength=len(counts))
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some]), *[pa.array(v) for v in vectors[some].T]], names=["place", "seen", *names])
+
+    vectors = np.zeros((len(counts), DIMENSIONS), np.float32)
+    if len(counts):
+        found = texts.mapInArrow(run, ", ".join(["place bigint, seen double", *[f"{n} float" for n in names]]))
+        mean = found.groupBy("place").agg(*[(F.sum(F.col(n) * F.col("seen")) / F.sum("seen")).cast("float").alias(n) for n in names]).toArrow()
+        vectors[mean["place"].to_numpy()] = np.stack([mean[n].to_numpy() for n in names], axis=1)
+    return vectors
+
+
+def word_sums(vocabulary: Vocabulary, contexts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """log10 of the weights of all words of each class, after each class."""
+    classes, counts = vocabulary.with_vectors()
+    total = np.tile(vocabulary.class_tokens + SMOOTH * (vocabulary.class_words + 1), (CLASSES, 1))
+    if len(counts):
+        held, first = np.unique(classes, return_index=True)
+        some = max(1, (1 << 24) // len(counts))
+        for low in range(0, CLASSES, some):
+            change = np.expm1(contexts[low : low + some] @ vectors.T) * (counts + SMOOTH)
+            total[low : low + some, held] += np.add.reduceat(change, first, axis=1)
+    return np.log10(total).astype(np.float32)
+
+
 def log_tables(model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """log10 weights of each class after each context, for both positions, with
     the nearer one's bias in it, and the log10 sums over all classes."""
@@ -210,7 +299,9 @@ def score(documents: DataFrame, training: Column, id_col: str = "doc_id", text_c
     vocabulary = read_vocabulary(counts, learned.count())
     model = train(learned, vocabulary)
     base_of = np.log10(vocabulary.tokens + SMOOTH * (vocabulary.distinct + 1))
-    class_of = np.log10(vocabulary.class_tokens + SMOOTH * (vocabulary.class_words + 1))
+    contexts = word_contexts(model, vocabulary)
+    vectors = train_words(learned, vocabulary, contexts)
+    class_of = word_sums(vocabulary, contexts, vectors)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (near, far), total = log_tables(model)
@@ -228,7 +319,10 @@ def score(documents: DataFrame, training: Column, id_col: str = "doc_id", text_c
                 count[inner] = np.where(known, vocabulary.counts[at] if len(vocabulary.counts) else 0, 0)
                 count[ends] = vocabulary.texts
                 word = np.log10(count + SMOOTH)
-                within = np.where(tokens <= OWN, 0, word - class_of[tokens])
+                place = vocabulary.find_vectors(at, known, words)
+                own = np.flatnonzero(place >= 0)
+                within = np.where(tokens <= OWN, 0, word - class_of[one, tokens])
+                within[own] += (contexts[one[own]] * vectors[place[own]]).sum(1) / np.log(10)
                 chance = near[one, tokens] + far[two, tokens] - total[one, two] + within
                 sums = [np.add.reduceat(x, first[:-1]) if len(first) > 1 else x for x in (word - base_of, chance, (count > 0).astype(np.int64))]
                 n = part.num_rows
