@@ -105,6 +105,7 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_codes.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
 
 
-def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents are like those labelled good and not toxic."""
-    return quality_model.classify(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), GOOD_LABELS)
+def document_quality(spark: SparkSession, folder: str, share: float = 0.5) -> DataFrame:
+    """Which documents are like those labelled good and not toxic, and a sample of
+    a ``share`` of all documents in proportion to that likeness."""
+    return quality_model.classify(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), GOOD_LABELS, share=share)

@@ -108,26 +108,40 @@ def weigh(documents: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: st
     return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, weight double")
 
 
-def classify(documents: DataFrame, labels: DataFrame, target: Column | str, least_weight: float = -2.0, temperature: float = 0.05, most_labelled: int = 200_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``documents``: id, ``log_weight`` and ``kept``.
+def classify(documents: DataFrame, labels: DataFrame, target: Column | str, least_weight: float = -2.0, temperature: float = 0.05, most_labelled: int = 200_000, id_col: str = "doc_id", text_col: str = "text", share: float | None = None) -> DataFrame:
+    """Per row of ``documents``: id, ``log_weight`` and ``kept``; with a ``share``
+    also ``drawn``.
 
     The models are fitted on ``most_labelled`` labelled documents or so at
     most; ``target`` is a condition on the columns of ``labels``.  As many
     documents are drawn as have ``least_weight``; a low ``temperature`` keeps
-    the noise from drawing much worse ones.  Null texts count as empty and
+    the noise from drawing much worse ones, so ``kept`` serves as a filter.
+    ``drawn`` is a sample of that share of the documents in proportion to their
+    importance, at temperature 1: likelier among good documents, possible for
+    all.  Repeated rows are weighed alike.  Null texts count as empty and
     weigh 0, as do all documents if nothing is labelled as target.
     """
     target = F.expr(target) if isinstance(target, str) else target
     labels = labels.select(F.col(id_col).alias("labelled"), F.coalesce(target, F.lit(False)).alias("target")).filter("labelled is not null")
-    share = most_labelled / max(labels.count(), 1)
-    if share < 1:
-        labels = labels.filter(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(1_000_000 * share))
+    fitted = most_labelled / max(labels.count(), 1)
+    if fitted < 1:
+        labels = labels.filter(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(1_000_000 * fitted))
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     labelled = texts.join(F.broadcast(labels), F.col("id") == F.col("labelled")).select("text", "target")
     weights = stage(weigh(documents, fit(labelled), id_col, text_col))
-    uniform = (F.pmod(F.xxhash64("id", F.lit(7)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    drawn = weights.withColumn("key", F.col("weight") / temperature - F.log(-F.log(uniform)))
-    rows, k = drawn.agg(F.count("*"), F.count(F.when(F.col("weight") > least_weight, 1))).first()
-    cut = drawn.agg(F.percentile_approx("key", (rows - k) / rows, 1_000_000)).first()[0] if 0 < k < rows else None
-    kept = F.lit(k > 0) if cut is None else F.col("key") > cut
-    return drawn.select(F.col("id").alias(id_col), F.col("weight").alias("log_weight"), kept.alias("kept"))
+    rows, k = weights.agg(F.count("*"), F.count(F.when(F.col("weight") > least_weight, 1))).first()
+    draws = [_draw(weights, rows, k, temperature, 7).alias("kept")]
+    if share is not None:
+        draws.append(_draw(weights, rows, round(share * rows), 1.0, 11).alias("drawn"))
+    return weights.select(F.col("id").alias(id_col), F.col("weight").alias("log_weight"), *draws)
+
+
+def _draw(weights: DataFrame, rows: int, k: int, temperature: float, seed: int) -> Column:
+    """Whether a row of ``weights`` is among ``k`` drawn without replacement, in
+    proportion to the exponential of its weight over ``temperature``: the k
+    largest sums of weight and Gumbel noise.  Equal ids get equal noise."""
+    if not 0 < k < rows:
+        return F.lit(k > 0)
+    uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    key = F.col("weight") / temperature - F.log(-F.log(uniform))
+    return key > weights.agg(F.percentile_approx(key, (rows - k) / rows, 1_000_000)).first()[0]
