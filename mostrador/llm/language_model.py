@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.llm.staging import stage
+from mostrador.llm.staging import TEXTS_AT_ONCE, at_most, stage
 from mostrador.llm.words import Words, find_words, slices
 
 CLASSES, ENDINGS = 1024, 192
@@ -297,10 +297,11 @@ def score(documents: DataFrame, training: Column, id_col: str = "doc_id", text_c
     learned = rows.filter("training").select("text")
     counts = stage(count_words(learned))
     vocabulary = read_vocabulary(counts, learned.count())
-    model = train(learned, vocabulary)
     base_of = np.log10(vocabulary.tokens + SMOOTH * (vocabulary.distinct + 1))
-    contexts = word_contexts(model, vocabulary)
-    vectors = train_words(learned, vocabulary, contexts)
+    with at_most(documents.sparkSession, TEXTS_AT_ONCE):
+        model = train(learned, vocabulary)
+        contexts = word_contexts(model, vocabulary)
+        vectors = train_words(learned, vocabulary, contexts)
     class_of = word_sums(vocabulary, contexts, vectors)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
