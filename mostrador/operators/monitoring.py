@@ -10,8 +10,8 @@ from mostrador.operators import orders
 from mostrador.operators.rules import title_matches
 from mostrador.schemas import MKP_AMAZON, MKP_LIVERPOOL, MKP_MERCADO_LIBRE, MKP_SHOPIFY, MONEY
 
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.02
+# Binary logarithm of the distinct-count sketch's size: a standard error of 1.6%.
+SKETCH_LOG_SIZE = 12
 # Accuracy parameter of the quantile sketch (rank error about 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -24,6 +24,8 @@ def approx_daily_orders(
 
     A HyperLogLog sketch per group is merged map-side, so a store with a
     third of all orders still shuffles only one small sketch per map task.
+    A sketch of few orders is a short list of them, and only some sketches are
+    held at a time, so many small groups don't fill a task's memory.
     """
     amzn = amazon_report.select(
         "store_id", F.lit(MKP_AMAZON).alias("mkp_name"), first_ten_chars_date("purchase_date").alias("date"), F.col("amazon_order_id").alias("oid")
@@ -42,8 +44,14 @@ def approx_daily_orders(
         F.col("o.id").cast("string").alias("oid"),
     )
     allrows = amzn.unionByName(lvp).unionByName(ml).unionByName(sh).filter(F.col("date").isNotNull() & F.col("oid").isNotNull())
-    return allrows.groupBy("store_id", "mkp_name", "date").agg(
-        F.approx_count_distinct("oid", DISTINCT_RSD).cast("long").alias("orders")
+    return order_sketches(allrows).select("store_id", "mkp_name", "date", F.hll_sketch_estimate("sketch").alias("orders"))
+
+
+def order_sketches(ids: DataFrame) -> DataFrame:
+    """A sketch of the distinct order ids (``oid``) per store, market and day."""
+    # Hashed first, as the sketch would ignore an empty id.
+    return ids.select("store_id", "mkp_name", "date", F.xxhash64("oid").alias("oid")).groupBy("store_id", "mkp_name", "date").agg(
+        F.hll_sketch_agg("oid", SKETCH_LOG_SIZE).alias("sketch")
     )
 
 

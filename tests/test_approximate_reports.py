@@ -4,6 +4,7 @@ import bisect
 
 import duckdb
 
+from mostrador.operators.monitoring import order_sketches
 from mostrador.plans import jobs
 from tests.compare import TABLES
 from tests.conftest import data_folder
@@ -88,3 +89,10 @@ def test_order_value_quantiles_ranks(spark):
             lo = bisect.bisect_left(vals, float(got) - 0.005)
             hi = bisect.bisect_right(vals, float(got) + 0.005)
             assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1
+
+
+def test_sketches_of_few_orders_are_small(spark):
+    ids = spark.range(3000).selectExpr("id % 1000 as store_id", "'ml' as mkp_name", "date'2026-01-05' as date", "if(id < 1000, '', string(id)) as oid")
+    found = order_sketches(ids).selectExpr("length(sketch) as bytes", "hll_sketch_estimate(sketch) as orders").collect()
+    assert len(found) == 1000 and {r.orders for r in found} == {3}
+    assert max(r.bytes for r in found) < 100
