@@ -112,22 +112,20 @@ def facts_reconciliation(stored_long: DataFrame, recomputed: DataFrame) -> DataF
     are returned.
     """
     key = ["store_id", "date", "mkp_name", "product"]
-
-    def side(df, tag):
-        return df.select(
-            "store_id", "date", F.lower(trim_ws("mkp_name")).alias("mkp_name"), "product",
-            F.col("units").cast("long").alias(f"units_{tag}"), F.col("revenue").cast(MONEY).alias(f"revenue_{tag}"),
-            *[F.lit(None).cast("long" if m == "units" else MONEY).alias(f"{m}_{other}") for m in ("units", "revenue") for other in ("stored", "recomputed") if other != tag],
-        )
-
-    both = side(stored_long, "stored").unionByName(side(recomputed, "recomputed"))
-    agg = both.groupBy(*key).agg(
-        *[F.coalesce(F.sum(f"{m}_{t}"), F.lit(0)).alias(f"{m}_{t}") for m in ("units", "revenue") for t in ("stored", "recomputed")]
-    )
-    return agg.select(
-        *key,
-        F.col("units_stored").cast("long").alias("units_stored"),
-        F.col("units_recomputed").cast("long").alias("units_recomputed"),
-        F.col("revenue_stored").cast(MONEY).alias("revenue_stored"),
-        F.col("revenue_recomputed").cast(MONEY).alias("revenue_recomputed"),
-    ).filter((F.col("units_stored") != F.col("units_recomputed")) | (F.col("revenue_stored") != F.col("revenue_recomputed")))
+    both = figures_to_compare(stored_long, "stored").unionByName(figures_to_compare(recomputed, "recomputed"))
+    sums = both.groupBy(*key).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in both.columns if c not in key])
+    differing = sums.filter("units_stored <> units_recomputed or cents_stored <> cents_recomputed")
+    revenue = [(F.col(f"cents_{t}").cast("decimal(20,0)") / 100).cast(MONEY).alias(f"revenue_{t}") for t in ("stored", "recomputed")]
+    return differing.select(*key, "units_stored", "units_recomputed", *revenue)
+
+
+def figures_to_compare(facts: DataFrame, tag: str) -> DataFrame:
+    """One side of :func:`facts_reconciliation`.  Revenue is in cents and cells
+    with neither units nor revenue are left out: they change no sum, and sums of
+    all cells of a wide table would fill a task's memory."""
+    sold = facts.select(
+        "store_id", "date", F.lower(trim_ws("mkp_name")).alias("mkp_name"), "product",
+        F.col("units").cast("long").alias("units"), (F.col("revenue").cast(MONEY) * 100).cast("long").alias("cents"),
+    ).filter("units <> 0 or cents <> 0")
+    sides = [F.when(F.lit(t == tag), F.col(m)).alias(f"{m}_{t}") for m in ("units", "cents") for t in ("stored", "recomputed")]
+    return sold.select("store_id", "date", "mkp_name", "product", *sides)

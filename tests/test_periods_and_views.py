@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.dates import horizon_days, lookback_start, period_start, span_days
 from mostrador.operators import cashflow, orders
-from mostrador.operators.reshape import facts_reconciliation
+from mostrador.operators.reshape import facts_reconciliation, figures_to_compare
 
 D = dt.date
 
@@ -81,3 +81,13 @@ def test_rebucket_by_week_and_month(spark):
         (True, D(2024, 1, 1), Decimal("12.00")),
         (True, D(2024, 2, 1), Decimal("9.00")),
     ]
+
+
+def test_empty_cells_are_not_summed_for_the_reconciliation(spark):
+    day = dt.date(2026, 1, 5)
+    rows = [(1, day, " ML ", "a", 2, 10.25), (1, day, "ml", "b", 0, 0.0), (1, day, "ml", "c", None, None), (1, day, "ml", "d", 0, -0.01), (1, day, "ml", "e", None, 3.0)]
+    facts = spark.createDataFrame(rows, "store_id bigint, date date, mkp_name string, product string, units bigint, revenue double")
+    assert sorted(r["product"] for r in figures_to_compare(facts, "stored").collect()) == ["a", "d", "e"]
+    none = facts.limit(0)
+    got = sorted((r.mkp_name, r["product"], r.units_stored, float(r.revenue_stored), r.units_recomputed, float(r.revenue_recomputed)) for r in facts_reconciliation(facts, none).collect())
+    assert got == [("ml", "a", 2, 10.25, 0, 0.0), ("ml", "d", 0, -0.01, 0, 0.0), ("ml", "e", 0, 3.0, 0, 0.0)]
