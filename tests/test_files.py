@@ -68,6 +68,21 @@ def test_cells_keep_separators_quotes_and_line_breaks(spark, scratch_dir):
     assert store.read("rejected_reports").count() == 1
 
 
+def test_report_files_are_read_once(spark, scratch_dir):
+    """Good lines and rejected files both come from the records in the store."""
+    for name, text in (("a.txt", AMZ_A), ("bad.txt", "sku\tquantity\nIPL-A\t1\n")):  # made up for the test
+        folder = f"{scratch_dir}/store_id=1/report_file={name}"
+        os.makedirs(folder)
+        with open(f"{folder}/part.txt", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    spark.createDataFrame([("amzn", "IPL-A", "ipl_cl", 1)], "channel string, listing string, product string, pack_size int").write.parquet(f"{scratch_dir}-seed/listing_map.parquet")
+    store = TableStore(spark, f"{scratch_dir}-store")
+    load_report_files(spark, f"{scratch_dir}-seed", {"amzn": scratch_dir}, store)
+    records = store.read("amzn_report_records")
+    assert sorted((r.report_file, r.line_no) for r in records.collect()) == [("a.txt", 1), ("a.txt", 2), ("bad.txt", 1), ("bad.txt", 2)]
+    assert [(r.report_file, r.missing_columns) for r in store.read("rejected_reports").collect()] == [("bad.txt", ["order-status", "purchase-date", "item-price"])]
+
+
 def test_json_pages(spark, scratch_dir):
     page = {
         "page_id": 1, "store_id": 3, "fetched_at": "2024-05-02T10:00:00Z",
