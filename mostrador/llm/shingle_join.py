@@ -6,6 +6,8 @@ least ``percent`` of their union.  The join never compares all documents:
 * documents with equal sets form a class, and only classes are joined;
 * each set is ordered rare shingles first; sets that similar must share one of
   the first few shingles (the prefix), so classes meet on those only;
+* shingles that the same classes share, such as those of a common passage,
+  bring the same pairs, so one of them stands for all;
 * set sizes, positions of the shared shingle and parity bitmaps of the sets
   bound the overlap from above and discard most pairs;
 * each pair that is left is verified once, on the whole sets.
@@ -32,7 +34,7 @@ from mostrador.llm.words import distinct, find_words, mix, shingle_hashes, slice
 
 FREQUENT_SHINGLES = 1 << 18  # only the order within a set depends on it, never the result
 BITMAP_LONGS = 16  # of the shortest bitmap; a set of n shingles has 2n bits or more
-BRIEF_LONGS = 4  # of the bitmap that prefix rows carry along
+BRIEF_LONGS = 16  # of the bitmap that prefix rows carry along
 MOST_SEEN = 100_000  # sets that a task remembers, to pass over their copies
 COUNTED_AT_ONCE = 3_000_000  # shingles among which a task looks for frequent ones
 PAIRS_PER_BATCH = 256  # pairs sent to a worker at once, each with two whole sets
@@ -135,6 +137,21 @@ def prefixes(documents: DataFrame, size: int, percent: int, frequent: np.ndarray
     return documents.mapInArrow(run, _PREFIX)
 
 
+def shared_shingles(prefix: DataFrame) -> DataFrame:
+    """Prefix rows of the shingles that several classes share, one per shingle
+    and class.  Of shingles with the same classes only the lowest is left: two
+    similar sets pass the filters at each shingle they share."""
+    by_class = Window.partitionBy("shingle").orderBy("n", "print")
+    so_far = by_class.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    of_class = F.struct("n", "print")
+    rows = prefix.select("*", F.lead(of_class).over(by_class).alias("after"), F.first(of_class).over(so_far).alias("lowest"))
+    rows = rows.filter((F.col("after") != of_class) | F.col("after").isNull() & (F.col("lowest") != of_class)).drop("after", "lowest")
+    together = Window.partitionBy("shingle")
+    rows = stage(rows.select("*", F.count("*").over(together).alias("held"), F.bit_xor(F.xxhash64("n", "print")).over(together).alias("holders")))
+    kept = rows.groupBy("held", "holders").agg(F.min("shingle").alias("shingle")).select("shingle")
+    return rows.drop("held", "holders").join(small(stage(kept)), "shingle", "left_semi")
+
+
 def _may_link(percent: int, a: str, b: str) -> Column:
     """Length and positional filter of two prefix rows with a common shingle."""
     n_a, n_b, i, j = (F.col(x) for x in (f"{a}.n", f"{b}.n", f"{a}.position", f"{b}.position"))
@@ -270,10 +287,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     classes = stage(known.groupBy(F.col("n_shingles").cast("int").alias("n"), "print").agg(F.min("id").alias("id")))
 
     prefix = prefixes(texts.filter("id is not null"), size, percent, shingles[order], frequent["documents"].to_numpy()[order])
-    neighbours = Window.partitionBy("shingle").orderBy("n", "print")
-    shared = prefix.select("*", F.lag("print").over(neighbours).alias("before"), F.lead("print").over(neighbours).alias("after"))
-    shared = shared.filter("before <> print or after <> print").join(small(classes.select("n", "print", "id")), ["n", "print"])
-    shared = stage(shared.select("shingle", "id", "n", "position").distinct())
+    shared = shared_shingles(prefix).join(small(classes.select("n", "print", "id")), ["n", "print"])
+    shared = stage(shared.select("shingle", "id", "n", "position"))
     sets = stage(member_sets(texts, shared.select("id").distinct(), size))
 
     owner = classes.select("n", "print", F.col("id").alias("component_id"))
