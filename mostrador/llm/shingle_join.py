@@ -10,7 +10,9 @@ least ``percent`` of their union.  The join never compares all documents:
   bring the same pairs, so one of them stands for all;
 * set sizes, positions of the shared shingle and parity bitmaps of the sets
   bound the overlap from above and discard most pairs;
-* each pair that is left is verified once, on the whole sets.
+* each pair that is left is verified once, on the whole sets.  Only the texts of
+  such pairs travel, and their sets are made where two of them meet: a text takes
+  a fraction of the room of its hashed shingles.
 
 The classes of each shingle are first tried in chains, shuffled per shingle and
 round.  Pairs that such links already connect need no check of their own; all
@@ -37,12 +39,12 @@ BITMAP_LONGS = 16  # of the shortest bitmap; a set of n shingles has 2n bits or
 BRIEF_LONGS = 16  # of the bitmap that prefix rows carry along
 MOST_SEEN = 100_000  # sets that a task remembers, to pass over their copies
 COUNTED_AT_ONCE = 3_000_000  # shingles among which a task looks for frequent ones
-PAIRS_PER_BATCH = 256  # pairs sent to a worker at once, each with two whole sets
+PAIRS_PER_BATCH = 256  # pairs sent to a worker at once, each with two whole texts
 CHAIN_REACH = (1, 8)  # how far apart in a chain two classes are tried, by round
 
 _PROFILE = "id bigint, n_shingles bigint, print bigint, shingle bigint, documents bigint"
 _PREFIX = "shingle bigint, n int, print bigint, position int"
-_SETS = "id bigint, n int, bitmap array<bigint>, brief array<bigint>, shingles binary"
+_BITMAPS = "id bigint, n int, bitmap array<bigint>, brief array<bigint>"
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -182,42 +184,47 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def member_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """Whole shingle sets of the documents with the given distinct ids."""
+def member_bitmaps(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """Set sizes and parity bitmaps of the documents with the given distinct ids."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, 1)):
             found = list(shingle_sets(part, size))
             bitmaps = [_parity_bitmap(s) for s in found]
             briefs = [np.bitwise_xor.reduce(b.reshape(-1, BRIEF_LONGS), 0) for b in bitmaps]
             longs = lambda rows: pa.array(rows, pa.list_(pa.int64()))
-            columns = [part.column(0), pa.array([len(s) for s in found], pa.int32()), longs(bitmaps), longs(briefs), pa.array([s.tobytes() for s in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "bitmap", "brief", "shingles"])
+            columns = [part.column(0), pa.array([len(s) for s in found], pa.int32()), longs(bitmaps), longs(briefs)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "bitmap", "brief"])
 
-    return documents.join(small(ids), "id", "left_semi").mapInArrow(sets, _SETS)
+    return documents.join(small(ids), "id", "left_semi").mapInArrow(run, _BITMAPS)
 
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verify(pairs: DataFrame, bitmaps: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the distinct pairs (a, b) whose whole sets are similar."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            texts = pa.concat_arrays([batch.column(2), batch.column(3)]).dictionary_encode()
+            sets = list(shingle_sets(pa.RecordBatch.from_arrays([texts.dictionary] * 2, names=["id", "text"]), size))
+            at = texts.indices.to_numpy()
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                both = np.sort(np.concatenate((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))))
+            for x, y in zip(at[: batch.num_rows], at[batch.num_rows :]):
+                both = np.sort(np.concatenate((sets[x], sets[y])))
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep, pa.bool_())) for k in (0, 1)], names=["a", "b"])
 
-    x, y = (sets.select(F.col("id").alias(k), F.struct("n", "bitmap").alias(f"set_{k}")) for k in "ab")
+    ends = small(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    bitmaps = bitmaps.join(ends, "id", "left_semi")
+    x, y = (bitmaps.select(F.col("id").alias(k), F.struct("n", "bitmap").alias(f"set_{k}")) for k in "ab")
     alike = _alike(percent, _bits_apart(F.col("set_a.bitmap"), F.col("set_b.bitmap")), F.col("set_a.n") + F.col("set_b.n"))
     possible = stage(pairs.join(x, "a").join(y, "b").filter(alike).select("a", "b"))
     needed = small(possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct())
-    sets = sets.select("id", "shingles").join(needed, "id", "left_semi")
-    x, y = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
-    with at_most(sets.sparkSession, PAIRS_PER_BATCH):
-        links = stage(possible.join(x, "a").join(y, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a bigint, b bigint"))
-    discard(possible)
+    texts = stage(documents.join(needed, "id", "left_semi"))
+    x, y = (texts.select(F.col("id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
+    with at_most(texts.sparkSession, PAIRS_PER_BATCH):
+        links = stage(possible.join(x, "a").join(y, "b").select("a", "b", "text_a", "text_b").mapInArrow(similar, "a bigint, b bigint"))
+    discard(possible, texts)
     return links
 
 
@@ -235,7 +242,7 @@ def _merged(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return joined, stage(renamed.withColumn("open", open_).filter("open").drop("open"))
 
 
-def link_classes(rows: DataFrame, sets: DataFrame, percent: int) -> list[DataFrame]:
+def link_classes(rows: DataFrame, bitmaps: DataFrame, documents: DataFrame, size: int, percent: int) -> list[DataFrame]:
     """Renamings of components, to be applied in turn, that join all classes
     connected by similar pairs.  ``rows`` holds the shared prefix shingles."""
     rows = stage(rows.withColumn("component_id", F.col("id")))
@@ -249,7 +256,7 @@ def link_classes(rows: DataFrame, sets: DataFrame, percent: int) -> list[DataFra
         else:
             held = rows.groupBy("shingle", "component_id").agg(F.count("*").alias("held"))
             largest = held.groupBy("shingle").agg(F.max_by("component_id", F.struct("held", "component_id")).alias("largest"))
-            rest = rows.join(largest, "shingle").join(small(sets.select("id", "brief")), "id")
+            rest = rows.join(largest, "shingle").join(small(bitmaps.select("id", "brief")), "id")
             apart = F.expr("x.shingle = y.shingle and x.component_id <> y.component_id and (y.component_id = y.largest or x.id < y.id)")
             bits = sum((F.bit_count(F.col("x.brief")[i].bitwiseXOR(F.col("y.brief")[i])) for i in range(BRIEF_LONGS)), F.lit(0))
             pairs = rest.filter("component_id <> largest").alias("x").join(rest.alias("y"), apart & _may_link(percent, "x", "y") & _alike(percent, bits, F.col("x.n") + F.col("y.n")))
@@ -257,7 +264,7 @@ def link_classes(rows: DataFrame, sets: DataFrame, percent: int) -> list[DataFra
         pairs = pairs.distinct()
         pairs = stage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)
-        links = verify(pairs, sets, percent)
+        links = verify(pairs, bitmaps, documents, size, percent)
         renaming, following = _merged(rows, links)
         renamings.append(renaming)
         discard(rows, links)
@@ -289,13 +296,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     prefix = prefixes(texts.filter("id is not null"), size, percent, shingles[order], frequent["documents"].to_numpy()[order])
     shared = shared_shingles(prefix).join(small(classes.select("n", "print", "id")), ["n", "print"])
     shared = stage(shared.select("shingle", "id", "n", "position"))
-    sets = stage(member_sets(texts, shared.select("id").distinct(), size))
+    bitmaps = stage(member_bitmaps(texts, shared.select("id").distinct(), size))
 
     owner = classes.select("n", "print", F.col("id").alias("component_id"))
-    for renaming in link_classes(shared, sets, percent):
+    for renaming in link_classes(shared, bitmaps, texts, size, percent):
         owner = owner.join(renaming.select(F.col("id").alias("component_id"), F.col("component_id").alias("merged")), "component_id", "left")
         owner = owner.select("n", "print", F.coalesce("merged", "component_id").alias("component_id"))
-    discard(shared, sets)
+    discard(shared, bitmaps)
     found = sized.join(owner, (F.col("n_shingles") == owner.n) & (sized.print == owner.print), "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
