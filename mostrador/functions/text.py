@@ -70,8 +70,9 @@ def _ranges(characters: list[str]) -> str:
 def fold_accents(c: Column | str) -> Column:
     """Remove accents as :func:`without_accents` does.
 
-    Most characters become one letter at most, which one translation does.  Only
-    texts with ligatures and the like are taken apart character by character.
+    ASCII texts stay as they are.  Most other characters become one letter at most,
+    which one translation does.  Only texts in which more than ASCII is left after
+    it are searched for ligatures and the like, and taken apart if they hold any.
     """
     source, target, several = _folded_characters()
     text = F.col(c) if isinstance(c, str) else c
@@ -86,4 +87,6 @@ def fold_accents(c: Column | str) -> Column:
 
     longer = _ranges(sorted([*several, *map(chr, _SYLLABLES)]))
     taken_apart = F.array_join(F.transform(F.split(text, ""), spread), "")
-    return F.translate(F.when(text.rlike(longer), taken_apart).otherwise(text), source, target)
+    plain = lambda t: F.octet_length(t) == F.length(t)
+    translated = F.translate(text, source, target)
+    return F.when(plain(text), text).when(plain(translated) | ~text.rlike(longer), translated).otherwise(F.translate(taken_apart, source, target))

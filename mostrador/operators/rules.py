@@ -116,6 +116,6 @@ def _look_up(title: Column, title_rules: DataFrame, source: str, pick: Callable[
 
         return pick(rules, F.filter(_candidates(listed, texts), holds))
 
-    lowered = F.lower(title)
-    texts = F.struct(lowered.alias("lowered"), fold_accents(lowered).alias("folded"))
-    return F.when(title.isNotNull(), F.transform(F.array(texts), matching)[0])
+    # Each step works on what the one before it made, so that no title is lowered or folded twice.
+    both = lambda lowered: F.struct(lowered.alias("lowered"), fold_accents(lowered).alias("folded"))
+    return F.when(title.isNotNull(), F.transform(F.transform(F.array(F.lower(title)), both), matching)[0])

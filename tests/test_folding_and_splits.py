@@ -66,3 +66,14 @@ def test_dates_and_amounts_as_written(spark):
     assert [str(r[0]) for r in texts.select(day_first_date("t")).collect()] == ["2025-01-05", "None", "2025-01-05"]
     amounts = spark.createDataFrame([("0.0000004",)] * 25_000, "t string")
     assert amounts.agg(F.sum(lenient_plain_decimal("t"))).first()[0] == Decimal("0.01")
+
+
+def test_a_title_is_lowered_once_for_all_its_rules(spark, capsys):
+    rules = [(["té"], ["verde"], True), (["ﬁn"], [], True), (["é"], [], False)]
+    rules = spark.createDataFrame([("shopify", n, *terms, ["x"], fold, None) for n, (*terms, fold) in enumerate(rules, 1)], RULES)
+    # Made-up titles: ASCII, accents, a ligature, a symbol that folding keeps, and one that only the last rule takes.
+    titles = spark.createDataFrame([("TE negro",), ("Té – negro",), ("Té verde",), ("ﬁnal",), ("FINAL…",), ("nada",), (None,)], "title string")
+    found = titles.select("title", title_match(F.col("title"), rules, "shopify")["priority"].alias("rule"))
+    assert {r.title: r.rule for r in found.collect()} == {"TE negro": 1, "Té – negro": 1, "Té verde": 3, "ﬁnal": 2, "FINAL…": 2, "nada": None, None: None}
+    found.explain()
+    assert capsys.readouterr().out.count("lower(") == 1
